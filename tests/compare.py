@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 TABLES = ["deliveries", "delivery_messages", "feature_messages", "csv_lines"]
@@ -16,22 +17,29 @@ def duck(folder: str, sql: str) -> pd.DataFrame:
     return con.execute(sql).fetchdf()
 
 
+def _cell(v):
+    if v is None or v is pd.NaT or v is pd.NA:
+        return None
+    if isinstance(v, (bool, np.bool_)):
+        return str(bool(v))
+    if isinstance(v, (int, np.integer)):
+        return str(int(v))
+    if isinstance(v, (float, np.floating)):
+        if np.isnan(v):
+            return None
+        return str(int(v)) if float(v).is_integer() else repr(float(v))
+    if isinstance(v, pd.Timestamp):
+        if v.tzinfo is not None:
+            v = v.tz_convert("UTC").tz_localize(None)
+        return v.isoformat()
+    return str(v)
+
+
 def _normal(df: pd.DataFrame) -> pd.DataFrame:
-    out = df.copy()
-    for c in out.columns:
-        s = out[c]
-        if pd.api.types.is_datetime64_any_dtype(s):
-            if getattr(s.dt, "tz", None) is not None:
-                s = s.dt.tz_convert("UTC").dt.tz_localize(None)
-            out[c] = s.astype("datetime64[us]").astype(str)
-        elif pd.api.types.is_bool_dtype(s) or s.dtype == object:
-            out[c] = s.map(lambda v: None if v is None or (isinstance(v, float) and pd.isna(v)) else str(v))
-        else:
-            out[c] = s.map(lambda v: None if pd.isna(v) else str(int(v)) if float(v).is_integer() else str(v))
-    out = out.astype(object).where(out.notna(), None)
-    return out.sort_values(list(out.columns), na_position="first", key=lambda s: s.fillna("\x00")).reset_index(
-        drop=True
-    )
+    out = pd.DataFrame({c: [_cell(v) for v in df[c].astype(object)] for c in df.columns}, dtype=object)
+    if not len(out):
+        return out
+    return out.sort_values(list(out.columns), key=lambda s: s.fillna("\x00")).reset_index(drop=True)
 
 
 def assert_same_rows(spark_df, expected: pd.DataFrame) -> None:
