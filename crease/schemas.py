@@ -62,6 +62,11 @@ FEATURE_COLUMNS = [c for c in MODEL_INPUT_COLUMNS if c not in ("match_id", "inni
 # Chase state as returned by batch queries: model input plus the row's seq.
 CHASE_STATE_COLUMNS = ["match_id", "seq"] + MODEL_INPUT_COLUMNS[1:]
 
+CHASE_STATE = T.StructType(
+    [T.StructField("match_id", T.StringType(), True), T.StructField("seq", T.LongType(), True)]
+    + [T.StructField(n, t, True) for n, t in MODEL_INPUT_FIELDS[1:]]
+)
+
 # Raw messages of a topic, as a Kafka source gives them.
 MESSAGE = T.StructType(
     [
