@@ -42,3 +42,16 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh folder name below the shared checkpoint folder for one run."""
     return f"{checkpoint_root(spark)}/crease/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def ship_by_value(module_name: str) -> None:
+    """Send a module's functions to executors by value rather than by import path.
+
+    Functions that run on executors (stateful stream operators, sink writers)
+    then work even where the package is not installed on the workers.
+    """
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])

@@ -1,0 +1,214 @@
+"""Per-match stateful operators for streams of deliveries.
+
+Both run under ``applyInPandasWithState`` grouped by match_id. A group's rows
+of one micro-batch arrive unsorted and possibly in several chunks; they are
+concatenated and processed in seq order, continuing from the state the
+match's earlier micro-batches left. State is a few numbers per match plus the
+last 11 rows of the chase, so it stays small however long a match runs.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import types as T
+
+from crease.schemas import CONTEXT_COLUMNS
+from crease.session import ship_by_value
+
+# Target when no first-innings runs are known, balls per innings, recent-form rows.
+DEFAULT_TARGET = 200
+TOTAL_BALLS = 120
+RECENT_ROWS = 12
+
+# How a chase row's target is found.
+TARGET_SO_FAR = "innings"  # 1 + first-innings runs of rows with smaller seq
+TARGET_LAST_WINDOW = "last_window"  # 1 + runs of the latest closed arrival-time window
+
+CHASE_INPUT_COLUMNS = ["match_id", "seq", "arrival_ts", "inning", "total_run", "extra_type", "dismissal_kind"]
+
+CHASE_STATE_SCHEMA = T.StructType(
+    [
+        T.StructField("first_runs", T.LongType()),
+        T.StructField("first_rows", T.LongType()),
+        T.StructField("score", T.LongType()),
+        T.StructField("wickets", T.LongType()),
+        T.StructField("legal", T.LongType()),
+        T.StructField("position", T.LongType()),
+        T.StructField("recent", T.StringType()),
+        T.StructField("window_end", T.LongType()),
+        T.StructField("window_runs", T.LongType()),
+        T.StructField("closed_target", T.LongType()),
+    ]
+)
+
+CHASE_OUTPUT_SCHEMA = T.StructType(
+    [
+        T.StructField("match_id", T.StringType()),
+        T.StructField("seq", T.LongType()),
+        T.StructField("inning", T.IntegerType()),
+        *[T.StructField(c, T.StringType()) for c in CONTEXT_COLUMNS],
+        T.StructField("target_runs", T.IntegerType()),
+        T.StructField("current_score", T.IntegerType()),
+        T.StructField("wickets_down", T.IntegerType()),
+        T.StructField("balls_remaining", T.IntegerType()),
+        T.StructField("runs_last_12_balls", T.IntegerType()),
+        T.StructField("wickets_last_12_balls", T.IntegerType()),
+        T.StructField("row_no", T.LongType()),
+    ]
+)
+
+ship_by_value(__name__)
+
+
+def _pack(recent: list[tuple[int, int]]) -> str:
+    return ";".join(f"{r}:{w}" for r, w in recent)
+
+
+def _unpack(text: str | None) -> list[tuple[int, int]]:
+    if not text:
+        return []
+    return [tuple(int(x) for x in item.split(":")) for item in text.split(";")]
+
+
+def chase_state_function(
+    target_mode: str = TARGET_SO_FAR,
+    reset_on_marker: bool = False,
+    window_seconds: int = 10,
+    default_target: int = DEFAULT_TARGET,
+    total_balls: int = TOTAL_BALLS,
+    recent_rows: int = RECENT_ROWS,
+    idle_timeout_ms: int | None = None,
+):
+    """The per-match function computing chase state from deliveries of both innings.
+
+    Every inning-2 row gives one output row (markers too, unless
+    ``reset_on_marker``, where a marker restarts its innings' totals and is not
+    emitted). Rows of other innings only feed the target. With
+    ``idle_timeout_ms`` a match's state is dropped after that long without
+    rows (the query must use a processing-time timeout).
+    """
+    keep = recent_rows - 1
+    width_us = int(window_seconds) * 1_000_000
+
+    def process(key, chunks: Iterator[pd.DataFrame], state):
+        if state.hasTimedOut:
+            state.remove()
+            return
+        rows = pd.concat(list(chunks), ignore_index=True).sort_values("seq", kind="stable")
+        if state.exists:
+            (first_runs, first_rows, score, wickets, legal, position, recent, w_end, w_runs, closed) = state.get
+            recent = _unpack(recent)
+        else:
+            first_runs = first_rows = score = wickets = legal = position = 0
+            recent, w_end, w_runs, closed = [], None, 0, None
+        out = []
+        (match_id,) = key
+        arrivals = rows["arrival_ts"].astype("datetime64[us]").astype("int64").tolist()
+        for seq, at, inning, runs, extra, kind in zip(
+            rows["seq"].tolist(),
+            arrivals,
+            rows["inning"].tolist(),
+            rows["total_run"].tolist(),
+            rows["extra_type"].tolist(),
+            rows["dismissal_kind"].tolist(),
+        ):
+            marker = extra == "match_start"
+            if target_mode == TARGET_LAST_WINDOW and w_end is not None and at >= w_end:
+                closed, w_end, w_runs = w_runs + 1, None, 0
+            if inning == 1:
+                if reset_on_marker and marker:
+                    first_runs = first_rows = 0
+                    continue
+                first_runs += runs
+                first_rows += 1
+                if target_mode == TARGET_LAST_WINDOW:
+                    end = (at // width_us + 1) * width_us
+                    if w_end is not None and end != w_end:
+                        closed, w_runs = w_runs + 1, 0
+                    w_end = end
+                    w_runs += runs
+                continue
+            if inning != 2:
+                continue
+            if reset_on_marker and marker:
+                score = wickets = legal = 0
+                recent = []
+                continue
+            wicket = int(kind != "")
+            score += runs
+            wickets += wicket
+            legal += int(extra not in ("wides", "noballs"))
+            position += 1
+            recent_runs = runs + sum(r for r, _ in recent)
+            recent_wkts = wicket + sum(w for _, w in recent)
+            recent = (recent + [(runs, wicket)])[-keep:] if keep else []
+            if target_mode == TARGET_LAST_WINDOW:
+                target = closed if closed is not None else default_target
+            else:
+                target = first_runs + 1 if first_rows else default_target
+            out.append(
+                (match_id, seq, 2, "", "", "", "", "", target, score, wickets, total_balls - legal,
+                 recent_runs, recent_wkts, position)
+            )
+        state.update(
+            (first_runs, first_rows, score, wickets, legal, position, _pack(recent), w_end, w_runs, closed)
+        )
+        if idle_timeout_ms:
+            state.setTimeoutDuration(idle_timeout_ms)
+        if out:
+            yield pd.DataFrame(out, columns=CHASE_OUTPUT_SCHEMA.names)
+
+    return process
+
+
+TRANSITION_STATE_SCHEMA = T.StructType(
+    [T.StructField("phase", T.IntegerType()), T.StructField("runs", T.LongType())]
+)
+
+TRANSITION_OUTPUT_SCHEMA = T.StructType(
+    [
+        T.StructField("record_type", T.StringType()),
+        T.StructField("match_id", T.StringType()),
+        T.StructField("seq", T.LongType()),
+        T.StructField("inning", T.IntegerType()),
+        T.StructField("total_run", T.IntegerType()),
+        T.StructField("target_score", T.IntegerType()),
+        T.StructField("first_innings_done", T.BooleanType()),
+    ]
+)
+
+NEW, ABSORBING, PASSING = 0, 1, 2
+
+
+def transition_function(include_trigger_run: bool = True):
+    """Per match: absorb until the first inning-2 row, announce the target, then pass rows."""
+
+    def process(key, chunks: Iterator[pd.DataFrame], state):
+        rows = pd.concat(list(chunks), ignore_index=True).sort_values("seq", kind="stable")
+        phase, runs_sum = state.get if state.exists else (NEW, 0)
+        (match_id,) = key
+        out = []
+        for seq, inning, runs in zip(rows["seq"].tolist(), rows["inning"].tolist(), rows["total_run"].tolist()):
+            if phase == NEW:
+                phase = ABSORBING if inning == 1 else PASSING
+            if phase == ABSORBING:
+                if inning != 2:
+                    runs_sum += runs
+                    continue
+                if include_trigger_run:
+                    runs_sum += runs
+                out.append(("target", match_id, seq, None, None, runs_sum + 1, True))
+                phase = PASSING
+            out.append(("delivery", match_id, seq, inning, runs, None, None))
+        state.update((phase, runs_sum))
+        if out:
+            frame = pd.DataFrame(out, columns=TRANSITION_OUTPUT_SCHEMA.names)
+            frame["inning"] = frame["inning"].astype("Int32")
+            frame["total_run"] = frame["total_run"].astype("Int32")
+            frame["target_score"] = frame["target_score"].astype("Int32")
+            frame["first_innings_done"] = frame["first_innings_done"].astype("boolean")
+            yield frame
+
+    return process
