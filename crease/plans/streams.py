@@ -108,9 +108,9 @@ def latest_target_stream(spark: SparkSession, folder: str) -> DataFrame:
     return targets.latest_target(_window_changes(spark, folder, work))
 
 
-def message_deliveries(spark: SparkSession, folder: str) -> DataFrame:
-    """Valid deliveries decoded from the delivery topic read as a stream (seq = offset)."""
-    topic = topic_columns(stored_message_stream(spark, landing(folder, "delivery_messages")))
+def message_deliveries(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Valid deliveries decoded from delivery-topic files landing at ``source`` (seq = offset)."""
+    topic = topic_columns(stored_message_stream(spark, source, max_files_per_trigger))
     return validation.valid_deliveries(validation.checked_deliveries(topic)).drop("partition")
 
 
@@ -136,15 +136,34 @@ def read_published(spark: SparkSession, path: str) -> DataFrame:
     ])
 
 
-def live_chase(spark: SparkSession, folder: str, work: str, **kw) -> None:
-    """The live job: topic stream, validation, chase state, keyless JSON to the feature topic."""
-    stream = jobs.chase_stream(message_deliveries(spark, folder))
-    _drain(stream, work, for_each_batch=publish_features(f"{work}/topic"), **kw)
+def live_chase(
+    spark: SparkSession,
+    source: str,
+    work: str,
+    *,
+    max_files_per_trigger: int | None = None,
+    available_now: bool = True,
+    processing_time: str | None = None,
+):
+    """Start the live job: topic stream, validation, chase state, keyless JSON messages.
+
+    Messages go to the feature topic kept at ``<work>/topic``; progress and
+    per-match state are checkpointed at ``<work>/checkpoint``, so starting
+    again with the same ``work`` resumes where the job stopped.
+    """
+    stream = jobs.chase_stream(message_deliveries(spark, source, max_files_per_trigger))
+    return jobs.run(
+        stream,
+        f"{work}/checkpoint",
+        for_each_batch=publish_features(f"{work}/topic"),
+        available_now=available_now,
+        processing_time=processing_time,
+    )
 
 
 def live_chase_job(spark: SparkSession, folder: str) -> DataFrame:
     work = scratch_path(spark, "live-chase")
-    live_chase(spark, folder, work)
+    live_chase(spark, landing(folder, "delivery_messages"), work).awaitTermination()
     return read_published(spark, f"{work}/topic")
 
 
@@ -152,7 +171,7 @@ def chase_state_last_window_stream(spark: SparkSession, folder: str) -> DataFram
     """Live chase state whose target is the latest closed 10-second first-innings window."""
     work = scratch_path(spark, "last-window-stream")
     stream = jobs.chase_stream(
-        message_deliveries(spark, folder), target_mode=st.TARGET_LAST_WINDOW, window_seconds=LIVE_WINDOW_SECONDS
+        message_deliveries(spark, landing(folder, "delivery_messages")), target_mode=st.TARGET_LAST_WINDOW, window_seconds=LIVE_WINDOW_SECONDS
     )
     _drain(stream, work, sink=f"{work}/out")
     return _read(spark, f"{work}/out", st.CHASE_OUTPUT_SCHEMA).select(*CHASE_STATE_COLUMNS)
@@ -162,7 +181,7 @@ def scoreboard_kv_job(spark: SparkSession, folder: str) -> DataFrame:
     """Live chase state into a key-value store: one entry per match, its latest row's JSON."""
     work = scratch_path(spark, "scoreboard")
     store = f"{work}/store"
-    stream = jobs.chase_stream(message_deliveries(spark, folder))
+    stream = jobs.chase_stream(message_deliveries(spark, landing(folder, "delivery_messages")))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         latest = latest_per_match(batch).withColumn("value", F.to_json(F.struct(*CHASE_STATE_COLUMNS)))
