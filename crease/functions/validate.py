@@ -35,60 +35,107 @@ def allow_duplicate_keys(df: DataFrame) -> None:
     df.sparkSession.conf.set(DUPLICATE_KEYS_CONF, "true")
 
 
-def _field(doc: Column, name: str) -> Column:
-    return F.variant_get(doc, f"$.{name}", "variant")
-
-
-def _integer(doc: Column, name: str) -> Column:
-    """The field as a 32-bit integer, or null when it is not an acceptable integer."""
-    path = f"$.{name}"
-    kind = F.schema_of_variant(_field(doc, name))
-    number = F.try_variant_get(doc, path, "decimal(38,9)")
+def _extracted(field: Column, kind: Column, integer: bool) -> list[Column]:
+    """The field's text, number and flag, each extracted only for its own JSON kind."""
+    text = F.when(kind == "STRING", F.try_variant_get(field, "$", "string"))
+    if not integer:
+        return [text]
+    numeric = kind.isin(*INTEGER_VARIANT_TYPES) | kind.startswith("DECIMAL")
+    number = F.when(numeric, F.try_variant_get(field, "$", "decimal(38,9)"))
+    flag = F.when(kind == "BOOLEAN", F.try_variant_get(field, "$", "boolean").cast("int"))
+    return [text, number, flag]
+
+
+def _integer(text: Column, number: Column, flag: Column) -> Column:
+    """A 32-bit integer from whichever of text, number or flag the field held, else null."""
     whole_number = F.when(
         (number == F.floor(number)) & number.between(INT_MIN, INT_MAX), number.cast("int")
     )
-    text = F.try_variant_get(doc, path, "string")
     whole_text = F.when(
         text.rlike(INTEGER_TEXT), F.regexp_extract(text, r"^\s*([+-]?[0-9]+)", 1).try_cast("int")
     )
-    flag = F.try_variant_get(doc, path, "boolean").cast("int")
-    return (
-        F.when(kind.isin(*INTEGER_VARIANT_TYPES) | kind.startswith("DECIMAL"), whole_number)
-        .when(kind == "STRING", whole_text)
-        .when(kind == "BOOLEAN", flag)
-    )
-
+    return F.coalesce(whole_text, whole_number, flag)
 
-def _text(doc: Column, name: str) -> Column:
-    kind = F.schema_of_variant(_field(doc, name))
-    return F.when(kind == "STRING", F.try_variant_get(doc, f"$.{name}", "string"))
 
-
-def checked_fields(value: Column, schema: T.StructType) -> tuple[Column, list[Column]]:
-    """(reject reason, typed fields) for a column of JSON text.
+def checked_fields(messages: DataFrame, schema: T.StructType, keep: list[str]) -> DataFrame:
+    """``keep`` columns, ``_reason`` and the schema's typed fields for a column ``value`` of JSON.
 
     The reason is null for a valid message, 'parse' when the value is null or
     not one JSON document, and 'schema' when it parses but breaks the schema.
-    Typed fields are aliased by name and are meaningful for valid messages.
+    Typed fields are meaningful for valid messages.
+
+    The work is staged so that each message is parsed once and each field
+    looked up once: a parsed document referenced by many field checks would
+    otherwise be parsed again for each of them.
+    """
+    names = [f.name for f in schema.fields]
+    trimmed = F.regexp_replace(F.col("value"), r"^\s+|\s+$", "")
+    parsed = messages.select(
+        *keep,
+        F.try_parse_json(F.col("value")).alias("_doc"),
+        trimmed.endswith("}").alias("_closed"),
+    )
+    fields = parsed.select(
+        *keep,
+        "_doc",
+        "_closed",
+        F.schema_of_variant(F.col("_doc")).alias("_top"),
+        *[F.variant_get(F.col("_doc"), f"$.{n}", "variant").alias(f"_v_{n}") for n in names],
+    )
+    kinds = fields.select(
+        *keep,
+        "_doc",
+        "_closed",
+        "_top",
+        *[F.col(f"_v_{n}") for n in names],
+        *[F.schema_of_variant(F.col(f"_v_{n}")).alias(f"_k_{n}") for n in names],
+    )
+    parts = []
+    for f in schema.fields:
+        integer = isinstance(f.dataType, T.IntegerType)
+        values = _extracted(F.col(f"_v_{f.name}"), F.col(f"_k_{f.name}"), integer)
+        parts += [v.alias(f"_{tag}_{f.name}") for v, tag in zip(values, ["t", "n", "b"])]
+    extracted = kinds.select(*keep, "_doc", "_closed", "_top", *parts)
+    typed = extracted.select(
+        *keep,
+        "_doc",
+        "_closed",
+        "_top",
+        *[
+            (
+                _integer(F.col(f"_t_{f.name}"), F.col(f"_n_{f.name}"), F.col(f"_b_{f.name}"))
+                if isinstance(f.dataType, T.IntegerType)
+                else F.col(f"_t_{f.name}")
+            ).alias(f.name)
+            for f in schema.fields
+        ],
+    )
+    is_object = F.col("_top").startswith("OBJECT")
+    parsed_ok = F.col("value").isNotNull() & F.col("_doc").isNotNull() & (~is_object | F.col("_closed"))
+    complete = reduce(lambda a, b: a & b, [F.col(n).isNotNull() for n in names])
+    reason = F.when(~parsed_ok, F.lit(PARSE)).when(~(is_object & complete), F.lit(SCHEMA))
+    return typed.select(*keep, reason.alias("_reason"), *names)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a batch scan over the cores when it yields fewer partitions than cores.
+
+    Parsing is CPU-bound; a table stored as one large row group would
+    otherwise be parsed by one task. Large inputs already split into many
+    partitions and are left as they are; streams are left as they are.
     """
-    doc = F.try_parse_json(value)
-    trimmed = F.regexp_replace(value, r"^\s+|\s+$", "")
-    top = F.schema_of_variant(doc)
-    # The parser stops after the first value; text after an object is not JSON.
-    parsed = value.isNotNull() & doc.isNotNull() & (~top.startswith("OBJECT") | trimmed.endswith("}"))
-    typed = []
-    for field in schema.fields:
-        if isinstance(field.dataType, T.IntegerType):
-            typed.append(_integer(doc, field.name).alias(field.name))
-        else:
-            typed.append(_text(doc, field.name).alias(field.name))
-    complete = reduce(lambda a, b: a & b, [c.isNotNull() for c in typed])
-    reason = F.when(~parsed, F.lit(PARSE)).when(~(top.startswith("OBJECT") & complete), F.lit(SCHEMA))
-    return reason, typed
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
 
 
 def validate_messages(messages: DataFrame, schema: T.StructType, keep: list[str]) -> DataFrame:
     """``keep`` columns, then ``_reason`` and the schema's typed fields, per message."""
     allow_duplicate_keys(messages)
-    reason, typed = checked_fields(F.col("value"), schema)
-    return messages.select(*keep, reason.alias("_reason"), *typed)
+    messages = spread(messages)
+    keep = list(keep) + ([] if "value" in keep else ["value"])
+    checked = checked_fields(messages, schema, keep)
+    return checked.select(*[c for c in checked.columns if c in keep or c == "_reason" or c in schema.names])
