@@ -114,7 +114,13 @@ def checked_fields(messages: DataFrame, schema: T.StructType, keep: list[str]) -
     parsed_ok = F.col("value").isNotNull() & F.col("_doc").isNotNull() & (~is_object | F.col("_closed"))
     complete = reduce(lambda a, b: a & b, [F.col(n).isNotNull() for n in names])
     reason = F.when(~parsed_ok, F.lit(PARSE)).when(~(is_object & complete), F.lit(SCHEMA))
-    return typed.select(*keep, reason.alias("_reason"), *names)
+    out = [*keep, "_reason", *names]
+    # Emitting the checked rows through a generator makes them an operator's
+    # output: a later filter on _reason then runs on the results instead of
+    # being pushed down and evaluating every check a second time.
+    return typed.select(F.inline(F.array(F.struct(*[F.col(c) for c in keep], reason.alias("_reason"), *names)))).select(
+        *out
+    )
 
 
 def spread(df: DataFrame) -> DataFrame:

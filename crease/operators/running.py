@@ -40,24 +40,6 @@ DEFAULT_CHUNK_WIDTH = 1 << 17
 EXPAND_BLOCK = 1 << 16
 
 
-def _explode_range(df: DataFrame, lo: Column, hi: Column, name: str, spread_by: Sequence[str]) -> DataFrame:
-    """One row per integer ``name`` in [lo, hi] for every row of ``df``.
-
-    Ranges longer than EXPAND_BLOCK are cut into blocks that are shuffled
-    before they are expanded, so one huge range never lands in one task.
-    """
-    width = hi - lo
-    small = df.where(width < EXPAND_BLOCK).withColumn(name, F.explode(F.sequence(lo, hi)))
-    blocks = (
-        df.where(width >= EXPAND_BLOCK)
-        .withColumn("_blk", F.explode(F.sequence(F.lit(0).cast("long"), F.floor(width / EXPAND_BLOCK).cast("long"))))
-        .repartition(*spread_by, "_blk")
-    )
-    start = lo + F.col("_blk") * EXPAND_BLOCK
-    big = blocks.withColumn(name, F.explode(F.sequence(start, F.least(hi, start + EXPAND_BLOCK - 1)))).drop("_blk")
-    return small.unionByName(big)
-
-
 def running_totals(
     df: DataFrame,
     keys: Sequence[str],
@@ -145,47 +127,92 @@ def running_totals(
         *[(F.col(f"_o_c_{v}") + F.col(f"_l_{v}")).alias(f"_s_{v}") for v in values],
     )
 
-    def finish(frame: DataFrame, trail: list[Column] | None) -> DataFrame:
-        k = F.col("_k")
-        cols = [
-            *[F.col(c) for c in grouped],
-            *[F.col(c) for c in attached],
-            (F.col("_p") + k).alias("row_no"),
-            *[(F.col(f"_s_{v}") + k * F.col(v)).alias(f"run_{v}") for v in values],
-        ]
-        return frame.select(*cols, *(trail or []))
-
-    spread = keys + order_cols
-    if trailing is None:
-        expanded = _explode_range(rows, F.lit(1).cast("long"), F.col("_w"), "_k", spread)
-        return finish(expanded, None)
+    base_cols = [*grouped, *attached]
+    t = int(trailing) if trailing is not None else None
+    if t is None:
+        # One output row per copy: blocks of at most EXPAND_BLOCK copies, each
+        # expanded in turn, keep memory bounded for any copy count.
+        blocks = rows.withColumn(
+            "_b", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("_w") - 1) / EXPAND_BLOCK).cast("long")))
+        )
+        lo = F.col("_b") * EXPAND_BLOCK + 1
+        copies = blocks.withColumn("_k", F.explode(F.sequence(lo, F.least(F.col("_w"), lo + EXPAND_BLOCK - 1))))
+        return copies.select(
+            *base_cols,
+            (F.col("_p") + F.col("_k")).alias("row_no"),
+            *[(F.col(f"_s_{v}") + F.col("_k") * F.col(v)).alias(f"run_{v}") for v in values],
+        )
 
     # 4. Trailing sums. Copy k of a row at positions _p+1.._p+_w needs the
-    # running total at position _p + k - trailing. For k >= trailing that
-    # position lies inside the row itself; otherwise it lies in earlier rows,
-    # each of which offers its last `trailing` positions for lookup.
-    t = int(trailing)
-    lookups = rows.select(
-        *keys,
-        "_p",
-        "_w",
-        *[F.col(f"_s_{v}") for v in values],
-        *[F.col(v) for v in values],
-        F.explode(F.sequence(F.lit(0).cast("long"), F.least(F.col("_w"), F.lit(t)) - 1)).alias("_j"),
-    ).select(
+    # running total at position n = _p + k - trailing. For k >= trailing that
+    # position lies inside the row itself, so those copies need no lookup.
+    # Otherwise it lies in earlier rows, each of which offers its last
+    # `trailing` positions. One generator emits, per weighted row:
+    #   kind 0: lookups (n, running totals at n), without the row's payload;
+    #   kind 1: probes, one per copy k < trailing, at n = _p + k - trailing;
+    #   kind 2: blocks of copies k >= trailing, at positions no lookup or
+    #           probe uses.
+    # A window partitioned by (key, n) hands each probe its lookup; positions
+    # are unique, so those partitions are even whatever the key sizes, and
+    # blocks of a huge copy group reach many tasks before they expand.
+    w, p = F.col("_w"), F.col("_p")
+    null_long = F.lit(None).cast("long")
+
+    def rec(kind, n, k, hi, at):
+        fields = [F.lit(kind).alias("kind"), n.alias("n"), k.alias("k"), hi.alias("hi")]
+        return F.struct(*fields, *[a.alias(f"at_{v}") for a, v in zip(at, values)])
+
+    lookups = F.transform(
+        F.sequence(F.lit(0).cast("long"), F.least(w, F.lit(t)) - 1),
+        lambda j: rec(0, p + w - j, null_long, null_long, [F.col(f"_s_{v}") + (w - j) * F.col(v) for v in values]),
+    )
+    probes = F.transform(
+        F.sequence(F.lit(1).cast("long"), F.least(w, F.lit(t - 1))),
+        lambda k: rec(1, p + k - t, k, k, [null_long for _ in values]),
+    )
+    # With fewer than `trailing` copies the block range is empty; sequence()
+    # would count down, so the filter drops those entries.
+    blocks = F.filter(
+        F.transform(
+            F.sequence(F.lit(0).cast("long"), F.floor((w - t) / EXPAND_BLOCK).cast("long")),
+            lambda b: rec(
+                2,
+                p + b * EXPAND_BLOCK,
+                b * EXPAND_BLOCK + t,
+                F.least(w, b * EXPAND_BLOCK + t + EXPAND_BLOCK - 1),
+                [null_long for _ in values],
+            ),
+        ),
+        lambda r: w >= t,
+    )
+    payload = [*base_cols, "_p", *[f"_s_{v}" for v in values]]
+    records = rows.select(*payload, F.explode(F.concat(lookups, probes, blocks)).alias("_r"))
+    is_lookup = F.col("_r.kind") == 0
+    records = records.select(
         *keys,
-        (F.col("_p") + F.col("_w") - F.col("_j")).alias("_n"),
-        *[(F.col(f"_s_{v}") + (F.col("_w") - F.col("_j")) * F.col(v)).alias(f"_at_{v}") for v in values],
+        *[F.when(~is_lookup, F.col(c)).alias(c) for c in payload if c not in keys],
+        F.col("_r.kind").alias("_kind"),
+        F.col("_r.n").alias("_n"),
+        F.col("_r.k").alias("_k0"),
+        F.col("_r.hi").alias("_hi"),
+        *[F.col(f"_r.at_{v}").alias(f"_at_{v}") for v in values],
+    )
+    position = Window.partitionBy(*keys, "_n")
+    matched = records.select(
+        *[c for c in records.columns if not c.startswith("_at_")],
+        *[F.max(f"_at_{v}").over(position).alias(f"_at_{v}") for v in values],
+    ).where(F.col("_kind") != 0)
+    expanded = matched.withColumn("_k", F.explode(F.sequence(F.col("_k0"), F.col("_hi"))))
+    k = F.col("_k")
+    probe = F.col("_kind") == 1
+    return expanded.select(
+        *base_cols,
+        (F.col("_p") + k).alias("row_no"),
+        *[(F.col(f"_s_{v}") + k * F.col(v)).alias(f"run_{v}") for v in values],
+        *[
+            F.when(probe, F.col(f"_s_{v}") + k * F.col(v) - F.coalesce(F.col(f"_at_{v}"), F.lit(0)))
+            .otherwise(F.lit(t) * F.col(v).cast("long"))
+            .alias(f"last_{v}")
+            for v in values
+        ],
     )
-    probes = rows.withColumn(
-        "_k", F.explode(F.sequence(F.lit(1).cast("long"), F.least(F.col("_w"), F.lit(t - 1))))
-    ).withColumn("_n", F.col("_p") + F.col("_k") - t)
-    near = probes.join(lookups, on=keys + ["_n"], how="left")
-    near_last = [
-        (F.col(f"_s_{v}") + F.col("_k") * F.col(v) - F.coalesce(F.col(f"_at_{v}"), F.lit(0))).alias(f"last_{v}")
-        for v in values
-    ]
-    # Copies from the trailing-th on see only copies of themselves.
-    bulk = _explode_range(rows.where(F.col("_w") >= t), F.lit(t).cast("long"), F.col("_w"), "_k", spread)
-    bulk_last = [(F.lit(t) * F.col(v).cast("long")).alias(f"last_{v}") for v in values]
-    return finish(near, near_last).unionByName(finish(bulk, bulk_last))
