@@ -217,7 +217,7 @@ def feature_kv_snapshot(spark: SparkSession, folder: str) -> DataFrame:
 def feature_table_sink_job(spark: SparkSession, folder: str) -> DataFrame:
     """Append every valid feature message once to match_state, also across restarts."""
     work = scratch_path(spark, "feature-table")
-    url = jdbc.derby_url(f"{work}/db")
+    url = jdbc.embedded_derby(spark, f"{work}/db")
     jdbc.create_table(spark, url, MATCH_STATE_TABLE, MATCH_STATE_DDL)
 
     def move(batch: DataFrame, batch_id: int) -> None:
@@ -237,7 +237,7 @@ FROM feature_rows
 def stream_insert_select(spark: SparkSession, folder: str) -> DataFrame:
     """Copy columns of the streaming feature table into a JDBC table with SQL, per micro-batch."""
     work = scratch_path(spark, "insert-select")
-    url = jdbc.derby_url(f"{work}/db")
+    url = jdbc.embedded_derby(spark, f"{work}/db")
     jdbc.create_table(
         spark, url, "chase_summary",
         "match_id VARCHAR(400), target_runs INTEGER, current_score INTEGER, wickets_down INTEGER, "
@@ -258,22 +258,40 @@ def stream_insert_select(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def jdbc_batched_insert(spark: SparkSession, folder: str) -> DataFrame:
-    """Insert typed feature rows in batches of 200, one micro-batch per second, with retries."""
-    work = scratch_path(spark, "batched-insert")
-    url = jdbc.derby_url(f"{work}/db")
-    jdbc.create_table(
-        spark, url, "feature_rows",
-        "partition_no INTEGER, offset_no BIGINT, " + MATCH_STATE_DDL,
-    )
+FEATURE_ROWS_DDL = "partition_no INTEGER, offset_no BIGINT, " + MATCH_STATE_DDL
+# A micro-batch starts every second; JDBC inserts go in batches of 200 rows.
+FLUSH_INTERVAL = "1 second"
+
+
+def start_batched_insert(spark: SparkSession, source: str, url: str, checkpoint: str, *, available_now: bool = False):
+    """Insert typed feature rows from topic files at ``source`` into table feature_rows.
+
+    Runs a micro-batch every second (or drains what has landed); each batch is
+    inserted in JDBC batches of 200 rows and retried up to 5 times before the
+    query fails. Rows carry partition and offset, so a retried batch's repeats
+    can be dropped by readers.
+    """
+    jdbc.create_table(spark, url, "feature_rows", FEATURE_ROWS_DDL)
 
     def insert(batch: DataFrame, batch_id: int) -> None:
         rows = validation.valid_features(batch).select(
             F.col("partition").alias("partition_no"), F.col("offset").alias("offset_no"), *MODEL_INPUT_COLUMNS
         )
-        jdbc.append_with_retry(rows, url, "feature_rows")
+        jdbc.append_with_retry(rows, url, "feature_rows", batch_rows=jdbc.BATCH_ROWS, retries=jdbc.RETRIES)
+
+    stream = validation.checked_features(stored_message_stream(spark, source))
+    return jobs.run(
+        stream, checkpoint, for_each_batch=insert, available_now=available_now, processing_time=FLUSH_INTERVAL
+    )
 
-    _drain(feature_stream(spark, folder), work, for_each_batch=insert)
+
+def jdbc_batched_insert(spark: SparkSession, folder: str) -> DataFrame:
+    """The batched insert drained over the stored feature topic; the table read back."""
+    work = scratch_path(spark, "batched-insert")
+    url = jdbc.embedded_derby(spark, f"{work}/db")
+    start_batched_insert(
+        spark, landing(folder, "feature_messages"), url, f"{work}/checkpoint", available_now=True
+    ).awaitTermination()
     out = jdbc.read_table(spark, url, "feature_rows")
     cols = {c.lower(): c for c in out.columns}
     return out.select(
