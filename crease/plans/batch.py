@@ -46,6 +46,13 @@ def wickets_last_12(spark: SparkSession, folder: str) -> DataFrame:
     return chase_state(spark, folder).select("match_id", "seq", "wickets_last_12_balls")
 
 
+def model_input(spark: SparkSession, folder: str) -> DataFrame:
+    """The 13-column model-input record of every chase delivery (context fields '')."""
+    from crease.schemas import MODEL_INPUT_COLUMNS
+
+    return chase_state(spark, folder).select(*MODEL_INPUT_COLUMNS)
+
+
 def model_features(spark: SparkSession, folder: str) -> DataFrame:
     """The 11 feature columns a win-probability model consumes."""
     from crease.schemas import FEATURE_COLUMNS
