@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import types as T
 
@@ -72,6 +73,114 @@ def _unpack(text: str | None) -> list[tuple[int, int]]:
     return [tuple(int(x) for x in item.split(":")) for item in text.split(";")]
 
 
+def _segment_starts(cut: np.ndarray) -> np.ndarray:
+    """Index of the first row of each row's segment, segments opening at True in ``cut``."""
+    idx = np.where(cut, np.arange(len(cut)), 0)
+    return np.maximum.accumulate(idx) if len(cut) else idx
+
+
+def _chase_block(rows: pd.DataFrame, carried: dict, reset_on_marker: bool, default_target: int,
+                 total_balls: int, recent_rows: int):
+    """Chase state for one match's rows of one micro-batch, in seq order, with numpy.
+
+    ``carried`` holds the match's state from earlier micro-batches and is
+    updated in place. Returns the output columns as arrays.
+    """
+    inning = rows["inning"].to_numpy()
+    runs = rows["total_run"].to_numpy().astype(np.int64)
+    extra = rows["extra_type"].to_numpy()
+    marker = extra == "match_start"
+    first = inning == 1
+    if reset_on_marker:
+        # A first-innings marker restarts the target sum: rows after it form a
+        # new segment; the segment open before this batch continues from state.
+        cut = first & marker
+        counted = first & ~marker
+        seg = np.cumsum(cut)
+        contrib = np.where(counted, runs, 0)
+        csum = np.cumsum(contrib)
+        ccnt = np.cumsum(counted)
+        start = _segment_starts(cut)
+        base_sum = np.where(seg > 0, csum[start] - contrib[start], 0)
+        base_cnt = np.where(seg > 0, ccnt[start] - counted[start], 0)
+        first_runs = np.where(seg > 0, 0, carried["first_runs"]) + csum - base_sum
+        first_rows = np.where(seg > 0, 0, carried["first_rows"]) + ccnt - base_cnt
+    else:
+        first_runs = carried["first_runs"] + np.cumsum(np.where(first, runs, 0))
+        first_rows = carried["first_rows"] + np.cumsum(first)
+    if len(rows):
+        carried["first_runs"], carried["first_rows"] = int(first_runs[-1]), int(first_rows[-1])
+
+    chase = inning == 2
+    if reset_on_marker:
+        chase_cut = chase & marker
+        keep_rows = chase & ~marker
+    else:
+        chase_cut = np.zeros(len(rows), dtype=bool)
+        keep_rows = chase
+    # Chase rows (and the markers that cut them) in order.
+    sel = chase
+    c_cut = chase_cut[sel]
+    c_keep = keep_rows[sel]
+    c_runs = np.where(c_keep, runs[sel], 0)
+    c_wkt = np.where(c_keep, (rows["dismissal_kind"].to_numpy()[sel] != "").astype(np.int64), 0)
+    c_legal = np.where(c_keep, (~np.isin(extra[sel], ["wides", "noballs"])).astype(np.int64), 0)
+    c_seg = np.cumsum(c_cut)
+    n = len(c_runs)
+    prev = carried["recent"]
+    p = len(prev)
+    ext_runs = np.concatenate([np.array([r for r, _ in prev], dtype=np.int64), c_runs])
+    ext_wkt = np.concatenate([np.array([w for _, w in prev], dtype=np.int64), c_wkt])
+    ext_keep = np.concatenate([np.ones(p, dtype=bool), c_keep])
+    ext_cut = np.concatenate([np.zeros(p, dtype=bool), c_cut])
+    # Position among kept rows of the running segment; cuts reset everything.
+    ext_seg = np.cumsum(ext_cut)
+    run_r, run_w, run_l = np.cumsum(c_runs), np.cumsum(c_wkt), np.cumsum(c_legal)
+    start = _segment_starts(c_cut)
+
+    def base(a: np.ndarray) -> np.ndarray:
+        # Running sums up to and including the marker that opened the segment.
+        return np.where(c_seg > 0, a[start], 0)
+
+    score = np.where(c_seg > 0, 0, carried["score"]) + run_r - base(run_r)
+    wickets = np.where(c_seg > 0, 0, carried["wickets"]) + run_w - base(run_w)
+    legal = np.where(c_seg > 0, 0, carried["legal"]) + run_l - base(run_l)
+    # Trailing sums over the last `recent_rows` kept rows of the same segment.
+    keep_pos = np.cumsum(ext_keep)
+    kept_idx = np.flatnonzero(ext_keep)
+    kr = np.concatenate([[0], np.cumsum(ext_runs[kept_idx])])
+    kw = np.concatenate([[0], np.cumsum(ext_wkt[kept_idx])])
+    seg_of_kept = ext_seg[kept_idx]
+    first_kept_of_seg = np.searchsorted(seg_of_kept, seg_of_kept, side="left")
+    me = keep_pos[p:] if n else np.zeros(0, dtype=np.int64)
+    lo = np.maximum(me - recent_rows, 0)
+    if len(kept_idx):
+        my_seg_first = first_kept_of_seg[np.maximum(me - 1, 0)]
+        lo = np.maximum(lo, my_seg_first)
+    last_r = kr[me] - kr[lo]
+    last_w = kw[me] - kw[lo]
+    target = np.where(first_rows[sel] > 0, first_runs[sel] + 1, default_target)
+    position = carried["position"] + np.cumsum(c_keep)
+    # State for the next micro-batch.
+    if n:
+        carried["score"], carried["wickets"], carried["legal"] = int(score[-1]), int(wickets[-1]), int(legal[-1])
+        carried["position"] = int(position[-1])
+        tail_seg = ext_seg[-1]
+        tail = [i for i in kept_idx[-(recent_rows - 1):] if ext_seg[i] == tail_seg] if recent_rows > 1 else []
+        carried["recent"] = [(int(ext_runs[i]), int(ext_wkt[i])) for i in tail]
+    out = {
+        "seq": rows["seq"].to_numpy()[sel],
+        "target_runs": target,
+        "current_score": score,
+        "wickets_down": wickets,
+        "balls_remaining": total_balls - legal,
+        "runs_last_12_balls": last_r,
+        "wickets_last_12_balls": last_w,
+        "row_no": position,
+    }
+    return {k: v[c_keep] for k, v in out.items()}
+
+
 def chase_state_function(
     target_mode: str = TARGET_SO_FAR,
     reset_on_marker: bool = False,
@@ -91,74 +200,77 @@ def chase_state_function(
     """
     keep = recent_rows - 1
     width_us = int(window_seconds) * 1_000_000
+    names = ["first_runs", "first_rows", "score", "wickets", "legal", "position", "recent", "window_end",
+             "window_runs", "closed_target"]
 
-    def process(key, chunks: Iterator[pd.DataFrame], state):
-        if state.hasTimedOut:
-            state.remove()
-            return
-        rows = pd.concat(list(chunks), ignore_index=True).sort_values("seq", kind="stable")
-        if state.exists:
-            (first_runs, first_rows, score, wickets, legal, position, recent, w_end, w_runs, closed) = state.get
-            recent = _unpack(recent)
-        else:
-            first_runs = first_rows = score = wickets = legal = position = 0
-            recent, w_end, w_runs, closed = [], None, 0, None
+    def last_window_rows(match_id, rows: pd.DataFrame, c: dict) -> list[tuple]:
+        """Row by row: windows of arrival time close when a later row reaches their end."""
         out = []
-        (match_id,) = key
         arrivals = rows["arrival_ts"].astype("datetime64[us]").astype("int64").tolist()
         for seq, at, inning, runs, extra, kind in zip(
-            rows["seq"].tolist(),
-            arrivals,
-            rows["inning"].tolist(),
-            rows["total_run"].tolist(),
-            rows["extra_type"].tolist(),
-            rows["dismissal_kind"].tolist(),
+            rows["seq"].tolist(), arrivals, rows["inning"].tolist(), rows["total_run"].tolist(),
+            rows["extra_type"].tolist(), rows["dismissal_kind"].tolist(),
         ):
-            marker = extra == "match_start"
-            if target_mode == TARGET_LAST_WINDOW and w_end is not None and at >= w_end:
-                closed, w_end, w_runs = w_runs + 1, None, 0
+            if c["window_end"] is not None and at >= c["window_end"]:
+                c["closed_target"], c["window_end"], c["window_runs"] = c["window_runs"] + 1, None, 0
             if inning == 1:
-                if reset_on_marker and marker:
-                    first_runs = first_rows = 0
-                    continue
-                first_runs += runs
-                first_rows += 1
-                if target_mode == TARGET_LAST_WINDOW:
-                    end = (at // width_us + 1) * width_us
-                    if w_end is not None and end != w_end:
-                        closed, w_runs = w_runs + 1, 0
-                    w_end = end
-                    w_runs += runs
+                end = (at // width_us + 1) * width_us
+                if c["window_end"] is not None and end != c["window_end"]:
+                    c["closed_target"], c["window_runs"] = c["window_runs"] + 1, 0
+                c["window_end"] = end
+                c["window_runs"] += runs
                 continue
             if inning != 2:
                 continue
-            if reset_on_marker and marker:
-                score = wickets = legal = 0
-                recent = []
-                continue
             wicket = int(kind != "")
-            score += runs
-            wickets += wicket
-            legal += int(extra not in ("wides", "noballs"))
-            position += 1
-            recent_runs = runs + sum(r for r, _ in recent)
-            recent_wkts = wicket + sum(w for _, w in recent)
-            recent = (recent + [(runs, wicket)])[-keep:] if keep else []
-            if target_mode == TARGET_LAST_WINDOW:
-                target = closed if closed is not None else default_target
-            else:
-                target = first_runs + 1 if first_rows else default_target
-            out.append(
-                (match_id, seq, 2, "", "", "", "", "", target, score, wickets, total_balls - legal,
-                 recent_runs, recent_wkts, position)
+            c["score"] += runs
+            c["wickets"] += wicket
+            c["legal"] += int(extra not in ("wides", "noballs"))
+            c["position"] += 1
+            recent_runs = runs + sum(r for r, _ in c["recent"])
+            recent_wkts = wicket + sum(w for _, w in c["recent"])
+            c["recent"] = (c["recent"] + [(runs, wicket)])[-keep:] if keep else []
+            target = c["closed_target"] if c["closed_target"] is not None else default_target
+            out.append((match_id, seq, 2, "", "", "", "", "", target, c["score"], c["wickets"],
+                        total_balls - c["legal"], recent_runs, recent_wkts, c["position"]))
+        return out
+
+    def process(key, chunks: Iterator[pd.DataFrame], state):
+        if state.hasTimedOut:
+            state.remove()
+            return
+        rows = pd.concat(list(chunks), ignore_index=True).sort_values("seq", kind="stable")
+        if state.exists:
+            carried = dict(zip(names, state.get))
+            carried["recent"] = _unpack(carried["recent"])
+        else:
+            carried = dict.fromkeys(names, 0)
+            carried.update(recent=[], window_end=None, closed_target=None)
+        (match_id,) = key
+        if target_mode == TARGET_LAST_WINDOW:
+            frame = pd.DataFrame(last_window_rows(match_id, rows, carried), columns=CHASE_OUTPUT_SCHEMA.names)
+        else:
+            cols = _chase_block(rows, carried, reset_on_marker, default_target, total_balls, recent_rows)
+            frame = pd.DataFrame(
+                {
+                    "match_id": match_id,
+                    "seq": cols["seq"],
+                    "inning": 2,
+                    **{c: "" for c in CONTEXT_COLUMNS},
+                    **{c: cols[c] for c in CHASE_OUTPUT_SCHEMA.names if c in cols and c != "seq"},
+                },
+                columns=CHASE_OUTPUT_SCHEMA.names,
             )
-        state.update(
-            (first_runs, first_rows, score, wickets, legal, position, _pack(recent), w_end, w_runs, closed)
-        )
+        state.update(tuple(_pack(carried[n]) if n == "recent" else carried[n] for n in names))
         if idle_timeout_ms:
             state.setTimeoutDuration(idle_timeout_ms)
-        if out:
-            yield pd.DataFrame(out, columns=CHASE_OUTPUT_SCHEMA.names)
+        if len(frame):
+            for c in ("inning", "target_runs", "current_score", "wickets_down", "balls_remaining",
+                      "runs_last_12_balls", "wickets_last_12_balls"):
+                frame[c] = frame[c].astype("int32")
+            frame["seq"] = frame["seq"].astype("int64")
+            frame["row_no"] = frame["row_no"].astype("int64")
+            yield frame
 
     return process
 
