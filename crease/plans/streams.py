@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from crease.functions.messages import model_input_message
 from crease.operators import targets, validation
-from crease.plans.sinks import FEATURE_TOPIC, MATCH_STATE_DDL, MATCH_STATE_TABLE, _typed_match_state
+from crease.plans.sinks import FEATURE_TOPIC, MATCH_STATE_DDL, MATCH_STATE_TABLE, typed_match_state
 from crease.schemas import CHASE_STATE_COLUMNS, MODEL_INPUT, MODEL_INPUT_COLUMNS, STORED_DELIVERY
 from crease.session import scratch_path
 from crease.sinks import jdbc, kv, topics
@@ -225,7 +225,7 @@ def feature_table_sink_job(spark: SparkSession, folder: str) -> DataFrame:
         jdbc.exactly_once_batch(rows, batch_id, url, MATCH_STATE_TABLE, "feature_table_sink", MODEL_INPUT_COLUMNS)
 
     _drain(feature_stream(spark, folder), work, for_each_batch=move)
-    return _typed_match_state(jdbc.read_table(spark, url, MATCH_STATE_TABLE))
+    return typed_match_state(jdbc.read_table(spark, url, MATCH_STATE_TABLE))
 
 
 INSERT_SELECT = """

@@ -83,7 +83,7 @@ def test_jdbc_append_twice_doubles_rows(spark, folder):
     url = jdbc.derby_url(tempfile.mkdtemp(prefix="derby-", dir=tempfile.gettempdir()) + "/db")
     jdbc.create_table(spark, url, "match_state", sinks.MATCH_STATE_DDL)
     jdbc.append(rows, url, "match_state")
-    first = sinks._typed_match_state(jdbc.read_table(spark, url, "match_state"))
+    first = sinks.typed_match_state(jdbc.read_table(spark, url, "match_state"))
     assert_same_rows(first, rows.toPandas())
     jdbc.append(rows, url, "match_state")
     assert jdbc.read_table(spark, url, "match_state").count() == 2 * rows.count()
