@@ -16,19 +16,22 @@ the same sums as a segmented prefix scan that no single key can unbalance:
    chunk; joined with the chunk offsets (both sides partitioned by key and
    chunk) this gives global totals.
 4. Trailing sums over the last ``trailing`` rows are ``C(q) - C(q - trailing)``
-   where ``C(n)`` is the running total at position ``n``. Each row probes the
-   positions it needs with an equi-join on (key, position): positions are
-   unique, so that join's partitions are even whatever the key sizes.
+   where ``C(n)`` is the running total at position ``n``. Each row emits
+   lookup records for its own last positions and probe records for the
+   positions it needs; a window partitioned by (key, position) hands each
+   probe its lookup. Positions are unique, so those partitions are even
+   whatever the key sizes.
 5. Weighted rows expand back into one output row per copy, each copy seeing the
-   totals after itself. Very large copy groups expand in blocks spread over
-   tasks.
+   totals after itself. With trailing sums, copy blocks of a huge copy group
+   are shuffled with the probes and expand on many tasks; without them, a
+   group expands block by block in bounded memory.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # Width of a chunk in units of the order column. A chunk is the unit of
