@@ -1,6 +1,7 @@
 """Properties of chase state over the test tables."""
 
 from __future__ import annotations
+
 from pyspark.sql import functions as F
 
 from crease.operators import chase
