@@ -240,7 +240,7 @@ def stream_insert_select(spark: SparkSession, folder: str) -> DataFrame:
     url = jdbc.embedded_derby(spark, f"{work}/db")
     jdbc.create_table(
         spark, url, "chase_summary",
-        "match_id VARCHAR(400), target_runs INTEGER, current_score INTEGER, wickets_down INTEGER, "
+        "match_id VARCHAR(32672), target_runs INTEGER, current_score INTEGER, wickets_down INTEGER, "
         "balls_remaining INTEGER",
     )
     validation.valid_features(feature_stream(spark, folder)).createOrReplaceTempView("feature_rows")
