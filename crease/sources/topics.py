@@ -31,10 +31,12 @@ def kafka_messages(
     *,
     starting_offsets: str = "latest",
     stream: bool = True,
+    options: dict[str, str] | None = None,
 ) -> DataFrame:
     """Raw messages of a Kafka topic (needs the Spark Kafka connector on the classpath).
 
     The live job starts at the latest offset; backfills pass "earliest".
+    ``options`` adds source options such as maxOffsetsPerTrigger.
     """
     reader = spark.readStream if stream else spark.read
     return (
@@ -43,6 +45,7 @@ def kafka_messages(
         .option("subscribe", topic)
         .option("startingOffsets", starting_offsets)
         .option("failOnDataLoss", "false")
+        .options(**(options or {}))
         .load()
     )
 
