@@ -53,13 +53,15 @@ def chase_scan(
     recent_rows: int = RECENT_ROWS,
     carry: tuple[str, ...] = (),
     chunk_width: int = DEFAULT_CHUNK_WIDTH,
+    weight: str | None = None,
 ) -> DataFrame:
     """Running and trailing runs, wickets and legal balls over chase rows.
 
     ``chase`` holds the keys, seq, total_run, extra_type and dismissal_kind of
     the chase rows. Returns keys, seq, carry columns, the target columns of
     ``targets`` (one row per key) and run_runs, run_wkt, run_legal,
-    last_runs, last_wkt, one row per input row, copies included.
+    last_runs, last_wkt, one row per input row, copies included (a row with
+    ``weight`` n stands for n copies).
     """
     base = chase.select(
         *keys,
@@ -68,6 +70,7 @@ def chase_scan(
         F.col("total_run").alias("runs"),
         is_wicket().alias("wkt"),
         is_legal().alias("legal"),
+        *([weight] if weight else []),
     )
     return running_totals(
         base,
@@ -78,6 +81,7 @@ def chase_scan(
         carry=list(carry),
         key_table=targets,
         chunk_width=chunk_width,
+        weight=weight,
     )
 
 
@@ -174,17 +178,20 @@ def state_reset(
         .agg((F.sum("total_run") + 1).cast("int").alias("target_runs"))
     )
     chase = innings_route(valid, 2)
+    # Copies stay collapsed between the two scans: a non-marker row's segment
+    # is the number of markers before it, the same for all of its copies.
     marks = running_totals(
         chase.select("match_id", "seq", is_marker().cast("int").alias("mark"), *_chase_inputs()),
         ["match_id"],
         "seq",
         ["mark"],
         carry=_chase_inputs(),
+        expand=False,
     )
     segmented = marks.where(F.col("mark") == 0).select(
-        "match_id", F.col("run_mark").alias("segment"), "seq", *_chase_inputs()
+        "match_id", F.col("before_mark").alias("segment"), "seq", *_chase_inputs(), "copies"
     )
-    scan = chase_scan(segmented, keys=("match_id", "segment"), recent_rows=recent_rows)
+    scan = chase_scan(segmented, keys=("match_id", "segment"), recent_rows=recent_rows, weight="copies")
     scan = scan.join(targets, on="match_id", how="left")
     return model_input_columns(scan, F.coalesce(F.col("target_runs"), F.lit(default_target)), total_balls)
 

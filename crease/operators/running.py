@@ -53,6 +53,8 @@ def running_totals(
     carry: Sequence[str] = (),
     key_table: DataFrame | None = None,
     chunk_width: int = DEFAULT_CHUNK_WIDTH,
+    weight: str | None = None,
+    expand: bool = True,
 ) -> DataFrame:
     """Per row, totals of ``values`` over its key's rows up to it in ``order``.
 
@@ -72,6 +74,11 @@ def running_totals(
     values. ``key_table`` has one row per key; its other columns are attached
     to every output row of that key (a left join: missing keys give nulls).
     It is joined at chunk level, so rows are not shuffled by key alone.
+
+    ``weight`` names a column counting how many copies a row stands for
+    (rows already collapsed upstream). With ``expand=False`` (no trailing
+    sums) copies are not expanded: each distinct row comes once with
+    ``copies`` and ``before_<v>``, the totals before its first copy.
     """
     keys, values, carry = list(keys), list(values), list(carry)
     order_cols = [order] if isinstance(order, str) else list(order)
@@ -82,10 +89,11 @@ def running_totals(
     chunk_key = keys + lead + ["_chunk"]
 
     # 1. Copies collapse into weighted rows (map-side partial aggregation).
+    count = F.sum(F.col(weight)).cast("long") if weight else F.count(F.lit(1))
     weighted = (
-        df.select(*grouped)
+        df.select(*grouped, *([weight] if weight else []))
         .groupBy(*grouped)
-        .agg(F.count(F.lit(1)).alias("_w"))
+        .agg(count.alias("_w"))
         .withColumn("_chunk", F.expr(f"CAST(`{last}` DIV {int(chunk_width)} AS BIGINT)"))
     )
 
@@ -132,6 +140,10 @@ def running_totals(
 
     base_cols = [*grouped, *attached]
     t = int(trailing) if trailing is not None else None
+    if t is None and not expand:
+        return rows.select(
+            *base_cols, F.col("_w").alias("copies"), *[F.col(f"_s_{v}").alias(f"before_{v}") for v in values]
+        )
     if t is None:
         # One output row per copy: blocks of at most EXPAND_BLOCK copies, each
         # expanded in turn, keep memory bounded for any copy count.

@@ -63,3 +63,21 @@ def test_large_copy_groups_expand_in_blocks(spark, monkeypatch):
     assert plain.sort_values("row_no")["run_a"].tolist() == pd.Series(
         [1] * 30 + [2] * 3 + [0] * 16
     ).cumsum().tolist()
+
+
+def test_weighted_rows_equal_their_copies(spark):
+    rows = make_rows(5)
+    counts = {}
+    for r in rows:
+        counts[r] = counts.get(r, 0) + 1
+    weighted = spark.createDataFrame([(*r, n) for r, n in counts.items()], "k string, o long, a int, b int, n long")
+    got = running.running_totals(weighted, ["k"], "o", ["a", "b"], trailing=12, chunk_width=17, weight="n")
+    got = got.select("k", "o", "a", "b", "row_no", "run_a", "run_b", "last_a", "last_b").collect()
+    assert sorted(tuple(r) for r in got) == brute(rows, 12)
+
+    unexpanded = running.running_totals(weighted, ["k"], "o", ["a"], chunk_width=17, weight="n", expand=False)
+    by_row = {(r["k"], r["o"], r["a"], r["b"]): (r["copies"], r["before_a"]) for r in unexpanded.collect()}
+    for (k, o, a, b, i, run_a, *_rest) in brute(rows, 12):
+        copies, before = by_row[(k, o, a, b)]
+        assert copies == counts[(k, o, a, b)]
+        assert before + a <= run_a <= before + copies * a
