@@ -75,7 +75,7 @@ def test_weighted_rows_equal_their_copies(spark):
     got = got.select("k", "o", "a", "b", "row_no", "run_a", "run_b", "last_a", "last_b").collect()
     assert sorted(tuple(r) for r in got) == brute(rows, 12)
 
-    unexpanded = running.running_totals(weighted, ["k"], "o", ["a"], chunk_width=17, weight="n", expand=False)
+    unexpanded = running.running_totals(weighted, ["k"], "o", ["a", "b"], chunk_width=17, weight="n", expand=False)
     by_row = {(r["k"], r["o"], r["a"], r["b"]): (r["copies"], r["before_a"]) for r in unexpanded.collect()}
     for (k, o, a, b, i, run_a, *_rest) in brute(rows, 12):
         copies, before = by_row[(k, o, a, b)]
