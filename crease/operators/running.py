@@ -30,6 +30,7 @@ the same sums as a segmented prefix scan that no single key can unbalance:
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -75,7 +76,8 @@ def running_totals(
     to every output row of that key (a left join: missing keys give nulls).
     It is joined at chunk level, so rows are not shuffled by key alone.
 
-    ``weight`` names a column counting how many copies a row stands for
+    Rows with a null key or order column are left out. ``weight`` names a
+    column counting how many copies a row stands for
     (rows already collapsed upstream). With ``expand=False`` (no trailing
     sums) copies are not expanded: each distinct row comes once with
     ``copies`` and ``before_<v>``, the totals before its first copy.
@@ -96,6 +98,10 @@ def running_totals(
         .agg(count.alias("_w"))
         .withColumn("_chunk", F.expr(f"CAST(`{last}` DIV {int(chunk_width)} AS BIGINT)"))
     )
+    # Rows without a key or order have no place in any sequence. Stating that
+    # here, once for both uses of the collapsed rows, keeps their plans equal
+    # so the exchange below is computed once and reused.
+    weighted = weighted.where(reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in chunk_key]))
 
     # 2. Chunk totals and, per key, the totals of all earlier chunks.
     chunk_sums = [F.sum("_w").alias("_cw")] + [
