@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from crease.functions.deliveries import is_complete, is_legal, is_marker, is_wicket
 from crease.operators.running import DEFAULT_CHUNK_WIDTH, running_totals
-from crease.operators.targets import DEFAULT_TARGET, innings_target
+from crease.operators.targets import DEFAULT_TARGET, innings_target, target_asof
 from crease.schemas import CHASE_STATE_COLUMNS, CONTEXT_COLUMNS
 
 # Balls in a T20 innings, and the rows in the recent-form frame.
@@ -145,8 +145,6 @@ def chase_state_asof(
     recent_rows: int = RECENT_ROWS,
 ) -> DataFrame:
     """Chase state whose target is the latest windowed target known at each arrival."""
-    from crease.operators.targets import target_asof
-
     valid = valid_deliveries(deliveries)
     scan = chase_scan(innings_route(valid, 2), recent_rows=recent_rows, carry=("arrival_ts",))
     with_target = target_asof(scan, window_target, window_seconds, default_target)
@@ -191,8 +189,9 @@ def state_reset(
     segmented = marks.where(F.col("mark") == 0).select(
         "match_id", F.col("before_mark").alias("segment"), "seq", *_chase_inputs(), "copies"
     )
-    scan = chase_scan(segmented, keys=("match_id", "segment"), recent_rows=recent_rows, weight="copies")
-    scan = scan.join(targets, on="match_id", how="left")
+    scan = chase_scan(
+        segmented, keys=("match_id", "segment"), targets=targets, recent_rows=recent_rows, weight="copies"
+    )
     return model_input_columns(scan, F.coalesce(F.col("target_runs"), F.lit(default_target)), total_balls)
 
 

@@ -72,7 +72,8 @@ def running_totals(
 
     Of rows tied in order, copies take consecutive positions; distinct rows
     tied in order (which a well-formed feed never has) are ordered by their
-    values. ``key_table`` has one row per key; its other columns are attached
+    values. ``key_table`` has one row per key, or per leading key columns
+    (a match within (match, segment), say); its other columns are attached
     to every output row of that key (a left join: missing keys give nulls).
     It is joined at chunk level, so rows are not shuffled by key alone.
 
@@ -117,7 +118,7 @@ def running_totals(
         ],
     )
     if key_table is not None:
-        chunks = chunks.join(key_table, on=keys, how="left")
+        chunks = chunks.join(key_table, on=[k for k in keys if k in key_table.columns], how="left")
     attached = [c for c in (key_table.columns if key_table is not None else []) if c not in keys]
 
     # 3. Totals before each weighted row within its chunk, plus chunk offsets.

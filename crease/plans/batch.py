@@ -8,7 +8,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crease.operators import chase, targets
+from crease.functions.messages import model_input_message
+from crease.operators import chase, summary, targets, transition
+from crease.schemas import FEATURE_COLUMNS, MODEL_INPUT_COLUMNS
+from crease.sources.match import match_scan as scan_match
 from crease.sources.tables import read_deliveries
 
 # Width of the windows the live feed publishes targets in, and of the
@@ -48,15 +51,11 @@ def wickets_last_12(spark: SparkSession, folder: str) -> DataFrame:
 
 def model_input(spark: SparkSession, folder: str) -> DataFrame:
     """The 13-column model-input record of every chase delivery (context fields '')."""
-    from crease.schemas import MODEL_INPUT_COLUMNS
-
     return chase_state(spark, folder).select(*MODEL_INPUT_COLUMNS)
 
 
 def model_features(spark: SparkSession, folder: str) -> DataFrame:
     """The 11 feature columns a win-probability model consumes."""
-    from crease.schemas import FEATURE_COLUMNS
-
     return chase_state(spark, folder).select(*FEATURE_COLUMNS)
 
 
@@ -112,38 +111,26 @@ def state_reset(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def match_innings_summary(spark: SparkSession, folder: str) -> DataFrame:
-    from crease.operators.summary import match_innings_summary as summary
-
-    return summary(_valid(spark, folder))
+    return summary.match_innings_summary(_valid(spark, folder))
 
 
 def match_scan(spark: SparkSession, folder: str, match_id: str = "58115", inning: int | None = 2) -> DataFrame:
-    from crease.sources.match import match_scan as scan
-
-    return scan(read_deliveries(spark, folder), match_id, inning)
+    return scan_match(read_deliveries(spark, folder), match_id, inning)
 
 
 def match_filter(spark: SparkSession, folder: str, match_number: int = 58115) -> DataFrame:
-    from crease.operators.summary import match_filter as keep
-
-    return keep(read_deliveries(spark, folder), match_number)
+    return summary.match_filter(read_deliveries(spark, folder), match_number)
 
 
 def model_input_json(spark: SparkSession, folder: str) -> DataFrame:
-    from crease.functions.messages import model_input_message
-
     rows = chase_state(spark, folder)
     return model_input_message(rows).select("match_id", "seq", "value")
 
 
 def inning_transition(spark: SparkSession, folder: str) -> DataFrame:
-    from crease.operators.transition import inning_transition as transition
-
-    return transition(_valid(spark, folder), include_trigger_run=True)
+    return transition.inning_transition(_valid(spark, folder), include_trigger_run=True)
 
 
 def inning_transition_no_trigger(spark: SparkSession, folder: str) -> DataFrame:
-    from crease.operators.transition import inning_transition as transition
-
-    return transition(_valid(spark, folder), include_trigger_run=False)
+    return transition.inning_transition(_valid(spark, folder), include_trigger_run=False)
 
