@@ -56,6 +56,7 @@ def running_totals(
     chunk_width: int = DEFAULT_CHUNK_WIDTH,
     weight: str | None = None,
     expand: bool = True,
+    spread_copies: bool = True,
 ) -> DataFrame:
     """Per row, totals of ``values`` over its key's rows up to it in ``order``.
 
@@ -81,7 +82,10 @@ def running_totals(
     column counting how many copies a row stands for
     (rows already collapsed upstream). With ``expand=False`` (no trailing
     sums) copies are not expanded: each distinct row comes once with
-    ``copies`` and ``before_<v>``, the totals before its first copy.
+    ``copies`` and ``before_<v>``, the totals before its first copy. Without
+    trailing sums, ``spread_copies`` shuffles blocks of copies before they
+    expand, so a huge copy group is expanded by many tasks; inputs that are
+    unique by promise (lines of a file) can skip that shuffle.
     """
     keys, values, carry = list(keys), list(values), list(carry)
     order_cols = [order] if isinstance(order, str) else list(order)
@@ -152,11 +156,14 @@ def running_totals(
             *base_cols, F.col("_w").alias("copies"), *[F.col(f"_s_{v}").alias(f"before_{v}") for v in values]
         )
     if t is None:
-        # One output row per copy: blocks of at most EXPAND_BLOCK copies, each
-        # expanded in turn, keep memory bounded for any copy count.
+        # One output row per copy: blocks of at most EXPAND_BLOCK copies keep
+        # memory bounded for any copy count, and shuffled by block they spread
+        # a huge copy group over many tasks.
         blocks = rows.withColumn(
             "_b", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("_w") - 1) / EXPAND_BLOCK).cast("long")))
         )
+        if spread_copies:
+            blocks = blocks.repartition(*keys, *order_cols, "_b")
         lo = F.col("_b") * EXPAND_BLOCK + 1
         copies = blocks.withColumn("_k", F.explode(F.sequence(lo, F.least(F.col("_w"), lo + EXPAND_BLOCK - 1))))
         return copies.select(
