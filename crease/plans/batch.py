@@ -30,22 +30,27 @@ def chase_state(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def running_score(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs scored so far in the chase after each second-innings delivery."""
     return chase_state(spark, folder).select("match_id", "seq", "current_score")
 
 
 def running_wickets(spark: SparkSession, folder: str) -> DataFrame:
+    """Wickets fallen so far in the chase after each second-innings delivery."""
     return chase_state(spark, folder).select("match_id", "seq", "wickets_down")
 
 
 def balls_remaining(spark: SparkSession, folder: str) -> DataFrame:
+    """Legal balls left of the 120 after each second-innings delivery; may go below 0."""
     return chase_state(spark, folder).select("match_id", "seq", "balls_remaining")
 
 
 def runs_last_12(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs in the last 12 chase rows (wides and no-balls take a slot)."""
     return chase_state(spark, folder).select("match_id", "seq", "runs_last_12_balls")
 
 
 def wickets_last_12(spark: SparkSession, folder: str) -> DataFrame:
+    """Wickets in the last 12 chase rows."""
     return chase_state(spark, folder).select("match_id", "seq", "wickets_last_12_balls")
 
 
@@ -60,14 +65,17 @@ def model_features(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def latest_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Current scoreboard: the last chase-state row of every match."""
     return chase.latest_state(chase.chase_state(read_deliveries(spark, folder), with_position=True))
 
 
 def innings_target(spark: SparkSession, folder: str) -> DataFrame:
+    """First-innings target per match: its runs plus one."""
     return targets.innings_target(_valid(spark, folder))
 
 
 def innings_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """First-innings runs, wickets and deliveries per match."""
     return targets.innings_totals(_valid(spark, folder))
 
 
@@ -77,22 +85,27 @@ def target_enrich(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def delivery_flags(spark: SparkSession, folder: str) -> DataFrame:
+    """Wicket and legal-ball flags of every valid delivery."""
     return chase.delivery_flags(_valid(spark, folder))
 
 
 def innings_route(spark: SparkSession, folder: str, inning: int = 2) -> DataFrame:
+    """Valid deliveries of one innings (2 by default); innings 3 and 4 go nowhere."""
     return chase.innings_route(_valid(spark, folder), inning)
 
 
 def target_tumbling_batch(spark: SparkSession, folder: str) -> DataFrame:
+    """First-innings target per match and 60-second window of arrival time."""
     return targets.window_targets(_valid(spark, folder), BATCH_WINDOW_SECONDS)
 
 
 def latest_target(spark: SparkSession, folder: str) -> DataFrame:
+    """Per match, the target of its latest 10-second first-innings window."""
     return targets.latest_target(targets.window_targets(_valid(spark, folder), LIVE_WINDOW_SECONDS))
 
 
 def target_asof(spark: SparkSession, folder: str) -> DataFrame:
+    """Each chase delivery with the latest 10-second window target known at its arrival."""
     valid = _valid(spark, folder)
     windows = targets.window_targets(valid, LIVE_WINDOW_SECONDS)
     rows = chase.innings_route(valid, 2).select("match_id", "seq", "arrival_ts")
@@ -107,30 +120,37 @@ def chase_state_last_window(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def state_reset(spark: SparkSession, folder: str) -> DataFrame:
+    """Chase state where start markers restart the totals of their innings."""
     return chase.state_reset(read_deliveries(spark, folder))
 
 
 def match_innings_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Scorecard totals per match and innings: deliveries, runs, wickets, legal balls."""
     return summary.match_innings_summary(_valid(spark, folder))
 
 
 def match_scan(spark: SparkSession, folder: str, match_id: str = "58115", inning: int | None = 2) -> DataFrame:
+    """One match's rows by exact id, optionally of one innings, ranked by seq."""
     return scan_match(read_deliveries(spark, folder), match_id, inning)
 
 
 def match_filter(spark: SparkSession, folder: str, match_number: int = 58115) -> DataFrame:
+    """Rows of one match recognised by number, whatever spaces or leading zeros its id has."""
     return summary.match_filter(read_deliveries(spark, folder), match_number)
 
 
 def model_input_json(spark: SparkSession, folder: str) -> DataFrame:
+    """Chase-state rows as model-input JSON messages, beside match_id and seq."""
     rows = chase_state(spark, folder)
     return model_input_message(rows).select("match_id", "seq", "value")
 
 
 def inning_transition(spark: SparkSession, folder: str) -> DataFrame:
+    """Innings transition: target notices (trigger row's runs included) and passed rows."""
     return transition.inning_transition(_valid(spark, folder), include_trigger_run=True)
 
 
 def inning_transition_no_trigger(spark: SparkSession, folder: str) -> DataFrame:
+    """Innings transition with the cricket target: the trigger row's runs left out."""
     return transition.inning_transition(_valid(spark, folder), include_trigger_run=False)
 

@@ -24,6 +24,7 @@ def kafka_source(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def delivery_validate(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed deliveries of the messages that pass the delivery schema (seq = offset)."""
     return validation.valid_deliveries(_checked(spark, folder))
 
 
@@ -35,6 +36,7 @@ def delivery_rejects(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def reject_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Messages per outcome: valid, parse or schema."""
     return validation.reject_summary(_checked(spark, folder))
 
 
@@ -43,6 +45,7 @@ def _checked_features(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def model_input_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed model-input rows of the feature messages that pass their schema."""
     return validation.valid_features(_checked_features(spark, folder))
 
 

@@ -26,6 +26,7 @@ LIVE_WINDOW_SECONDS = 10
 
 
 def landing(folder: str, table: str) -> str:
+    """Glob picking up every file that lands under a table's name in ``folder``."""
     return f"{folder.rstrip('/')}/{table}.parquet*"
 
 
@@ -53,10 +54,12 @@ def _chase(spark: SparkSession, folder: str, name: str, **kw) -> DataFrame:
 
 
 def chase_state_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Chase state kept per match across micro-batches; targets count first-innings rows seen so far."""
     return _chase(spark, folder, "chase-stream").select(*CHASE_STATE_COLUMNS)
 
 
 def state_reset_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Streaming chase state where a start marker reinitialises its innings' totals."""
     return _chase(spark, folder, "reset-stream", reset_on_marker=True).select(*CHASE_STATE_COLUMNS)
 
 
@@ -83,6 +86,7 @@ def latest_state_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def inning_transition_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Target notices and passed rows, with phase and running sum kept per match."""
     work = scratch_path(spark, "transition-stream")
     stream = jobs.transition_stream(jobs.delivery_stream(spark, landing(folder, "deliveries")))
     _drain(stream, work, sink=f"{work}/out")
@@ -104,6 +108,7 @@ def target_tumbling_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def latest_target_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Live table of each match's most recent 10-second first-innings target."""
     work = scratch_path(spark, "latest-target-stream")
     return targets.latest_target(_window_changes(spark, folder, work))
 
@@ -162,6 +167,7 @@ def live_chase(
 
 
 def live_chase_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The live job drained over the stored delivery topic; the published messages decoded."""
     work = scratch_path(spark, "live-chase")
     live_chase(spark, landing(folder, "delivery_messages"), work).awaitTermination()
     return read_published(spark, f"{work}/topic")
