@@ -47,3 +47,17 @@ def test_summary_reads_only_what_it_needs(spark, data_dir):
     df = batch.innings_target(spark, f"{data_dir}/sf0.001").select("match_id")
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "arrival_ts" not in plan.split("ReadSchema:")[1].split("\n")[0]
+
+
+def test_collapsed_rows_are_shuffled_once(spark, data_dir):
+    import contextlib
+    import io
+
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        buf = io.StringIO()
+        with contextlib.redirect_stdout(buf):
+            batch.chase_state(spark, f"{data_dir}/sf0.001").explain("formatted")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert "ReusedExchange" in buf.getvalue()
