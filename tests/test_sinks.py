@@ -137,3 +137,9 @@ def test_feature_sinks_hold_every_valid_message(spark, folder):
     )
     batched = streams.jdbc_batched_insert(spark, folder).dropDuplicates(["partition", "offset"])
     assert_same_rows(batched, loaded.drop("arrival_ts").toPandas())
+
+
+def test_scoreboard_holds_the_live_jobs_latest_row_per_match(spark, folder):
+    live = streams.live_chase_job(spark, folder).toPandas()
+    latest = live.sort_values("seq").groupby("match_id", as_index=False).tail(1)
+    assert_same_rows(streams.scoreboard_kv_job(spark, folder), latest.reset_index(drop=True))
