@@ -143,3 +143,15 @@ def test_scoreboard_holds_the_live_jobs_latest_row_per_match(spark, folder):
     live = streams.live_chase_job(spark, folder).toPandas()
     latest = live.sort_values("seq").groupby("match_id", as_index=False).tail(1)
     assert_same_rows(streams.scoreboard_kv_job(spark, folder), latest.reset_index(drop=True))
+
+
+def test_feature_snapshot_holds_latest_valid_message_per_match(spark, folder):
+    from crease.operators import validation
+    from crease.sources.tables import table_path
+    from crease.sources.topics import stored_messages
+
+    checked = validation.checked_features(stored_messages(spark, table_path(folder, "feature_messages")))
+    valid = checked.where("_reason IS NULL").toPandas()
+    latest = valid.sort_values(["arrival_ts", "partition", "offset"]).groupby("match_id", as_index=False).tail(1)
+    expected = latest[["match_id", "value"]].rename(columns={"match_id": "key"}).reset_index(drop=True)
+    assert_same_rows(streams.feature_kv_snapshot(spark, folder), expected)
