@@ -80,7 +80,7 @@ def test_kafka_sink_values_equal_chase_state(spark, folder):
 
 def test_jdbc_append_twice_doubles_rows(spark, folder):
     rows = batch.chase_state(spark, folder).select(*MODEL_INPUT_COLUMNS)
-    url = jdbc.derby_url(tempfile.mkdtemp(prefix="derby-", dir=tempfile.gettempdir()) + "/db")
+    url = jdbc.embedded_derby(spark, tempfile.mkdtemp(prefix="derby-", dir=tempfile.gettempdir()) + "/db")
     jdbc.create_table(spark, url, "match_state", sinks.MATCH_STATE_DDL)
     jdbc.append(rows, url, "match_state")
     first = sinks.typed_match_state(jdbc.read_table(spark, url, "match_state"))
