@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crease.llm import byte_bpe, token_counts
+from crease.llm import byte_bpe, quality, token_counts, toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -44,3 +44,43 @@ def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.array_join(F.col("tokens.ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
         F.sha2(decode("tokens"), 256).alias("decoded_sha256"),
     )
+
+
+def held_out(doc_id: str) -> Column:
+    """A fifth of the documents, by their id; their labels are kept for evaluation."""
+    return F.crc32(F.col(doc_id).cast("string").cast("binary")) % 5 == 0
+
+
+def toxicity_model(documents: DataFrame, labels: DataFrame) -> dict[str, float]:
+    """The toxicity model of documents whose labels may be learned from."""
+    known = labels.where(~held_out("doc_id") & F.col("toxic").isNotNull()).select("doc_id", "toxic")
+    texts = documents.where(~held_out("doc_id")).select("doc_id", "text")
+    prior = known.agg(F.avg("toxic")).first()[0] or 0.0
+    positive = texts.join(known.where("toxic = 1"), "doc_id", "left_semi")
+    unlabelled = texts.join(known, "doc_id", "left_anti")
+    return toxicity.fit(positive, unlabelled, "text", prior)
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity score of every document; half or more counts as toxic."""
+    documents = _table(spark, folder, "documents")
+    score = toxicity.scorer(spark, toxicity_model(documents, _table(spark, folder, "labels")))
+    scored = documents.select("doc_id", held_out("doc_id").alias("held_out"), score("text").alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+GOOD_FROM = 0.3
+
+
+def quality_model(documents: DataFrame, labels: DataFrame) -> quality.Model:
+    """The quality model of documents whose labels may be learned from."""
+    known = labels.where(~held_out("doc_id")).select("doc_id", F.col("quality").alias("label"))
+    return quality.fit(documents.select("doc_id", "text").join(known, "doc_id"), "text", "label")
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality score of every document; documents below 0.3 are bad."""
+    documents = _table(spark, folder, "documents")
+    score = quality.scorer(spark, quality_model(documents, _table(spark, folder, "labels")))
+    scored = documents.select("doc_id", held_out("doc_id").alias("held_out"), score("text").alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= GOOD_FROM).cast("int"))
