@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crease.llm import byte_bpe, quality, token_counts, toxicity
+from crease.llm import byte_bpe, decontamination, quality, sharding, token_counts, toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -84,3 +84,30 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     score = quality.scorer(spark, quality_model(documents, _table(spark, folder, "labels")))
     scored = documents.select("doc_id", held_out("doc_id").alias("held_out"), score("text").alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= GOOD_FROM).cast("int"))
+
+
+def document_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of every document that lie in passages of benchmark items, and a digest of those items."""
+    items = decontamination.compile_items(_table(spark, folder, "benchmark"), "item_id", "text")
+    find = decontamination.leak_finder(spark, items)
+    found = _table(spark, folder, "documents").select("doc_id", find("text").alias("found"))
+    return found.select(
+        "doc_id",
+        "found.n_words",
+        "found.n_hit",
+        F.size("found.items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("found.items", ",").cast("binary"), 256).alias("items_sha256"),
+        (F.col("found.n_hit") > 0).alias("contaminated"),
+    )
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Shuffle all documents into 16 shards whose row counts are at most one apart."""
+    documents = _table(spark, folder, "documents").select(
+        "doc_id",
+        (F.coalesce(F.octet_length("text"), F.lit(0)) + 1).cast("long").alias("size"),
+        F.crc32(F.coalesce(F.col("text"), F.lit("")).cast("binary")).alias("text_crc32"),
+    )
+    return sharding.assign_shards(documents, 16).select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    )
