@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crease.llm import byte_bpe, decontamination, quality, sharding, token_counts, toxicity
+from crease.llm import byte_bpe, decontamination, near_duplicates, quality, sharding, token_counts, toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -111,3 +111,14 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     return sharding.assign_shards(documents, 16).select(
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
     )
+
+
+SHINGLE_WORDS, MOST_BITS = 3, 2
+
+
+def document_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """SimHash fingerprint and group of near duplicates of every document."""
+    grouped = near_duplicates.group_near_duplicates(_table(spark, folder, "documents"), "doc_id", "text", SHINGLE_WORDS, MOST_BITS)
+    return grouped.select(
+        "doc_id", F.lpad(F.lower(F.hex("print")), 16, "0").alias("fingerprint"), F.col("component").alias("component_id")
+    )
