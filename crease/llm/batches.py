@@ -13,15 +13,19 @@ from pyspark.sql import functions as F
 GROUP_CHARS = 1 << 21
 
 
+def send_by_value() -> None:
+    """Let this package's functions travel to executors by value; those need only the libraries."""
+    for name, module in list(sys.modules.items()):
+        if name.startswith("crease.llm"):
+            cloudpickle.register_pickle_by_value(module)
+
+
 def batch_function(make: Callable[[], Callable[..., pa.Array]], returns: str) -> Callable[..., Column]:
     """A column function that maps Arrow arrays to an Arrow array of the type ``returns``.
 
-    ``make`` builds it once per task, so that it can set up what it needs. This
-    package's functions travel by value: executors need only the libraries.
+    ``make`` builds it once per task, so that it can set up what it needs.
     """
-    for name, module in list(sys.modules.items()):
-        if name.startswith("crease.llm"):
-            cloudpickle.register_pickle_by_value(module)
+    send_by_value()
 
     def one(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         work = make()

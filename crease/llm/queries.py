@@ -12,7 +12,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crease.llm import byte_bpe, decontamination, near_duplicates, quality, sharding, token_counts, toxicity
+from crease.llm import (
+    byte_bpe, chat_format, decontamination, near_duplicates, quality, secret_scan, sharding, token_counts, toxicity, vector_search,
+)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -122,3 +124,32 @@ def document_groups(spark: SparkSession, folder: str) -> DataFrame:
     return grouped.select(
         "doc_id", F.lpad(F.lower(F.hex("print")), 16, "0").alias("fingerprint"), F.col("component").alias("component_id")
     )
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets in every document: counts by kind, a digest of the pattern matches, and all spans."""
+    found = _table(spark, folder, "documents").select("doc_id", secret_scan.secret_spans("text").alias("spans"))
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    def listed(spans: Column | str) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["stop"])), ",")
+
+    named = F.filter("spans", lambda s: s["kind"] != "random")
+    return found.select(
+        "doc_id", count("assign"), count("access"), count("hex"),
+        F.sha2(listed(named).cast("binary"), 256).alias("base_sha256"), listed("spans").alias("spans"),
+    )
+
+
+def formatted_conversations(spark: SparkSession, folder: str) -> DataFrame:
+    """Every logged conversation that no other one continues, as one training text."""
+    return chat_format.render(_table(spark, folder, "conversations"), "conv_id", "turn", "role", "text")
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten vectors most similar to every hundredth vector."""
+    vectors = _table(spark, folder, "embeddings")
+    found = vector_search.top_k(vectors, vectors.where("vec_id % 100 = 0"), "vec_id", "embedding", 10)
+    return found.select(F.col("query").alias("query_id"), "rank", F.col("id").alias("vec_id"), "score")
