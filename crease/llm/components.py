@@ -21,11 +21,15 @@ def kept_on_disk(df: DataFrame) -> DataFrame:
 def _with_smallest(links: DataFrame) -> DataFrame:
     """Each link (a, b) with the smallest of a and all its neighbours.
 
-    A node may hold a third of all links, so the join spreads it over salts.
+    A node may hold a third of all links, so the join spreads it over salts. The
+    repeated rows are more than the planner expects; the hint keeps it from
+    broadcasting them.
     """
     smallest = links.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low"))
     spread = smallest.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return links.withColumn("salt", F.pmod(F.xxhash64("b"), F.lit(SALTS)).cast("int")).join(spread, ["a", "salt"])
+    return links.withColumn("salt", F.pmod(F.xxhash64("b"), F.lit(SALTS)).cast("int")).join(
+        spread.hint("merge"), ["a", "salt"]
+    )
 
 
 def components(links: DataFrame) -> DataFrame:
