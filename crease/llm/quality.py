@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crease.llm.batches import batch_function
+from crease.llm.samples import sampled_texts
 
 MOST_LABELLED = 4000
 DIMENSIONS = 32
@@ -60,20 +61,20 @@ class Model:
     labels: np.ndarray
 
 
-def fit(labelled: DataFrame, text: str, label: str, most_labelled: int = MOST_LABELLED) -> Model:
-    """Latent vectors of at most ``most_labelled`` labelled texts, drawn by a hash of the text.
+def fit(documents: DataFrame, key: str, text: str, labels: DataFrame, most_labelled: int = MOST_LABELLED) -> Model:
+    """Latent vectors of at most ``most_labelled`` labelled texts.
 
-    ``label`` is 1 for good and 0 for bad texts; rows without a label are left
-    out. Without labelled texts every score is 1.
+    ``labels`` has ``key`` and ``label``, 1 for good and 0 for bad texts; null
+    labels are left out. Without labelled texts every score is 1.
     """
-    rows = labelled.where(F.col(label).isNotNull()).select(
-        F.coalesce(F.col(text), F.lit("")).cast("binary").alias("text"), F.col(label).cast("double").alias("label")
-    )
     count = batch_function(
         lambda: lambda column: pa.array([row.tobytes() for row in terms([t.as_py() for t in column]).astype(np.float16)], pa.binary()),
         "binary",
     )
-    drawn = rows.orderBy(F.xxhash64("text"), "label").limit(most_labelled).select(count("text").alias("counts"), "label").collect()
+    known = labels.select(key, F.col("label").cast("double").alias("label")).where("label IS NOT NULL")
+    rows = sampled_texts(documents, key, text, known, most_labelled)
+    drawn = rows.select(count(F.coalesce("text", F.lit("")).cast("binary")).alias("counts"), "label", key).collect()
+    drawn.sort(key=lambda row: (row[key], row.label))  # the order of arrival would change roundings
     if not drawn:
         return Model(np.zeros((N_TERMS, 1), np.float32), np.zeros((1, 1), np.float32), np.ones(1))
     counts = np.frombuffer(b"".join(row.counts for row in drawn), np.float16).reshape(len(drawn), -1).astype(np.float32)

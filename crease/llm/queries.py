@@ -56,11 +56,9 @@ def held_out(doc_id: str) -> Column:
 def toxicity_model(documents: DataFrame, labels: DataFrame) -> dict[str, float]:
     """The toxicity model of documents whose labels may be learned from."""
     known = labels.where(~held_out("doc_id") & F.col("toxic").isNotNull()).select("doc_id", "toxic")
-    texts = documents.where(~held_out("doc_id")).select("doc_id", "text")
     prior = known.agg(F.avg("toxic")).first()[0] or 0.0
-    positive = texts.join(known.where("toxic = 1"), "doc_id", "left_semi")
-    unlabelled = texts.join(known, "doc_id", "left_anti")
-    return toxicity.fit(positive, unlabelled, "text", prior)
+    unlabelled = documents.where(~held_out("doc_id")).select("doc_id").join(known, "doc_id", "left_anti")
+    return toxicity.fit(documents, "doc_id", "text", known.where("toxic = 1"), unlabelled, prior)
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
@@ -77,7 +75,7 @@ GOOD_FROM = 0.3
 def quality_model(documents: DataFrame, labels: DataFrame) -> quality.Model:
     """The quality model of documents whose labels may be learned from."""
     known = labels.where(~held_out("doc_id")).select("doc_id", F.col("quality").alias("label"))
-    return quality.fit(documents.select("doc_id", "text").join(known, "doc_id"), "text", "label")
+    return quality.fit(documents, "doc_id", "text", known)
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crease.llm.batches import batch_function
+from crease.llm.samples import sampled_texts
 
 MOST_TEXTS = 4000
 STEMS = range(4, 9)
@@ -35,25 +36,25 @@ def _feature_lists(column: pa.Array) -> pa.Array:
     return pa.array([sorted(features(text.as_py())) for text in column], pa.list_(pa.string()))
 
 
-def _sample(texts: DataFrame, text: str, most: int) -> list[list[str]]:
-    """The features of up to ``most`` texts, drawn by a hash of the text."""
+def _sample(documents: DataFrame, key: str, text: str, chosen: DataFrame, most: int) -> list[list[str]]:
     found = batch_function(lambda: _feature_lists, "array<string>")
-    drawn = texts.select(F.col(text).alias("text")).orderBy(F.xxhash64("text"), F.length("text")).limit(most)
-    return [row.found for row in drawn.select(found("text").alias("found")).collect()]
+    rows = sampled_texts(documents, key, text, chosen.select(key), most).select(key, found("text").alias("found")).collect()
+    return [row.found for row in sorted(rows, key=lambda row: row[key])]
 
 
 def fit(
-    positive: DataFrame, unlabelled: DataFrame, text: str, prior: float, most_texts: int = MOST_TEXTS, telling: float = 4
+    documents: DataFrame, key: str, text: str, positive: DataFrame, unlabelled: DataFrame, prior: float,
+    most_texts: int = MOST_TEXTS, telling: float = 4,
 ) -> dict[str, float]:
     """Weights of features (and under '' the bias) of a toxicity model.
 
-    It is fitted on samples of at most ``most_texts`` positive and as many
-    unlabelled texts, over features that are ``telling`` times as frequent in
-    positive ones. ``prior`` is the share of toxic texts among the unlabelled.
-    Without positive or unlabelled texts every score is the prior.
+    ``positive`` and ``unlabelled`` hold keys of documents, of which at most
+    ``most_texts`` each are used. Features count that are ``telling`` times as
+    frequent in positive texts. ``prior`` is the share of toxic texts among the
+    unlabelled. Without positive or unlabelled texts every score is the prior.
     """
     prior = min(max(prior, 1e-3), 1 - 1e-3)
-    positives, others = (_sample(texts, text, most_texts) for texts in (positive, unlabelled))
+    positives, others = (_sample(documents, key, text, chosen, most_texts) for chosen in (positive, unlabelled))
     if not positives or not others:
         return {"": float(np.log(prior / (1 - prior)))}
     in_positive, in_others = (Counter(chain.from_iterable(lists)) for lists in (positives, others))
