@@ -9,9 +9,7 @@ which inflected forms share, is fitted with numpy; texts are scored where they l
 from __future__ import annotations
 
 import re
-from collections import Counter
 from collections.abc import Callable
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -36,12 +34,6 @@ def _feature_lists(column: pa.Array) -> pa.Array:
     return pa.array([sorted(features(text.as_py())) for text in column], pa.list_(pa.string()))
 
 
-def _sample(documents: DataFrame, key: str, text: str, chosen: DataFrame, most: int) -> list[list[str]]:
-    found = batch_function(lambda: _feature_lists, "array<string>")
-    rows = sampled_texts(documents, key, text, chosen.select(key), most).select(key, found("text").alias("found")).collect()
-    return [row.found for row in sorted(rows, key=lambda row: row[key])]
-
-
 def fit(
     documents: DataFrame, key: str, text: str, positive: DataFrame, unlabelled: DataFrame, prior: float,
     most_texts: int = MOST_TEXTS, telling: float = 4,
@@ -54,18 +46,32 @@ def fit(
     unlabelled. Without positive or unlabelled texts every score is the prior.
     """
     prior = min(max(prior, 1e-3), 1 - 1e-3)
-    positives, others = (_sample(documents, key, text, chosen, most_texts) for chosen in (positive, unlabelled))
-    if not positives or not others:
+    found = batch_function(lambda: _feature_lists, "array<string>")
+    positives, others = (
+        sampled_texts(documents, key, text, chosen.select(key), most_texts).select(
+            F.lit(is_positive).alias("positive"), F.col(key).alias("key"), found("text").alias("found")
+        )
+        for chosen, is_positive in ((positive, True), (unlabelled, False))
+    )
+    texts = positives.union(others)
+    sizes = dict(texts.groupBy("positive").count().collect())
+    if len(sizes) < 2:
         return {"": float(np.log(prior / (1 - prior)))}
-    in_positive, in_others = (Counter(chain.from_iterable(lists)) for lists in (positives, others))
-    numbers: dict[str, int] = {}
-    for feature, n in in_positive.items():
-        # Features of a few texts say more about those texts than about toxicity.
-        if n >= max(4, 0.002 * len(positives)) and n / len(positives) >= telling * (in_others[feature] + 1) / len(others):
-            numbers[feature] = len(numbers)
-    found = [(i, numbers[f]) for i, fs in enumerate(chain(positives, others)) for f in fs if f in numbers]
-    owner, number = np.array(found, np.int64).reshape(-1, 2).T
-    weights = _minimise_risk(owner, number, len(positives), len(positives) + len(others), len(numbers), prior)
+    n_positive, n_others = sizes[True], sizes[False]
+    held = texts.select("positive", "key", F.explode("found").alias("feature"))
+    counts = held.groupBy("feature").agg(F.count_if("positive").alias("n"), F.count_if(~F.col("positive")).alias("other"))
+    # Features of a few texts say more about those texts than about toxicity.
+    told = counts.where(
+        (F.col("n") >= max(4, 0.002 * n_positive)) & (F.col("n") / n_positive >= telling * (F.col("other") + 1) / n_others)
+    )
+    pairs = held.join(told.select("feature"), "feature").select("positive", "key", "feature").collect()
+    # Positive texts are numbered first. Texts without telling features only add to the numbers of texts.
+    owners = [sorted({row.key for row in pairs if row.positive == side}) for side in (True, False)]
+    place = {(True, key): i for i, key in enumerate(owners[0])} | {(False, key): n_positive + i for i, key in enumerate(owners[1])}
+    numbers = {feature: i for i, feature in enumerate(sorted({row.feature for row in pairs}))}
+    links = sorted((place[row.positive, row.key], numbers[row.feature]) for row in pairs)
+    owner, number = np.array(links, np.int64).reshape(-1, 2).T
+    weights = _minimise_risk(owner, number, n_positive, n_positive + n_others, len(numbers), prior)
     return {"": float(weights[-1])} | dict(zip(numbers, weights[:-1].tolist()))
 
 
