@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 # A repeated key keeps its last value instead of voiding the document.
 DUPLICATE_KEYS_CONF = "spark.sql.variant.allowDuplicateKeys"
 
-INTEGER_VARIANT_TYPES = ["BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT"]
+EXACT_VARIANT_TYPES = ["BIGINT", "INT", "SMALLINT", "TINYINT"]
 INTEGER_TEXT = r"^\s*[+-]?[0-9]+(\.0+)?\s*$"
 INT_MIN, INT_MAX = -(2**31), 2**31 - 1
 
@@ -36,12 +36,15 @@ def allow_duplicate_keys(df: DataFrame) -> None:
 
 
 def _extracted(field: Column, kind: Column, integer: bool) -> list[Column]:
-    """The field's text, number and flag, each extracted only for its own JSON kind."""
-    text = F.when(kind == "STRING", F.try_variant_get(field, "$", "string"))
+    """The field's text, number and flag, each extracted only for its own JSON kind.
+
+    Integers and decimals are taken as text too, which keeps every digit of a fraction.
+    """
     if not integer:
-        return [text]
-    numeric = kind.isin(*INTEGER_VARIANT_TYPES) | kind.startswith("DECIMAL")
-    number = F.when(numeric, F.try_variant_get(field, "$", "decimal(38,9)"))
+        return [F.when(kind == "STRING", F.try_variant_get(field, "$", "string"))]
+    exact = (kind == "STRING") | kind.isin(*EXACT_VARIANT_TYPES) | kind.startswith("DECIMAL")
+    text = F.when(exact, F.try_variant_get(field, "$", "string"))
+    number = F.when(kind.isin("DOUBLE", "FLOAT"), F.try_variant_get(field, "$", "double"))
     flag = F.when(kind == "BOOLEAN", F.try_variant_get(field, "$", "boolean").cast("int"))
     return [text, number, flag]
 
@@ -69,11 +72,14 @@ def checked_fields(messages: DataFrame, schema: T.StructType, keep: list[str]) -
     otherwise be parsed again for each of them.
     """
     names = [f.name for f in schema.fields]
-    trimmed = F.regexp_replace(F.col("value"), r"^\s+|\s+$", "")
-    parsed = messages.select(
+    # The parser stops after the first document and ignores what follows. Text that is the only element of an array
+    # and also a field's value is one document and nothing else.
+    listed = F.try_parse_json(F.concat(F.lit("["), F.col("value"), F.lit("]")))
+    as_field = F.try_parse_json(F.concat(F.lit('{"v":'), F.col("value"), F.lit("}")))
+    parsed = messages.select(*keep, listed.alias("_listed"), as_field.isNotNull().alias("_closed")).select(
         *keep,
-        F.try_parse_json(F.col("value")).alias("_doc"),
-        trimmed.endswith("}").alias("_closed"),
+        F.try_variant_get(F.col("_listed"), "$[0]", "variant").alias("_doc"),
+        (F.col("_closed") & F.try_variant_get(F.col("_listed"), "$[1]", "variant").isNull()).alias("_closed"),
     )
     fields = parsed.select(
         *keep,
@@ -111,7 +117,7 @@ def checked_fields(messages: DataFrame, schema: T.StructType, keep: list[str]) -
         ],
     )
     is_object = F.col("_top").startswith("OBJECT")
-    parsed_ok = F.col("value").isNotNull() & F.col("_doc").isNotNull() & (~is_object | F.col("_closed"))
+    parsed_ok = F.col("value").isNotNull() & F.col("_doc").isNotNull() & F.col("_closed")
     complete = reduce(lambda a, b: a & b, [F.col(n).isNotNull() for n in names])
     reason = F.when(~parsed_ok, F.lit(PARSE)).when(~(is_object & complete), F.lit(SCHEMA))
     out = [*keep, "_reason", *names]

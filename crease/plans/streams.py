@@ -20,8 +20,6 @@ from crease.sources.topics import stored_message_stream, topic_columns
 from crease.streaming import jobs
 from crease.streaming import state as st
 
-# Rows may arrive this long after later ones and still count in their window.
-LATE_DELAY = "1 day"
 LIVE_WINDOW_SECONDS = 10
 
 
@@ -94,9 +92,7 @@ def inning_transition_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _window_changes(spark: SparkSession, folder: str, work: str) -> DataFrame:
-    stream = jobs.window_target_stream(
-        jobs.delivery_stream(spark, landing(folder, "deliveries")), LIVE_WINDOW_SECONDS, LATE_DELAY
-    )
+    stream = jobs.window_target_stream(jobs.delivery_stream(spark, landing(folder, "deliveries")), LIVE_WINDOW_SECONDS)
     _drain(stream, work, for_each_batch=jobs.changelog_batch(f"{work}/changes"), output_mode="update")
     return jobs.compact(spark.read.parquet(f"{work}/changes"), ["match_id", "window_start"])
 

@@ -36,7 +36,8 @@ def kafka_messages(
     """Raw messages of a Kafka topic (needs the Spark Kafka connector on the classpath).
 
     The live job starts at the latest offset; backfills pass "earliest".
-    ``options`` adds source options such as maxOffsetsPerTrigger.
+    ``options`` adds source options such as maxOffsetsPerTrigger. Messages that
+    expired before they were read fail the query, unless failOnDataLoss is "false".
     """
     reader = spark.readStream if stream else spark.read
     return (
@@ -44,7 +45,6 @@ def kafka_messages(
         .option("kafka.bootstrap.servers", servers)
         .option("subscribe", topic)
         .option("startingOffsets", starting_offsets)
-        .option("failOnDataLoss", "false")
         .options(**(options or {}))
         .load()
     )

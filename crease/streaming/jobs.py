@@ -70,17 +70,20 @@ def transition_stream(deliveries: DataFrame, include_trigger_run: bool = True) -
     )
 
 
-def window_target_stream(deliveries: DataFrame, window_seconds: int, late_delay: str) -> DataFrame:
+def window_target_stream(deliveries: DataFrame, window_seconds: int, late_delay: str | None = None) -> DataFrame:
     """Updated first-innings targets per match and tumbling window of arrival_ts.
 
-    A window stays open for rows up to ``late_delay`` behind the latest
-    arrival seen; partial sums combine on every task before the shuffle.
+    Every row counts however late it comes, so the state keeps a row per match
+    and window. With a ``late_delay`` such as "1 day", windows that far behind
+    the latest arrival are dropped from the state, and later rows of theirs are
+    lost. Partial sums combine on every task before the shuffle.
     """
     width = f"{int(window_seconds)} seconds"
+    rows = deliveries.where(is_complete() & (F.col("inning") == 1))
+    if late_delay:
+        rows = rows.withWatermark("arrival_ts", late_delay)
     return (
-        deliveries.where(is_complete() & (F.col("inning") == 1))
-        .withWatermark("arrival_ts", late_delay)
-        .groupBy("match_id", F.window("arrival_ts", width).alias("w"))
+        rows.groupBy("match_id", F.window("arrival_ts", width).alias("w"))
         .agg((F.sum("total_run") + 1).cast("int").alias("target_runs"))
         .select("match_id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "target_runs")
     )

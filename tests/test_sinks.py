@@ -155,3 +155,28 @@ def test_feature_snapshot_holds_latest_valid_message_per_match(spark, folder):
     latest = valid.sort_values(["arrival_ts", "partition", "offset"]).groupby("match_id", as_index=False).tail(1)
     expected = latest[["match_id", "value"]].rename(columns={"match_id": "key"}).reset_index(drop=True)
     assert_same_rows(streams.feature_kv_snapshot(spark, folder), expected)
+
+
+def test_failed_batch_is_retried_five_times(monkeypatch):
+    calls = []
+
+    def failing(*args):
+        calls.append(args)
+        if len(calls) <= failures:
+            raise RuntimeError("the database is away")
+
+    monkeypatch.setattr(jdbc, "append", failing)
+    failures = 5
+    jdbc.append_with_retry(None, "url", "table", pause=0)
+    assert len(calls) == 6
+    calls.clear()
+    failures = 6
+    with pytest.raises(RuntimeError):
+        jdbc.append_with_retry(None, "url", "table", pause=0)
+    assert len(calls) == 6
+
+
+def test_store_without_entries_reads_as_no_rows(spark, tmp_path):
+    assert kv.read_folder_store(spark, str(tmp_path / "store")).collect() == []
+    with pytest.raises(ValueError):
+        kv.FolderStore("hdfs://cluster/store")

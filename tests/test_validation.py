@@ -140,6 +140,16 @@ EDGE_CASES = [
     (variant(total_run=True), None, 1),
     (variant(total_run="4.5"), "schema", None),
     (variant(total_run=4.5), "schema", None),
+    (variant(total_run=4.0000000001), "schema", None),
+    (variant() + " " + variant(), "parse", None),
+    (variant() + " x}", "parse", None),
+    (variant() + "}", "parse", None),
+    (variant() + ", " + variant(), "parse", None),
+    ("[1] x", "parse", None),
+    ('"a" b', "parse", None),
+    ("12 zz", "parse", None),
+    ("12", "schema", None),
+    (" " + variant() + " \n", None, 4),
     (variant(total_run=""), "schema", None),
     (variant(total_run="four"), "schema", None),
     (variant(total_run=2**31), "schema", None),
