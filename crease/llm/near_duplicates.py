@@ -50,7 +50,8 @@ def fingerprints(text: Column | str, shingle: int) -> Column:
 
 
 def distances(points: np.ndarray, other: int) -> np.ndarray:
-    return np.bitwise_count(points ^ np.int64(other))
+    """Differing bits. They are counted unsigned, as numpy counts those of a negative number's absolute value."""
+    return np.bitwise_count((points ^ np.int64(other)).view(np.uint64))
 
 
 def build_tree(sample: np.ndarray, n_shards: int, seed: int = 0) -> list[tuple[int, int, int, int]]:

@@ -36,14 +36,14 @@ def _feature_lists(column: pa.Array) -> pa.Array:
 
 def fit(
     documents: DataFrame, key: str, text: str, positive: DataFrame, unlabelled: DataFrame, prior: float,
-    most_texts: int = MOST_TEXTS, telling: float = 4,
+    most_texts: int = MOST_TEXTS, telling: float = 6,
 ) -> dict[str, float]:
     """Weights of features (and under '' the bias) of a toxicity model.
 
     ``positive`` and ``unlabelled`` hold keys of documents, of which at most
-    ``most_texts`` each are used. Features count that are ``telling`` times as
-    frequent in positive texts. ``prior`` is the share of toxic texts among the
-    unlabelled. Without positive or unlabelled texts every score is the prior.
+    ``most_texts`` each are used. ``prior`` is the share of toxic texts among the
+    unlabelled. Features count that are ``telling`` times as frequent in positive
+    texts as in clean ones, of which the prior gives an estimate. Without positive or unlabelled texts every score is the prior.
     """
     prior = min(max(prior, 1e-3), 1 - 1e-3)
     found = batch_function(lambda: _feature_lists, "array<string>")
@@ -61,9 +61,9 @@ def fit(
     held = texts.select("positive", "key", F.explode("found").alias("feature"))
     counts = held.groupBy("feature").agg(F.count_if("positive").alias("n"), F.count_if(~F.col("positive")).alias("other"))
     # Features of a few texts say more about those texts than about toxicity.
-    told = counts.where(
-        (F.col("n") >= max(4, 0.002 * n_positive)) & (F.col("n") / n_positive >= telling * (F.col("other") + 1) / n_others)
-    )
+    share = F.col("n") / n_positive
+    in_clean = F.greatest((F.col("other") / n_others - prior * share) / (1 - prior), F.lit(0.0)) + 1 / n_others
+    told = counts.where((F.col("n") >= max(4, 0.002 * n_positive)) & (share >= telling * in_clean))
     pairs = held.join(told.select("feature"), "feature").select("positive", "key", "feature").collect()
     # Positive texts are numbered first. Texts without telling features only add to the numbers of texts.
     owners = [sorted({row.key for row in pairs if row.positive == side}) for side in (True, False)]
