@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from crease.functions.messages import model_input_message
-from crease.operators import chase, summary, targets, transition
+from crease.operators import chase, outcome, summary, targets, transition
 from crease.schemas import FEATURE_COLUMNS, MODEL_INPUT_COLUMNS
 from crease.sources.match import match_scan as scan_match
 from crease.sources.tables import read_deliveries
@@ -69,6 +69,17 @@ def latest_state(spark: SparkSession, folder: str) -> DataFrame:
     return chase.latest_state(chase.chase_state(read_deliveries(spark, folder), with_position=True))
 
 
+def required_run_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs still needed per six legal balls left after each chase delivery."""
+    return outcome.required_run_rate(chase_state(spark, folder))
+
+
+def chase_result(spark: SparkSession, folder: str) -> DataFrame:
+    """How each chase ended, by what margin, and at which delivery it was won."""
+    positioned = chase.chase_state(read_deliveries(spark, folder), with_position=True)
+    return outcome.chase_result(positioned, innings_target(spark, folder))
+
+
 def innings_target(spark: SparkSession, folder: str) -> DataFrame:
     """First-innings target per match: its runs plus one."""
     return targets.innings_target(_valid(spark, folder))
