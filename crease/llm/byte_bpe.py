@@ -11,12 +11,13 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, SparkSession
 
 from crease.llm.batches import batch_function, text_groups
 from crease.llm.pretokens import codepoint_classes, pieces
 
-CACHED_PIECES = 1 << 19
+CACHED_PIECES = 3 << 17
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -90,37 +91,66 @@ class PieceCache:
         return value
 
 
+def _shared(spark: SparkSession, ranks: dict[bytes, int]) -> Broadcast:
+    """What encoding needs. The vocabulary bounds its size; each Python worker fills its own copy of the last
+    dictionary with merged pieces and keeps it between tasks."""
+    return spark.sparkContext.broadcast((ranks, codepoint_classes(), {}))
+
+
+def _encoding(shared: Broadcast) -> Callable[[list[str]], tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """A function from texts to all their token ids, the byte of its text at which each starts, and tokens per text."""
+    ranks, classes, kept = shared.value
+    cache = PieceCache(lambda piece: np.array([ranks[t] for t in merge(piece.encode(), ranks)], np.int32).tobytes(), kept)
+    sizes = token_sizes(ranks)
+
+    def encode(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        parts, n_parts = pieces(texts, classes)
+        tokens = cache.values(parts)
+        ids = np.frombuffer(b"".join(tokens), np.int32)
+        upto = np.concatenate([[0], np.cumsum(np.fromiter(map(len, tokens), np.int64, len(tokens)))]) // 4
+        n_tokens = np.diff(upto[np.concatenate([[0], np.cumsum(n_parts)])])
+        starts = np.cumsum(sizes[ids]) - sizes[ids]
+        some = n_tokens > 0
+        first = (np.cumsum(n_tokens) - n_tokens)[some]
+        return ids, (starts - np.repeat(starts[first], n_tokens[some])).astype(np.int32), n_tokens
+
+    return encode
+
+
+def _decoding(ranks: dict[bytes, int]) -> Callable[[np.ndarray, np.ndarray], bytes]:
+    """A function from token ids and their offsets to bytes."""
+    sizes = token_sizes(ranks)
+    begins = np.zeros(len(sizes), np.int64)
+    ordered = sorted(ranks, key=ranks.__getitem__)
+    begins[[ranks[token] for token in ordered]] = np.cumsum([0, *map(len, ordered)])[:-1]
+    table = np.frombuffer(b"".join(ordered), np.uint8)
+
+    def decode(ids: np.ndarray, offsets: np.ndarray) -> bytes:
+        n = sizes[ids]
+        return table[np.repeat(begins[ids] - offsets, n) + np.arange(n.sum())].tobytes()
+
+    return decode
+
+
+def _lists(counts: list[np.ndarray], values: list[np.ndarray]) -> pa.Array:
+    ends = np.cumsum(np.concatenate([np.zeros(1, np.int64), *counts])).astype(np.int32)
+    return pa.ListArray.from_arrays(ends, np.concatenate([np.empty(0, np.int32), *values]))
+
+
 def encoder(spark: SparkSession, ranks: dict[bytes, int]) -> Callable[[Column | str], Column]:
     """A column function from texts to tokens: ``ids`` and ``offsets``, the byte at which each token starts.
 
     Null and empty texts have no tokens. Strings that look like special tokens
     are ordinary text.
     """
-    # The vocabulary bounds its size. Each Python worker fills its copy of the last dictionary and keeps it between tasks.
-    shared = spark.sparkContext.broadcast((ranks, codepoint_classes(), {}))
+    shared = _shared(spark, ranks)
 
     def make() -> Callable[[pa.Array], pa.Array]:
-        ranks, classes, kept = shared.value
-        cache = PieceCache(lambda piece: np.array([ranks[t] for t in merge(piece.encode(), ranks)], np.int32).tobytes(), kept)
-        sizes = token_sizes(ranks)
+        encode = _encoding(shared)
 
         def work(column: pa.Array) -> pa.Array:
-            ids, offsets, counts = [np.empty(0, np.int32)], [np.empty(0, np.int32)], [np.zeros(1, np.int64)]
-            for texts in text_groups(column):
-                parts, n_parts = pieces(texts, classes)
-                tokens = cache.values(parts)
-                group = np.frombuffer(b"".join(tokens), np.int32)
-                upto = np.concatenate([[0], np.cumsum(np.fromiter(map(len, tokens), np.int64, len(tokens)))]) // 4
-                n_tokens = np.diff(upto[np.concatenate([[0], np.cumsum(n_parts)])])
-                starts = np.cumsum(sizes[group]) - sizes[group]
-                some = n_tokens > 0
-                first = (np.cumsum(n_tokens) - n_tokens)[some]
-                ids.append(group)
-                offsets.append((starts - np.repeat(starts[first], n_tokens[some])).astype(np.int32))
-                counts.append(n_tokens)
-            ends = np.cumsum(np.concatenate(counts)).astype(np.int32)
-            lists = [pa.ListArray.from_arrays(ends, np.concatenate(values)) for values in (ids, offsets)]
-            return pa.StructArray.from_arrays(lists, names=["ids", "offsets"])
+            ids, offsets, counts = zip(*map(encode, text_groups(column))) if len(column) else ([], [], [])
+            return pa.StructArray.from_arrays([_lists(counts, ids), _lists(counts, offsets)], names=["ids", "offsets"])
 
         return work
 
@@ -135,21 +165,12 @@ def decoder(spark: SparkSession, ranks: dict[bytes, int]) -> Callable[[Column |
     shared = spark.sparkContext.broadcast(ranks)
 
     def make() -> Callable[[pa.Array], pa.Array]:
-        ranks = shared.value
-        sizes = token_sizes(ranks)
-        begins = np.zeros(len(sizes), np.int64)
-        ordered = sorted(ranks, key=ranks.__getitem__)
-        begins[[ranks[token] for token in ordered]] = np.cumsum([0, *map(len, ordered)])[:-1]
-        table = np.frombuffer(b"".join(ordered), np.uint8)
-
-        def one(ids: np.ndarray, offsets: np.ndarray) -> bytes:
-            n = sizes[ids]
-            return table[np.repeat(begins[ids] - offsets, n) + np.arange(n.sum())].tobytes()
+        decode = _decoding(shared.value)
 
         def work(tokens: pa.Array) -> pa.Array:
             rows = zip(tokens.field("ids"), tokens.field("offsets"))
             return pa.array(
-                [one(i.values.to_numpy(), o.values.to_numpy()) if i.is_valid and o.is_valid else None for i, o in rows],
+                [decode(i.values.to_numpy(), o.values.to_numpy()) if i.is_valid and o.is_valid else None for i, o in rows],
                 pa.binary(),
             )
 
@@ -158,6 +179,32 @@ def decoder(spark: SparkSession, ranks: dict[bytes, int]) -> Callable[[Column |
     return batch_function(make, "binary")
 
 
+def round_trip(spark: SparkSession, ranks: dict[bytes, int]) -> Callable[[Column | str], Column]:
+    """A column function from texts to ``ids`` and ``decoded``, the bytes decoded from them.
+
+    It gives what ``encoder`` and then ``decoder`` give, without sending the
+    tokens to Spark and back in between.
+    """
+    shared = _shared(spark, ranks)
+
+    def make() -> Callable[[pa.Array], pa.Array]:
+        encode, decode = _encoding(shared), _decoding(shared.value[0])
+
+        def work(column: pa.Array) -> pa.Array:
+            ids, counts, decoded = [], [], []
+            for texts in text_groups(column):
+                found, offsets, n_tokens = encode(texts)
+                ids.append(found)
+                counts.append(n_tokens)
+                cuts = np.cumsum(n_tokens)[:-1]
+                decoded += map(decode, np.split(found, cuts), np.split(offsets, cuts))
+            return pa.StructArray.from_arrays([_lists(counts, ids), pa.array(decoded, pa.binary())], names=["ids", "decoded"])
+
+        return work
+
+    return batch_function(make, "ids array<int>, decoded binary")
+
+
 def token_sizes(ranks: dict[bytes, int]) -> np.ndarray:
     """Bytes of each token, by its id."""
     sizes = np.zeros(max(ranks.values(), default=0) + 1, np.int64)

@@ -38,13 +38,13 @@ def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
 def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of every document's token ids and of the text decoded from them."""
     ranks = byte_bpe.read_ranks(_tokenizer("byte_bpe_multi_50k.tiktoken"))
-    encode, decode = byte_bpe.encoder(spark, ranks), byte_bpe.decoder(spark, ranks)
+    encode = byte_bpe.round_trip(spark, ranks)
     encoded = _table(spark, folder, "documents").select("doc_id", encode("text").alias("tokens"))
     return encoded.select(
         "doc_id",
         F.size("tokens.ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("tokens.ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
-        F.sha2(decode("tokens"), 256).alias("decoded_sha256"),
+        F.sha2("tokens.decoded", 256).alias("decoded_sha256"),
     )
 
 

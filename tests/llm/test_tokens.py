@@ -60,6 +60,8 @@ def test_encoding_equals_the_library_and_decodes_to_the_text(spark, folder):
         assert row.ids == library.encode_ordinary(text)
         assert bytes(row.back) == text.encode()
         assert row.offsets[:1] == [0][: len(row.ids)] and row.offsets == sorted(row.offsets)
+    both = rows.select("id", byte_bpe.round_trip(spark, ranks)("text").alias("both")).select("id", "both.*")
+    assert both.exceptAll(decoded.select("id", "ids", "back")).count() == 0
     nothing = tokens.select(F.lit(None).cast("struct<ids:array<int>,offsets:array<int>>").alias("tokens"))
     assert nothing.select(byte_bpe.decoder(spark, ranks)("tokens")).first()[0] is None
 
