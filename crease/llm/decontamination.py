@@ -7,7 +7,6 @@ some item ends there.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable, Iterable
 from itertools import accumulate
 
