@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crease.functions.deliveries import is_complete, is_legal, is_marker, is_wicket
-from crease.operators.running import DEFAULT_CHUNK_WIDTH, running_totals
+from crease.operators.running import DEFAULT_CHUNK_WIDTH, attach_per_key, running_totals
 from crease.operators.targets import DEFAULT_TARGET, innings_target, target_asof
 from crease.schemas import CHASE_STATE_COLUMNS, CONTEXT_COLUMNS
 
@@ -169,7 +169,7 @@ def state_reset(
     first = innings_route(valid, 1)
     last_marker = first.where(is_marker()).groupBy("match_id").agg(F.max("seq").alias("_m"))
     targets = (
-        first.join(last_marker, on="match_id", how="left")
+        attach_per_key(first, last_marker, ["match_id"], "seq")
         .where(F.col("_m").isNull() | (F.col("seq") > F.col("_m")))
         .where(~is_marker())
         .groupBy("match_id")

@@ -44,6 +44,21 @@ DEFAULT_CHUNK_WIDTH = 1 << 17
 EXPAND_BLOCK = 1 << 16
 
 
+def attach_per_key(
+    rows: DataFrame, key_table: DataFrame, keys: Sequence[str], order: str, chunk_width: int = DEFAULT_CHUNK_WIDTH
+) -> DataFrame:
+    """``rows`` with the other columns of ``key_table``, which has one row per key; null for keys it lacks.
+
+    A key may hold a large share of the rows, and a join on the key alone would
+    bring them all into one task. So the table first meets the chunks of
+    ``order`` that each key has, and rows then join their chunk.
+    """
+    keys = list(keys)
+    chunked = rows.withColumn("_chunk", F.expr(f"CAST(`{order}` DIV {int(chunk_width)} AS BIGINT)"))
+    chunks = chunked.select(*keys, "_chunk").distinct().join(key_table, keys, "left")
+    return chunked.join(chunks, [*keys, "_chunk"], "left").drop("_chunk")
+
+
 def running_totals(
     df: DataFrame,
     keys: Sequence[str],

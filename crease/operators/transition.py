@@ -9,8 +9,8 @@ nothing.
 
 Every step is a per-match aggregate or a filter: the trigger is the match's
 smallest second-innings seq, the absorbed runs a conditional sum. Aggregates
-combine on each task before the shuffle, so a busy match does not pile up in
-one task.
+combine on each task before the shuffle, and rows meet their match's trigger by
+chunks of seq, so a busy match does not pile up in one task.
 """
 
 from __future__ import annotations
@@ -18,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crease.operators.running import attach_per_key
+
 OUTPUT_COLUMNS = ["record_type", "match_id", "seq", "inning", "total_run", "target_score", "first_innings_done"]
 
 
@@ -32,7 +34,7 @@ def inning_transition(valid: DataFrame, include_trigger_run: bool = True) -> Dat
         F.min_by("inning", "seq").alias("_first_inning"),
         F.min(F.when(F.col("inning") == 2, F.col("seq"))).alias("_trigger"),
     )
-    marked = rows.join(phases, on="match_id", how="inner")
+    marked = attach_per_key(rows, phases, ["match_id"], "seq")
     opens_first = F.col("_first_inning") == 1
     absorbed = opens_first & (F.col("seq") < F.col("_trigger"))
     passed = ~opens_first | (F.col("seq") >= F.col("_trigger"))

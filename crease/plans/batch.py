@@ -1,6 +1,6 @@
 """Batch queries over a folder holding the deliveries table.
 
-Every function takes (spark, folder) and returns a lazy DataFrame; nothing is
+Every function takes (spark, folder) and returns a DataFrame; no rows are
 collected to the driver.
 """
 
@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from crease.functions.messages import model_input_message
-from crease.operators import chase, outcome, summary, targets, transition
+from crease.operators import chase, outcome, scorecard, summary, targets, transition, win_probability
 from crease.schemas import FEATURE_COLUMNS, MODEL_INPUT_COLUMNS
+from crease.session import scratch_path
 from crease.sources.match import match_scan as scan_match
 from crease.sources.tables import read_deliveries
 
@@ -80,6 +81,31 @@ def chase_result(spark: SparkSession, folder: str) -> DataFrame:
     return outcome.chase_result(positioned, innings_target(spark, folder))
 
 
+def win_probability_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The chasing side's chance of winning after every chase delivery, learned from the other chases.
+
+    Chase state is written out once, as learning and judging both read it.
+    """
+    work = scratch_path(spark, "win-probability")
+    chase_state(spark, folder).write.parquet(f"{work}/state")
+    state = spark.read.parquet(f"{work}/state")
+    win_probability.chase_outcomes(state, innings_target(spark, folder)).write.parquet(f"{work}/outcomes")
+    outcomes = spark.read.parquet(f"{work}/outcomes")
+    win_probability.situations(state, outcomes).write.parquet(f"{work}/situations")
+    models = win_probability.learn(spark.read.parquet(f"{work}/situations"))
+    return win_probability.win_probability(state, outcomes, models)
+
+
+def scorecard_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every player's balls, runs and wickets, per match, innings and role."""
+    return scorecard.player_scorecards(_valid(spark, folder))
+
+
+def over_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    """Each over of every chase, beside the first innings at the same stage."""
+    return scorecard.over_comparison(_valid(spark, folder))
+
+
 def innings_target(spark: SparkSession, folder: str) -> DataFrame:
     """First-innings target per match: its runs plus one."""
     return targets.innings_target(_valid(spark, folder))

@@ -9,11 +9,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from crease.functions.messages import model_input_message
 from crease.operators import targets, validation
-from crease.plans.sinks import FEATURE_TOPIC, MATCH_STATE_DDL, MATCH_STATE_TABLE, typed_match_state
-from crease.schemas import CHASE_STATE_COLUMNS, MODEL_INPUT, MODEL_INPUT_COLUMNS, STORED_DELIVERY
+from crease.plans.sinks import FEATURE_TOPIC, MATCH_STATE_TABLE
+from crease.schemas import CHASE_STATE, CHASE_STATE_COLUMNS, MODEL_INPUT, MODEL_INPUT_COLUMNS, STORED_DELIVERY
 from crease.session import scratch_path
 from crease.sinks import jdbc, kv, topics
 from crease.sources.topics import stored_message_stream, topic_columns
@@ -179,20 +180,23 @@ def chase_state_last_window_stream(spark: SparkSession, folder: str) -> DataFram
     return _read(spark, f"{work}/out", st.CHASE_OUTPUT_SCHEMA).select(*CHASE_STATE_COLUMNS)
 
 
-def scoreboard_kv_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Live chase state into a key-value store: one entry per match, its latest row's JSON."""
-    work = scratch_path(spark, "scoreboard")
-    store = f"{work}/store"
-    stream = jobs.chase_stream(message_deliveries(spark, landing(folder, "delivery_messages")))
+def keep_scoreboard(chase: DataFrame, store: kv.Clients, checkpoint: str, **kw) -> StreamingQuery:
+    """Keep the JSON of each match's latest row of a stream of chase state in a key-value store."""
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         latest = latest_per_match(batch).withColumn("value", F.to_json(F.struct(*CHASE_STATE_COLUMNS)))
-        kv.upsert(latest.select(F.col("match_id").alias("key"), "value"), kv.folder_store(store))
+        kv.upsert(latest.select(F.col("match_id").alias("key"), "value"), store)
 
-    _drain(stream, work, for_each_batch=upsert)
-    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in st.CHASE_OUTPUT_SCHEMA.fields)
-    back = kv.read_folder_store(spark, store).select(F.from_json("value", schema).alias("_v"))
-    return back.select(*[F.col(f"_v.{c}").alias(c) for c in CHASE_STATE_COLUMNS])
+    return jobs.run(chase, checkpoint, for_each_batch=upsert, **kw)
+
+
+def scoreboard_kv_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Live chase state into a key-value store: one entry per match, its latest row's JSON."""
+    work = scratch_path(spark, "scoreboard")
+    chase = jobs.chase_stream(message_deliveries(spark, landing(folder, "delivery_messages")))
+    keep_scoreboard(chase, kv.folder_store(f"{work}/store"), f"{work}/checkpoint").awaitTermination()
+    back = kv.read_folder_store(spark, f"{work}/store").select(F.from_json("value", CHASE_STATE).alias("row"))
+    return back.select("row.*")
 
 
 def feature_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -200,34 +204,40 @@ def feature_stream(spark: SparkSession, folder: str) -> DataFrame:
     return validation.checked_features(stored_message_stream(spark, landing(folder, "feature_messages")))
 
 
+def keep_latest_features(checked: DataFrame, store: kv.Clients, checkpoint: str, **kw) -> StreamingQuery:
+    """Keep each match's latest valid message of a stream of checked features in a key-value store.
+
+    The latest is the one sent last, then that of the greatest partition and
+    offset. It is part of the query's state, so a message that comes late never
+    replaces a newer one.
+    """
+    latest = checked.where("_reason IS NULL").groupBy(F.col("match_id").alias("key")).agg(
+        F.max_by("value", F.struct("arrival_ts", "partition", "offset")).alias("value")
+    )
+    return jobs.run(latest, checkpoint, for_each_batch=lambda batch, _: kv.upsert(batch, store), output_mode="update", **kw)
+
+
 def feature_kv_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """Per match, the latest valid model-input message read from the feature topic, in a store."""
     work = scratch_path(spark, "feature-snapshot")
-    store = f"{work}/store"
+    store = kv.folder_store(f"{work}/store")
+    keep_latest_features(feature_stream(spark, folder), store, f"{work}/checkpoint").awaitTermination()
+    return kv.read_folder_store(spark, f"{work}/store")
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        valid = batch.where(F.col("_reason").isNull())
-        entries = valid.groupBy("match_id").agg(
-            F.max_by("value", F.struct("arrival_ts", "partition", "offset")).alias("value")
-        )
-        kv.upsert(entries.select(F.col("match_id").alias("key"), "value"), kv.folder_store(store))
 
-    _drain(feature_stream(spark, folder), work, for_each_batch=upsert)
-    return kv.read_folder_store(spark, store)
+def append_features(checked: DataFrame, database: jdbc.Database, table: str, checkpoint: str, **kw) -> StreamingQuery:
+    """Append each valid message of a stream of checked features to a table once, also across restarts."""
+    jdbc.create_table(checked.sparkSession, database, table, MODEL_INPUT)
+    rows = validation.valid_features(checked).select(*MODEL_INPUT_COLUMNS)
+    return jobs.run(rows, checkpoint, for_each_batch=lambda batch, n: jdbc.exactly_once_batch(batch, n, database, table), **kw)
 
 
 def feature_table_sink_job(spark: SparkSession, folder: str) -> DataFrame:
     """Append every valid feature message once to match_state, also across restarts."""
     work = scratch_path(spark, "feature-table")
-    url = jdbc.embedded_derby(spark, f"{work}/db")
-    jdbc.create_table(spark, url, MATCH_STATE_TABLE, MATCH_STATE_DDL)
-
-    def move(batch: DataFrame, batch_id: int) -> None:
-        rows = validation.valid_features(batch).select(*MODEL_INPUT_COLUMNS)
-        jdbc.exactly_once_batch(rows, batch_id, url, MATCH_STATE_TABLE, "feature_table_sink", MODEL_INPUT_COLUMNS)
-
-    _drain(feature_stream(spark, folder), work, for_each_batch=move)
-    return typed_match_state(jdbc.read_table(spark, url, MATCH_STATE_TABLE))
+    database = jdbc.embedded_derby(spark, f"{work}/db")
+    append_features(feature_stream(spark, folder), database, MATCH_STATE_TABLE, f"{work}/checkpoint").awaitTermination()
+    return jdbc.read_table(spark, database, MATCH_STATE_TABLE)
 
 
 INSERT_SELECT = """
@@ -239,65 +249,78 @@ FROM feature_rows
 def stream_insert_select(spark: SparkSession, folder: str) -> DataFrame:
     """Copy columns of the streaming feature table into a JDBC table with SQL, per micro-batch."""
     work = scratch_path(spark, "insert-select")
-    url = jdbc.embedded_derby(spark, f"{work}/db")
-    jdbc.create_table(
-        spark, url, "chase_summary",
-        "match_id VARCHAR(32672), target_runs INTEGER, current_score INTEGER, wickets_down INTEGER, "
-        "balls_remaining INTEGER",
-    )
+    database = jdbc.embedded_derby(spark, f"{work}/db")
     validation.valid_features(feature_stream(spark, folder)).createOrReplaceTempView("feature_rows")
     copy = spark.sql(INSERT_SELECT)
+    jdbc.create_table(spark, database, "chase_summary", copy.schema)
+    _drain(copy, work, for_each_batch=lambda batch, n: jdbc.exactly_once_batch(batch, n, database, "chase_summary"))
+    return jdbc.read_table(spark, database, "chase_summary")
 
-    def insert(batch: DataFrame, batch_id: int) -> None:
-        jdbc.append(batch, url, "chase_summary")
-
-    _drain(copy, work, for_each_batch=insert)
-    out = jdbc.read_table(spark, url, "chase_summary")
-    cols = {c.lower(): c for c in out.columns}
-    return out.select(
-        F.col(cols["match_id"]).alias("match_id"),
-        *[F.col(cols[c]).cast("int").alias(c) for c in ["target_runs", "current_score", "wickets_down", "balls_remaining"]],
-    )
 
-
-FEATURE_ROWS_DDL = "partition_no INTEGER, offset_no BIGINT, " + MATCH_STATE_DDL
 # A micro-batch starts every second; JDBC inserts go in batches of 200 rows.
 FLUSH_INTERVAL = "1 second"
 
 
-def start_batched_insert(spark: SparkSession, source: str, url: str, checkpoint: str, *, available_now: bool = False):
-    """Insert typed feature rows from topic files at ``source`` into table feature_rows.
+def start_batched_insert(checked: DataFrame, database: jdbc.Database, checkpoint: str, *, available_now: bool = False) -> StreamingQuery:
+    """Insert the typed rows of a stream of checked features into table feature_rows.
 
     Runs a micro-batch every second (or drains what has landed); each batch is
     inserted in JDBC batches of 200 rows and retried up to 5 times before the
     query fails. Rows carry partition and offset, so a retried batch's repeats
     can be dropped by readers.
     """
-    jdbc.create_table(spark, url, "feature_rows", FEATURE_ROWS_DDL)
+    rows = validation.valid_features(checked).drop("arrival_ts")
+    # Databases reserve the words partition and offset.
+    rows = rows.withColumnsRenamed({"partition": "partition_no", "offset": "offset_no"})
+    jdbc.create_table(checked.sparkSession, database, "feature_rows", rows.schema)
 
     def insert(batch: DataFrame, batch_id: int) -> None:
-        rows = validation.valid_features(batch).select(
-            F.col("partition").alias("partition_no"), F.col("offset").alias("offset_no"), *MODEL_INPUT_COLUMNS
-        )
-        jdbc.append_with_retry(rows, url, "feature_rows", batch_rows=jdbc.BATCH_ROWS, retries=jdbc.RETRIES)
+        jdbc.append_with_retry(batch, database, "feature_rows", batch_rows=jdbc.BATCH_ROWS, retries=jdbc.RETRIES)
 
-    stream = validation.checked_features(stored_message_stream(spark, source))
-    return jobs.run(
-        stream, checkpoint, for_each_batch=insert, available_now=available_now, processing_time=FLUSH_INTERVAL
-    )
+    return jobs.run(rows, checkpoint, for_each_batch=insert, available_now=available_now, processing_time=FLUSH_INTERVAL)
 
 
 def jdbc_batched_insert(spark: SparkSession, folder: str) -> DataFrame:
     """The batched insert drained over the stored feature topic; the table read back."""
     work = scratch_path(spark, "batched-insert")
-    url = jdbc.embedded_derby(spark, f"{work}/db")
-    start_batched_insert(
-        spark, landing(folder, "feature_messages"), url, f"{work}/checkpoint", available_now=True
+    database = jdbc.embedded_derby(spark, f"{work}/db")
+    start_batched_insert(feature_stream(spark, folder), database, f"{work}/checkpoint", available_now=True).awaitTermination()
+    rows = jdbc.read_table(spark, database, "feature_rows")
+    return rows.withColumnsRenamed({"partition_no": "partition", "offset_no": "offset"})
+
+
+def deliver_everywhere(
+    chase: DataFrame, topic: str, database: jdbc.Database, table: str, store: kv.Clients, checkpoint: str, **kw
+) -> StreamingQuery:
+    """Send every row of a stream of chase state to a topic, a table and a key-value store.
+
+    The stream is read once. The topic gets a JSON message for each row, again
+    if a micro-batch is repeated; the table keeps each row once; the store has
+    the JSON of each match's latest row. A failure in any of them fails the
+    micro-batch, which a restart from the checkpoint repeats.
+    """
+    jdbc.create_table(chase.sparkSession, database, table, MODEL_INPUT)
+
+    def deliver(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        publish_features(topic)(batch, batch_id)
+        jdbc.exactly_once_batch(batch.select(*MODEL_INPUT_COLUMNS), batch_id, database, table)
+        latest = model_input_message(latest_per_match(batch))
+        kv.upsert(latest.select(F.col("match_id").alias("key"), "value"), store)
+        batch.unpersist()
+
+    return jobs.run(chase, checkpoint, for_each_batch=deliver, **kw)
+
+
+def live_sinks_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Chase state of the delivery topic in the feature topic, the match_state table and the dashboard's store, read back."""
+    work = scratch_path(spark, "live-sinks")
+    database = jdbc.embedded_derby(spark, f"{work}/db")
+    chase = jobs.chase_stream(message_deliveries(spark, landing(folder, "delivery_messages")))
+    deliver_everywhere(
+        chase, f"{work}/topic", database, MATCH_STATE_TABLE, kv.folder_store(f"{work}/store"), f"{work}/checkpoint"
     ).awaitTermination()
-    out = jdbc.read_table(spark, url, "feature_rows")
-    cols = {c.lower(): c for c in out.columns}
-    return out.select(
-        F.col(cols["partition_no"]).cast("int").alias("partition"),
-        F.col(cols["offset_no"]).cast("long").alias("offset"),
-        *[F.col(cols[f.name.lower()]).cast(f.dataType).alias(f.name) for f in MODEL_INPUT.fields],
-    )
+    stored = kv.read_folder_store(spark, f"{work}/store").select(F.from_json("value", MODEL_INPUT).alias("row")).select("row.*")
+    held = {"topic": read_published(spark, f"{work}/topic"), "table": jdbc.read_table(spark, database, MATCH_STATE_TABLE), "store": stored}
+    topic, table, store = (rows.select(F.lit(sink).alias("sink"), *MODEL_INPUT_COLUMNS) for sink, rows in held.items())
+    return topic.unionByName(table).unionByName(store)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from crease.operators import chase
+from crease.operators import chase, win_probability
 from crease.plans import batch
 from crease.sources.tables import read_deliveries
 
@@ -36,3 +36,26 @@ def test_required_run_rate(spark, data_dir):
         needed = max(0, r["target_runs"] - r["current_score"])
         rate = 0.0 if not needed else 6 * needed / r["balls_remaining"] if r["balls_remaining"] > 0 else None
         assert (r["runs_needed"], r["required_run_rate"]) == (needed, rate)
+
+
+def test_win_probability_beats_guessing_the_share_of_wins(spark, data_dir):
+    folder = f"{data_dir}/sf0.01"
+    chances = batch.win_probability_job(spark, folder).toPandas()
+    assert len(chances) == batch.chase_state(spark, folder).count()
+    assert chances["win_probability"].between(0, 1).all()
+    known = chances[chances["won"].notna()].astype({"won": float})
+    error = ((known["win_probability"] - known["won"]) ** 2).groupby(known["match_id"]).mean().mean()
+    won = known.groupby("match_id")["won"].first().mean()
+    assert error <= 0.8 * won * (1 - won)
+
+
+def test_win_probability_without_learnable_matches(spark):
+    state = spark.createDataFrame(
+        [("1", 1, 10, 4, 119, 0), ("1", 2, 10, 10, 118, 0)],
+        "match_id string, seq long, target_runs int, current_score int, balls_remaining int, wickets_down int",
+    )
+    outcomes = win_probability.chase_outcomes(state, state.limit(0))
+    models = win_probability.learn(win_probability.situations(state, outcomes))
+    rows = win_probability.win_probability(state, outcomes, models).orderBy("seq").collect()
+    assert [r["won"] for r in rows] == [None, None] and rows[1]["win_probability"] == 1
+    assert abs(rows[0]["win_probability"] - 0.5) < 0.01

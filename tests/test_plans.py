@@ -61,3 +61,24 @@ def test_collapsed_rows_are_shuffled_once(spark, data_dir):
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert "ReusedExchange" in buf.getvalue()
+
+
+@pytest.mark.parametrize("name", ["inning_transition", "state_reset", "chase_state"])
+def test_rows_never_join_on_the_match_alone(spark, data_dir, name):
+    """With broadcasts off, every join of a match's rows has a chunk or position beside the match."""
+    changed = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {key: spark.conf.get(key) for key in changed}
+    for key, value in changed.items():
+        spark.conf.set(key, value)
+    try:
+        plan = BATCH[name](spark, f"{data_dir}/sf0.001")._jdf.queryExecution().optimizedPlan().toString()
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    lines = plan.splitlines()
+    depth = lambda line: len(line) - len(line.lstrip(" :+-"))
+    for i, line in enumerate(lines):
+        if "Join" in line and "_chunk" not in line:
+            below = next(j for j in range(i + 1, len(lines)) if depth(lines[j]) == depth(lines[i + 1]))
+            # Only tables with a row per chunk or match meet by the match alone.
+            assert "Aggregate" in lines[below] or "Window" in "".join(lines[below : below + 3]), line

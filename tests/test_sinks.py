@@ -80,13 +80,62 @@ def test_kafka_sink_values_equal_chase_state(spark, folder):
 
 def test_jdbc_append_twice_doubles_rows(spark, folder):
     rows = batch.chase_state(spark, folder).select(*MODEL_INPUT_COLUMNS)
-    url = jdbc.embedded_derby(spark, tempfile.mkdtemp(prefix="derby-", dir=tempfile.gettempdir()) + "/db")
-    jdbc.create_table(spark, url, "match_state", sinks.MATCH_STATE_DDL)
-    jdbc.append(rows, url, "match_state")
-    first = sinks.typed_match_state(jdbc.read_table(spark, url, "match_state"))
-    assert_same_rows(first, rows.toPandas())
-    jdbc.append(rows, url, "match_state")
-    assert jdbc.read_table(spark, url, "match_state").count() == 2 * rows.count()
+    database = jdbc.embedded_derby(spark, tempfile.mkdtemp(prefix="derby-", dir=tempfile.gettempdir()) + "/db")
+    jdbc.append(rows, database, "match_state")
+    assert_same_rows(jdbc.read_table(spark, database, "match_state"), rows.toPandas())
+    jdbc.append(rows, database, "match_state")
+    assert jdbc.read_table(spark, database, "match_state").count() == 2 * rows.count()
+
+
+def test_long_text_and_existing_tables(spark, tmp_path):
+    database = jdbc.embedded_derby(spark, str(tmp_path / "db"))
+    jdbc.create_table(spark, database, "notes", "note string")
+    jdbc.append(spark.createDataFrame([("x" * 100_000,)], "note string"), database, "notes")
+    jdbc.create_table(spark, database, "notes", "note string")
+    assert [len(r["note"]) for r in jdbc.read_table(spark, database, "notes").collect()] == [100_000]
+
+
+def test_table_gets_each_batch_once_for_each_checkpoint(spark, folder, tmp_path):
+    database = jdbc.embedded_derby(spark, str(tmp_path / "db"))
+    jdbc.execute(spark, database, ["CREATE TABLE totals (match_id VARCHAR(100), current_score INTEGER)"])
+
+    def twice(batch, batch_id):
+        for _ in range(2):
+            jdbc.exactly_once_batch(batch.select("match_id", "current_score"), batch_id, database, "totals")
+
+    for checkpoint in ("a", "a", "b"):
+        rows = streams.validation.valid_features(streams.feature_stream(spark, folder))
+        streams.jobs.run(rows, str(tmp_path / checkpoint), for_each_batch=twice).awaitTermination()
+    valid = streams.validation.valid_features(
+        streams.validation.checked_features(spark.read.parquet(f"{folder}/feature_messages.parquet"))
+    )
+    assert jdbc.read_table(spark, database, "totals").count() == 2 * valid.count()
+
+
+def test_live_rows_reach_topic_table_and_store(spark, folder):
+    held = streams.live_sinks_job(spark, folder)
+    live = streams.live_chase_job(spark, folder).toPandas()
+    latest = live.sort_values("seq").groupby("match_id", as_index=False).tail(1)
+    for sink, rows in {"topic": live, "table": live, "store": latest}.items():
+        assert_same_rows(held.where(F.col("sink") == sink).drop("sink"), rows[MODEL_INPUT_COLUMNS].reset_index(drop=True))
+
+
+def test_late_message_never_replaces_a_newer_one(spark, tmp_path):
+    """Feature messages made up for the test, landed newest first."""
+    from crease.schemas import MODEL_INPUT
+
+    fields = {f.name: "" if f.dataType.typeName() == "string" else 1 for f in MODEL_INPUT.fields} | {"match_id": "7"}
+    for hour in (9, 8):
+        value = json.dumps(fields | {"current_score": hour})
+        message = spark.createDataFrame([(value, hour)], "value string, hour int").selectExpr(
+            "CAST(NULL AS STRING) AS key", "value", "'t' AS topic", "0 AS partition", "CAST(hour AS LONG) AS offset",
+            "make_timestamp(2026, 4, 1, hour, 0, 0) AS timestamp",
+        )
+        message.write.mode("append").parquet(str(tmp_path / "in"))
+        checked = streams.validation.checked_features(streams.stored_message_stream(spark, str(tmp_path / "in")))
+        streams.keep_latest_features(checked, kv.folder_store(str(tmp_path / "store")), str(tmp_path / "ck")).awaitTermination()
+    (entry,) = kv.read_folder_store(spark, str(tmp_path / "store")).collect()
+    assert json.loads(entry["value"])["current_score"] == 9
 
 
 def test_kv_upsert_holds_latest_state(spark, folder):
