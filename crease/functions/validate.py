@@ -130,16 +130,16 @@ def checked_fields(messages: DataFrame, schema: T.StructType, keep: list[str]) -
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Spread a batch scan over the cores when it yields fewer partitions than cores.
+    """Spread a batch scan over the cores when it leaves most of them idle.
 
     Parsing is CPU-bound; a table stored as one large row group would
-    otherwise be parsed by one task. Large inputs already split into many
-    partitions and are left as they are; streams are left as they are.
+    otherwise be parsed by one task. The shuffle pays off only where at least
+    four times as many tasks can then work. Other inputs and streams are left as they are.
     """
     if df.isStreaming:
         return df
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    if 4 * df.rdd.getNumPartitions() > cores:
         return df
     return df.repartition(cores)
 

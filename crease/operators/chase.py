@@ -10,13 +10,13 @@ a large share of all rows is spread over many tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crease.functions.deliveries import is_complete, is_legal, is_marker, is_wicket
 from crease.operators.running import DEFAULT_CHUNK_WIDTH, attach_per_key, running_totals
 from crease.operators.targets import DEFAULT_TARGET, innings_target, target_asof
-from crease.schemas import CHASE_STATE_COLUMNS, CONTEXT_COLUMNS
+from crease.schemas import CONTEXT_COLUMNS
 
 # Balls in a T20 innings, and the rows in the recent-form frame.
 TOTAL_BALLS = 120
@@ -54,6 +54,7 @@ def chase_scan(
     carry: tuple[str, ...] = (),
     chunk_width: int = DEFAULT_CHUNK_WIDTH,
     weight: str | None = None,
+    unique: bool = False,
 ) -> DataFrame:
     """Running and trailing runs, wickets and legal balls over chase rows.
 
@@ -82,6 +83,7 @@ def chase_scan(
         key_table=targets,
         chunk_width=chunk_width,
         weight=weight,
+        unique=unique,
     )
 
 
@@ -119,17 +121,18 @@ def chase_state(
     recent_rows: int = RECENT_ROWS,
     chunk_width: int = DEFAULT_CHUNK_WIDTH,
     with_position: bool = False,
+    unique: bool = False,
 ) -> DataFrame:
     """One model-input row per valid second-innings delivery, with its seq.
 
     The target is 1 + the match's whole first-innings runs (200 without a
     first innings). Nothing is clamped: balls_remaining may go below zero and
-    start markers count as legal balls.
+    start markers count as legal balls. ``unique`` says that no row is stored twice, which saves a shuffle.
     """
     valid = valid_deliveries(deliveries)
     targets = innings_target(valid)
     scan = chase_scan(
-        innings_route(valid, 2), targets=targets, recent_rows=recent_rows, chunk_width=chunk_width
+        innings_route(valid, 2), targets=targets, recent_rows=recent_rows, chunk_width=chunk_width, unique=unique
     )
     target = F.coalesce(F.col("target_runs"), F.lit(default_target))
     return model_input_columns(scan, target, total_balls, with_position)
@@ -146,8 +149,9 @@ def chase_state_asof(
 ) -> DataFrame:
     """Chase state whose target is the latest windowed target known at each arrival."""
     valid = valid_deliveries(deliveries)
-    scan = chase_scan(innings_route(valid, 2), recent_rows=recent_rows, carry=("arrival_ts",))
-    with_target = target_asof(scan, window_target, window_seconds, default_target)
+    chase = innings_route(valid, 2)
+    scan = chase_scan(chase, recent_rows=recent_rows, carry=("arrival_ts",))
+    with_target = target_asof(scan, window_target, window_seconds, default_target, arrivals=chase)
     return model_input_columns(with_target, F.col("target_runs"), total_balls)
 
 
@@ -199,17 +203,30 @@ def _chase_inputs() -> list[str]:
     return ["total_run", "extra_type", "dismissal_kind"]
 
 
-def latest_state(positioned: DataFrame) -> DataFrame:
-    """Current scoreboard: per match, the chase-state row computed last.
+def latest_state(
+    deliveries: DataFrame,
+    *,
+    default_target: int = DEFAULT_TARGET,
+    total_balls: int = TOTAL_BALLS,
+    recent_rows: int = RECENT_ROWS,
+) -> DataFrame:
+    """Current scoreboard: the chase state after the last chase row of every match.
 
-    ``positioned`` is chase state with row_no (``with_position=True``); the
-    row with the greatest position counts every chase row of the match, the
-    later copy when the last row is repeated. A partial aggregate, so a busy
-    match is reduced on every task before the shuffle.
+    It needs whole totals and the last rows of a match only. Both are reduced on
+    every task before the shuffle, so a busy match sends a few rows a task.
     """
-    cols = [c for c in CHASE_STATE_COLUMNS if c != "match_id"]
-    return (
-        positioned.groupBy("match_id")
-        .agg(F.max_by(F.struct(*cols), F.col("row_no")).alias("_last"))
-        .select("match_id", *[F.col(f"_last.{c}").alias(c) for c in cols])
+    valid = valid_deliveries(deliveries)
+    chase = innings_route(valid, 2).select(
+        "match_id", "seq", "total_run", is_wicket().alias("wicket"), is_legal().alias("legal")
+    )
+    totals = chase.groupBy("match_id").agg(
+        F.max("seq").alias("seq"),
+        F.sum("total_run").alias("run_runs"),
+        F.sum("wicket").alias("run_wkt"),
+        F.sum("legal").alias("run_legal"),
     )
+    from_last = F.row_number().over(Window.partitionBy("match_id").orderBy(F.desc("seq")))
+    recent = chase.withColumn("back", from_last).where(F.col("back") <= recent_rows)
+    recent = recent.groupBy("match_id").agg(F.sum("total_run").alias("last_runs"), F.sum("wicket").alias("last_wkt"))
+    ends = totals.join(recent, "match_id").join(innings_target(valid), "match_id", "left")
+    return model_input_columns(ends, F.coalesce(F.col("target_runs"), F.lit(default_target)), total_balls)

@@ -71,7 +71,7 @@ def running_totals(
     chunk_width: int = DEFAULT_CHUNK_WIDTH,
     weight: str | None = None,
     expand: bool = True,
-    spread_copies: bool = True,
+    unique: bool = False,
 ) -> DataFrame:
     """Per row, totals of ``values`` over its key's rows up to it in ``order``.
 
@@ -97,10 +97,9 @@ def running_totals(
     column counting how many copies a row stands for
     (rows already collapsed upstream). With ``expand=False`` (no trailing
     sums) copies are not expanded: each distinct row comes once with
-    ``copies`` and ``before_<v>``, the totals before its first copy. Without
-    trailing sums, ``spread_copies`` shuffles blocks of copies before they
-    expand, so a huge copy group is expanded by many tasks; inputs that are
-    unique by promise (lines of a file) can skip that shuffle.
+    ``copies`` and ``before_<v>``, the totals before its first copy. For
+    inputs without copies, such as lines of a file, ``unique`` leaves out the
+    shuffle that collapses them; copies are then still counted one by one.
     """
     keys, values, carry = list(keys), list(values), list(carry)
     order_cols = [order] if isinstance(order, str) else list(order)
@@ -112,12 +111,11 @@ def running_totals(
 
     # 1. Copies collapse into weighted rows (map-side partial aggregation).
     count = F.sum(F.col(weight)).cast("long") if weight else F.count(F.lit(1))
-    weighted = (
-        df.select(*grouped, *([weight] if weight else []))
-        .groupBy(*grouped)
-        .agg(count.alias("_w"))
-        .withColumn("_chunk", F.expr(f"CAST(`{last}` DIV {int(chunk_width)} AS BIGINT)"))
-    )
+    if unique:
+        weighted = df.select(*grouped, F.lit(1).cast("long").alias("_w"))
+    else:
+        weighted = df.select(*grouped, *([weight] if weight else [])).groupBy(*grouped).agg(count.alias("_w"))
+    weighted = weighted.withColumn("_chunk", F.expr(f"CAST(`{last}` DIV {int(chunk_width)} AS BIGINT)"))
     # Rows without a key or order have no place in any sequence. Stating that
     # here, once for both uses of the collapsed rows, keeps their plans equal
     # so the exchange below is computed once and reused.
@@ -170,15 +168,17 @@ def running_totals(
         return rows.select(
             *base_cols, F.col("_w").alias("copies"), *[F.col(f"_s_{v}").alias(f"before_{v}") for v in values]
         )
+    if t is None and unique:
+        return rows.select(
+            *base_cols, (F.col("_p") + 1).alias("row_no"), *[(F.col(f"_s_{v}") + F.col(v)).alias(f"run_{v}") for v in values]
+        )
     if t is None:
         # One output row per copy: blocks of at most EXPAND_BLOCK copies keep
         # memory bounded for any copy count, and shuffled by block they spread
         # a huge copy group over many tasks.
         blocks = rows.withColumn(
             "_b", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("_w") - 1) / EXPAND_BLOCK).cast("long")))
-        )
-        if spread_copies:
-            blocks = blocks.repartition(*keys, *order_cols, "_b")
+        ).repartition(*keys, *order_cols, "_b")
         lo = F.col("_b") * EXPAND_BLOCK + 1
         copies = blocks.withColumn("_k", F.explode(F.sequence(lo, F.least(F.col("_w"), lo + EXPAND_BLOCK - 1))))
         return copies.select(

@@ -72,6 +72,7 @@ def target_asof(
     window_target: DataFrame,
     window_seconds: int,
     default_target: int = DEFAULT_TARGET,
+    arrivals: DataFrame | None = None,
 ) -> DataFrame:
     """Attach to each row the target of its match's latest window ending by its arrival.
 
@@ -85,14 +86,16 @@ def target_asof(
     slot is filled forward from the windows before it, per match in slot
     order, and rows join their slot on (match, slot). The fill-forward window
     holds one entry per slot, bounded by the time span rather than the row
-    count, and the row join spreads a busy match over all its slots.
+    count, and the row join spreads a busy match over all its slots. Where
+    ``rows`` are costly to compute, ``arrivals`` can name a cheaper table with
+    the same match_id and arrival_ts values to take the slots from.
     """
     width = int(window_seconds)
 
     def slot_of(ts):
         return F.timestamp_seconds(F.floor(F.unix_seconds(ts) / width) * width)
 
-    slots = rows.select("match_id", slot_of(F.col("arrival_ts")).alias("_slot")).distinct()
+    slots = (rows if arrivals is None else arrivals).select("match_id", slot_of(F.col("arrival_ts")).alias("_slot")).distinct()
     ends = window_target.select(
         "match_id", F.col("window_end").alias("_slot"), F.col("target_runs").alias("_t")
     )

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from crease.functions.messages import model_input_message
 from crease.operators import chase, outcome, scorecard, summary, targets, transition, win_probability
+from crease.operators.running import attach_per_key
 from crease.schemas import FEATURE_COLUMNS, MODEL_INPUT_COLUMNS
 from crease.session import scratch_path
 from crease.sources.match import match_scan as scan_match
@@ -67,7 +68,7 @@ def model_features(spark: SparkSession, folder: str) -> DataFrame:
 
 def latest_state(spark: SparkSession, folder: str) -> DataFrame:
     """Current scoreboard: the last chase-state row of every match."""
-    return chase.latest_state(chase.chase_state(read_deliveries(spark, folder), with_position=True))
+    return chase.latest_state(read_deliveries(spark, folder))
 
 
 def required_run_rate(spark: SparkSession, folder: str) -> DataFrame:
@@ -118,7 +119,10 @@ def innings_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 def target_enrich(spark: SparkSession, folder: str) -> DataFrame:
     """Every chase delivery with its match's whole first-innings target (200 if none)."""
-    return chase_state(spark, folder).select("match_id", "seq", "target_runs")
+    valid = _valid(spark, folder)
+    rows = chase.innings_route(valid, 2).select("match_id", "seq")
+    with_target = attach_per_key(rows, targets.innings_target(valid), ["match_id"], "seq")
+    return with_target.fillna({"target_runs": targets.DEFAULT_TARGET})
 
 
 def delivery_flags(spark: SparkSession, folder: str) -> DataFrame:

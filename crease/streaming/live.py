@@ -15,6 +15,7 @@ from crease.operators import validation
 from crease.sinks.topics import seq_header
 from crease.sources.topics import kafka_messages, topic_columns
 from crease.streaming import jobs
+from crease.streaming.state import TARGET_SO_FAR
 
 DELIVERY_TOPIC = "ball-events"
 FEATURE_TOPIC = "chase-features"
@@ -31,20 +32,23 @@ def live_chase_kafka(
     trigger: str = "10 seconds",
     max_offsets_per_trigger: int | None = None,
     idle_timeout_ms: int | None = None,
+    target_mode: str = TARGET_SO_FAR,
 ) -> StreamingQuery:
     """Start the live job: validate deliveries, keep chase state per match, publish JSON.
 
     Invalid messages are dropped without failing the job. Output messages
     have no key; the row's seq (its delivery offset) travels in a header so
     consumers can drop repeats after a restart (delivery is at least once).
-    Progress and per-match state are checkpointed at ``checkpoint``.
+    Progress and per-match state are checkpointed at ``checkpoint``. The target
+    counts the first-innings rows seen so far, or with ``target_mode``
+    "last_window" the latest closed 10-second window.
     """
     limits = {"maxOffsetsPerTrigger": str(max_offsets_per_trigger)} if max_offsets_per_trigger else {}
     raw = kafka_messages(
         spark, servers, delivery_topic, starting_offsets=starting_offsets, stream=True, options=limits
     )
     deliveries = validation.valid_deliveries(validation.checked_deliveries(topic_columns(raw))).drop("partition")
-    chase = jobs.chase_stream(deliveries, idle_timeout_ms=idle_timeout_ms)
+    chase = jobs.chase_stream(deliveries, idle_timeout_ms=idle_timeout_ms, target_mode=target_mode)
     messages = model_input_message(chase).select(
         F.lit(None).cast("string").alias("key"), "value", seq_header(F.col("seq")).alias("headers")
     )

@@ -300,27 +300,26 @@ def transition_function(include_trigger_run: bool = True):
     def process(key, chunks: Iterator[pd.DataFrame], state):
         rows = pd.concat(list(chunks), ignore_index=True).sort_values("seq", kind="stable")
         phase, runs_sum = state.get if state.exists else (NEW, 0)
-        (match_id,) = key
-        out = []
-        for seq, inning, runs in zip(rows["seq"].tolist(), rows["inning"].tolist(), rows["total_run"].tolist()):
-            if phase == NEW:
-                phase = ABSORBING if inning == 1 else PASSING
-            if phase == ABSORBING:
-                if inning != 2:
-                    runs_sum += runs
-                    continue
-                if include_trigger_run:
-                    runs_sum += runs
-                out.append(("target", match_id, seq, None, None, runs_sum + 1, True))
+        inning, runs = rows["inning"].to_numpy(), rows["total_run"].to_numpy()
+        if phase == NEW:
+            phase = ABSORBING if inning[0] == 1 else PASSING
+        passed_from = 0
+        notice = []
+        if phase == ABSORBING:
+            chase = np.flatnonzero(inning == 2)
+            passed_from = int(chase[0]) if len(chase) else len(rows)
+            absorbed_to = passed_from + 1 if include_trigger_run else passed_from
+            runs_sum += int(runs[:absorbed_to].sum())
+            if len(chase):
                 phase = PASSING
-            out.append(("delivery", match_id, seq, inning, runs, None, None))
+                notice = [("target", key[0], rows["seq"].iloc[passed_from], None, None, runs_sum + 1, True)]
         state.update((phase, runs_sum))
-        if out:
-            frame = pd.DataFrame(out, columns=TRANSITION_OUTPUT_SCHEMA.names)
-            frame["inning"] = frame["inning"].astype("Int32")
-            frame["total_run"] = frame["total_run"].astype("Int32")
-            frame["target_score"] = frame["target_score"].astype("Int32")
-            frame["first_innings_done"] = frame["first_innings_done"].astype("boolean")
-            yield frame
+        passed = rows.iloc[passed_from:].assign(
+            record_type="delivery", match_id=key[0], target_score=None, first_innings_done=None
+        )
+        kinds = {"seq": "int64", "inning": "Int32", "total_run": "Int32", "target_score": "Int32", "first_innings_done": "boolean"}
+        for frame in (pd.DataFrame(notice, columns=TRANSITION_OUTPUT_SCHEMA.names), passed[TRANSITION_OUTPUT_SCHEMA.names]):
+            if len(frame):
+                yield frame.astype(kinds)
 
     return process

@@ -163,10 +163,8 @@ class FlakyStore(kv.FolderStore):
 
 def test_kv_upsert_retries_failed_writes(spark, folder):
     root = tempfile.mkdtemp(prefix="kv-", dir=tempfile.gettempdir())
-    rows = chase.chase_state(read_deliveries(spark, folder), with_position=True)
-    entries = kv.latest_per_key(
-        rows.withColumn("value", F.to_json(F.struct(*MODEL_INPUT_COLUMNS))), "match_id", "row_no", "value"
-    ).coalesce(1)
+    latest = chase.latest_state(read_deliveries(spark, folder))
+    entries = latest.select(F.col("match_id").alias("key"), F.to_json(F.struct(*MODEL_INPUT_COLUMNS)).alias("value")).coalesce(1)
     kv.upsert(entries, lambda: FlakyStore(root))
     assert kv.read_folder_store(spark, root).count() == entries.count()
 
