@@ -1,24 +1,34 @@
 """Find and remove passages of benchmark items in training texts.
 
-A generalised suffix automaton holds every run of words of all items. A text's
-words are streamed through it, which tells at each word how long a passage of
-some item ends there.
+All windows of the items are hashed where the items lie, and sorted into parts of
+bounded size. Workers keep the parts in files, not in memory. A small filter tells
+which windows of a text can be in them at all; only those are looked up, by digests
+of their words.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+import tempfile
+from collections.abc import Callable, Iterable, Iterator
+from hashlib import blake2b
 from itertools import accumulate
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast, Row
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crease.llm.batches import batch_function, text_groups
+from crease.llm.batches import batch_function, send_by_value, text_groups
+from crease.llm.components import kept_on_disk
 
 WINDOW = 10
-MOST_ITEM_BYTES = 256 << 20
+PART_WINDOWS = 1 << 20
+BLOCK_WINDOWS = 1 << 16
+DIGEST_BYTES = 16
+MOST_FILTER_BITS = 29  # 64 MB; with more windows the filter lets more through, which the parts then sort out
+STEP, MIX = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x9E3779B97F4A7C15)
 # Words are runs of lower-case letters, digits and non-ASCII characters; A-Z count as a-z.
 WORD_BYTES = bytes(
     b + 32 if 0x41 <= b <= 0x5A else b if b >= 0x80 or 0x30 <= b <= 0x39 or 0x61 <= b <= 0x7A else 0x20 for b in range(256)
@@ -29,103 +39,74 @@ def words_of(text: bytes) -> list[bytes]:
     return text.translate(WORD_BYTES).split(b" ")
 
 
-class SuffixAutomaton:
-    """All runs of words of a set of items, with the items that hold each window.
+def window_hashes(words: list[bytes], sizes: Iterable[int]) -> Iterator[tuple[int, np.ndarray]]:
+    """For each size the hashes of all runs of so many words, by first word."""
+    codes = np.fromiter(map(crc32, words), np.uint64, len(words))
+    hashes = np.zeros_like(codes)
+    for size in range(1, min(max(sizes, default=0), len(words)) + 1):
+        hashes = hashes[: len(words) - size + 1] * STEP + codes[size - 1 :]
+        if size in sizes:
+            yield size, hashes * MIX
 
-    ``lengths`` has a state's longest run, ``links`` the state of its longest
-    suffix that is elsewhere too.
-    """
 
-    def __init__(self, items: Iterable[tuple[object, bytes]], window: int = WINDOW):
-        self.window = window
-        self.numbers: dict[bytes, int] = {}
-        self.moves: list[dict[int, int]] = [{}]
-        self.links, self.lengths = [-1], [0]
-        rows = []
-        for key, text in items:
-            words = [self.numbers.setdefault(w, len(self.numbers)) for w in words_of(text or b"") if w]
-            if words:
-                rows.append((key, words))
-        for _, words in rows:
-            last = 0
-            for word in words:
-                last = self._extend(last, word)
-        # Items that hold the window ending in a state, by state and length of the window.
-        self.windows: dict[int, dict[int, set]] = {}
-        self.shortest = min([window, *(len(words) for _, words in rows)])
-        for key, words in rows:
-            size = min(window, len(words))
-            for _, state, length in self.follow(words):
-                if length >= size:
-                    while self.lengths[self.links[state]] >= size:
-                        state = self.links[state]
-                    self.windows.setdefault(state, {}).setdefault(size, set()).add(key)
-
-    def _new(self, length: int, link: int, moves: dict[int, int]) -> int:
-        self.moves.append(moves)
-        self.links.append(link)
-        self.lengths.append(length)
-        return len(self.links) - 1
-
-    def _split(self, state: int, word: int) -> int:
-        """The state reached from ``state`` by ``word`` whose longest run is one word longer than that of ``state``."""
-        target = self.moves[state][word]
-        if self.lengths[target] == self.lengths[state] + 1:
-            return target
-        twin = self._new(self.lengths[state] + 1, self.links[target], dict(self.moves[target]))
-        self.links[target] = twin
-        while state >= 0 and self.moves[state].get(word) == target:
-            self.moves[state][word] = twin
-            state = self.links[state]
-        return twin
-
-    def _extend(self, last: int, word: int) -> int:
-        if word in self.moves[last]:
-            return self._split(last, word)
-        new = self._new(self.lengths[last] + 1, 0, {})
-        while last >= 0 and word not in self.moves[last]:
-            self.moves[last][word] = new
-            last = self.links[last]
-        if last >= 0:
-            self.links[new] = self._split(last, word)
-        return new
-
-    def follow(self, words: Iterable[int]) -> Iterable[tuple[int, int, int]]:
-        """For each word its position, the state, and the length of the longest run of an item that ends there."""
-        state = length = 0
-        for i, word in enumerate(words):
-            while state and word not in self.moves[state]:
-                state = self.links[state]
-                length = self.lengths[state]
-            if word in self.moves[state]:
-                state = self.moves[state][word]
-                length += 1
-            yield i, state, length
-
-    def matches(self, words: list[bytes]) -> tuple[list[tuple[int, int]], set]:
+def digest(words: list[bytes]) -> bytes:
+    return blake2b(b" ".join(words), digest_size=DIGEST_BYTES).digest()
+
+
+def _filter_places(hashes: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """Byte and bit of each hash in a filter of 2 ** ``bits`` bits."""
+    places = hashes >> np.uint64(64 - bits)
+    return places >> np.uint64(3), (places & np.uint64(7)).astype(np.uint8)
+
+
+class Part:
+    """Some windows of items, sorted by hash, with their digests and the items' names."""
+
+    def __init__(self, hashes: np.ndarray, digests: np.ndarray, ends: np.ndarray, owners: np.ndarray, names: np.ndarray):
+        self.hashes, self.digests, self.ends, self.owners, self.names = hashes, digests, ends, owners, names
+
+    def find(self, hashes: np.ndarray, digests: list[bytes], owned: np.ndarray) -> np.ndarray:
+        """Which of some windows are here; marks in ``owned`` the items that hold them."""
+        first, after = (np.searchsorted(self.hashes, hashes, side) for side in ("left", "right"))
+        found = []
+        for i in np.flatnonzero(first < after).tolist():
+            same = self.digests[first[i] : after[i]] == digests[i]
+            if same.any():
+                found.append(i)
+                owned[self.owners[first[i] : after[i]][same]] = True
+        return np.array(found, np.int64)
+
+    def name(self, owner: int) -> str:
+        return self.names[self.ends[owner - 1] if owner else 0 : self.ends[owner] - 1].tobytes().decode()
+
+
+class WindowFinder:
+    """Finds the windows of all parts in texts."""
+
+    def __init__(self, sizes: set[int], bits: int, passing: np.ndarray, parts: list[Part]):
+        self.sizes, self.bits, self.passing, self.parts = sizes, bits, passing, parts
+
+    def matches(self, words: list[bytes]) -> tuple[list[tuple[int, int]], set[str]]:
         """Stretches of words inside windows, as (first, after last), and the items that hold them."""
-        known = np.fromiter(map(self.numbers.get, words, [-1] * len(words)), np.int64, len(words))
-        edges = np.flatnonzero(np.diff(np.concatenate([[False], known >= 0, [False]])))
-        stretches: list[tuple[int, int]] = []
-        items: set = set()
-        for start, stop in edges.reshape(-1, 2).tolist():
-            if stop - start < self.shortest:
+        reach = np.zeros(len(words), np.int64)  # where the longest window from a word ends
+        owned: dict[int, np.ndarray] = {}
+        for size, hashes in window_hashes(words, self.sizes):
+            byte, bit = _filter_places(hashes, self.bits)
+            likely = np.flatnonzero(self.passing[byte] >> bit & 1)
+            if not len(likely):
                 continue
-            for i, state, length in self.follow(known[start:stop].tolist()):
-                longest = 0
-                while length >= self.shortest:
-                    for size, keys in self.windows.get(state, {}).items():
-                        if size <= length:
-                            longest = max(longest, size)
-                            items |= keys
-                    state = self.links[state]
-                    length = self.lengths[state]
-                if longest:
-                    first, after = start + i + 1 - longest, start + i + 1
-                    while stretches and first <= stretches[-1][1]:
-                        first = min(first, stretches.pop()[0])
-                    stretches.append((first, after))
-        return stretches, items
+            hashes = hashes[likely]
+            digests = [digest(words[i : i + size]) for i in likely.tolist()]
+            for number, part in enumerate(self.parts):
+                if number not in owned:
+                    owned[number] = np.zeros(len(part.ends), bool)
+                found = likely[part.find(hashes, digests, owned[number])]
+                reach[found] = found + size
+        starts = np.flatnonzero(reach)
+        ends = np.maximum.accumulate(reach[starts])
+        apart = np.flatnonzero(starts[1:] > ends[:-1])
+        firsts, lasts = np.append(starts[:1], starts[apart + 1]), np.append(ends[apart], ends[-1:])
+        return list(zip(firsts.tolist(), lasts.tolist())), {self.parts[number].name(i) for number, held in owned.items() for i in np.flatnonzero(held).tolist()}
 
     def locate(self, text: bytes) -> tuple[int, int, set, list[tuple[int, int]]]:
         """Number of words, of words hit, the items found and the hit stretches by bytes."""
@@ -139,34 +120,111 @@ class SuffixAutomaton:
             spans = [(places[first][0], places[after - 1][1]) for first, after in stretches]
         return len(words), sum(after - first for first, after in stretches), items, spans
 
-
-def compile_items(items: DataFrame, key: str, text: str, window: int = WINDOW) -> SuffixAutomaton:
-    """The automaton of a table of items, which every task gets whole; tables over 256 MB are refused.
-
-    Items with a null key have the key ""; items without words match nothing.
+class BenchmarkWindows:
+    """The windows of a table of items, in parts that workers fetch, and the filter of them all."""
+
+    def __init__(self, sizes: set[int], bits: int, passing: np.ndarray, parts: list[Broadcast]):
+        self.sizes, self.bits, self.passing, self.parts = sizes, bits, passing, parts
+
+
+def _item_windows(window: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for key, text in zip(*batch.columns):
+                words = [word for word in words_of(text.as_py() or b"") if word]
+                for size, hashes in window_hashes(words, {min(window, len(words))}):
+                    for at in range(0, len(hashes), BLOCK_WINDOWS):
+                        block = hashes[at : at + BLOCK_WINDOWS]
+                        digests = b"".join(digest(words[i : i + size]) for i in range(at, at + len(block)))
+                        columns = {"name": [key.as_py()], "size": [size], "hashes": [block.tobytes()], "digests": [digests]}
+                        yield pa.RecordBatch.from_pydict(columns, pa.schema(
+                            [("name", pa.string()), ("size", pa.int32()), ("hashes", pa.binary()), ("digests", pa.binary())]
+                        ))
+
+    return hashed
+
+
+def _part_arrays(rows: list[Row]) -> list[np.ndarray]:
+    """The arrays of a ``Part``, those of wider values first."""
+    hashes = np.frombuffer(b"".join(row.hashes for row in rows), np.uint64)
+    order = np.argsort(hashes)
+    digests = np.frombuffer(b"".join(row.digests for row in rows), f"S{DIGEST_BYTES}")
+    owners = np.repeat(np.arange(len(rows), dtype=np.int32), [len(row.hashes) // 8 for row in rows])
+    names = [row.name.encode() + b"\n" for row in rows]
+    ends = np.cumsum([len(name) for name in names], dtype=np.int64)
+    return [hashes[order], digests[order], ends, owners[order], np.frombuffer(b"".join(names), np.uint8)]
+
+
+def _on_disk(arrays: list[np.ndarray]) -> list[np.ndarray]:
+    """The arrays as views of a nameless file, whose pages take no memory that others need."""
+    with tempfile.TemporaryFile() as file:
+        for array in arrays:
+            file.write(array.view(np.uint8))
+        file.flush()
+        whole = np.asarray(np.memmap(file, np.uint8, "r"))
+    stops = list(accumulate(array.nbytes for array in arrays))
+    return [whole[stop - array.nbytes : stop].view(array.dtype) for array, stop in zip(arrays, stops)]
+
+
+def compile_items(
+    items: DataFrame, key: str, text: str, window: int = WINDOW, part_windows: int = PART_WINDOWS
+) -> BenchmarkWindows:
+    """The windows of a table of items of any size, in parts of about ``part_windows``.
+
+    One part at a time passes through the driver. Items with a null key have the
+    key ""; items without words match nothing.
     """
+    send_by_value()
+    context = items.sparkSession.sparkContext
     rows = items.select(F.coalesce(F.col(key).cast("string"), F.lit("")).alias("key"), F.col(text).cast("binary").alias("text"))
-    size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    if size > MOST_ITEM_BYTES:
-        raise ValueError(f"{size} bytes of benchmark items don't fit into each task's memory; check them in parts")
-    return SuffixAutomaton([(row.key, row.text) for row in rows.collect()], window)
+    hashed = kept_on_disk(rows.mapInArrow(_item_windows(window), "name string, size int, hashes binary, digests binary"))
+    total, sizes = hashed.agg(F.sum(F.octet_length("hashes") / 8).cast("long"), F.collect_set("size")).first()
+    total = total or 0
+    bits = min(max(10, (16 * total).bit_length()), MOST_FILTER_BITS)
+    passing = np.zeros(1 << bits - 3, np.uint8)
+    parts: list[Broadcast] = []
+    waiting: list[Row] = []
+
+    def finish() -> None:
+        arrays = _part_arrays(waiting)
+        byte, bit = _filter_places(arrays[0], bits)
+        np.bitwise_or.at(passing, byte, np.uint8(1) << bit)
+        parts.append(context.broadcast({"sent": arrays}))  # of bounded size
+        waiting.clear()
+
+    n_waiting = 0
+    for row in hashed.coalesce(1 + total // part_windows).toLocalIterator():
+        waiting.append(row)
+        n_waiting += len(row.hashes) // 8
+        if n_waiting >= part_windows:
+            finish()
+            n_waiting = 0
+    if waiting:
+        finish()
+    return BenchmarkWindows(set(sizes), bits, passing, parts)
 
 
 def _per_text(
-    spark: SparkSession, automaton: SuffixAutomaton, one: Callable[[SuffixAutomaton, bytes], dict], kind: pa.DataType, returns: str
+    spark: SparkSession, windows: BenchmarkWindows, one: Callable[[WindowFinder, bytes], dict], kind: pa.DataType, returns: str
 ) -> Callable[[Column | str], Column]:
-    shared = spark.sparkContext.broadcast(vars(automaton))  # of checked size
+    sizes, bits, parts = windows.sizes, windows.bits, windows.parts
+    passing = spark.sparkContext.broadcast(windows.passing)  # of bounded size
+
+    def load(part: Broadcast) -> Part:
+        held = part.value  # stays with the worker, so the arrays in memory are replaced there
+        if "sent" in held:
+            held["kept"] = _on_disk(held.pop("sent"))
+        return Part(*held["kept"])
 
     def make() -> Callable[[pa.Array], pa.Array]:
-        automaton = object.__new__(SuffixAutomaton)
-        vars(automaton).update(shared.value)
-        return lambda column: pa.array([one(automaton, text) for texts in text_groups(column) for text in texts], kind)
+        finder = WindowFinder(sizes, bits, passing.value, [load(part) for part in parts])
+        return lambda column: pa.array([one(finder, text) for texts in text_groups(column) for text in texts], kind)
 
     found = batch_function(make, returns)
     return lambda text: found((F.col(text) if isinstance(text, str) else text).cast("binary"))
 
 
-def leak_finder(spark: SparkSession, automaton: SuffixAutomaton) -> Callable[[Column | str], Column]:
+def leak_finder(spark: SparkSession, windows: BenchmarkWindows) -> Callable[[Column | str], Column]:
     """A column function that finds benchmark windows in texts.
 
     A window is a run of so many words of an item, or a whole shorter item.
@@ -175,18 +233,18 @@ def leak_finder(spark: SparkSession, automaton: SuffixAutomaton) -> Callable[[Co
     end exclusive). Null has no words.
     """
 
-    def one(automaton: SuffixAutomaton, text: bytes) -> dict:
-        n_words, n_hit, items, places = automaton.locate(text)
+    def one(finder: WindowFinder, text: bytes) -> dict:
+        n_words, n_hit, items, places = finder.locate(text)
         spans = [{"start": len(text[:a].decode()), "stop": len(text[:b].decode())} for a, b in places]
         return {"n_words": n_words, "n_hit": n_hit, "items": sorted(items), "spans": spans}
 
     span = pa.struct([("start", pa.int32()), ("stop", pa.int32())])
     kind = pa.struct([("n_words", pa.int64()), ("n_hit", pa.int64()), ("items", pa.list_(pa.string())), ("spans", pa.list_(span))])
     returns = "n_words long, n_hit long, items array<string>, spans array<struct<start int, stop int>>"
-    return _per_text(spark, automaton, one, kind, returns)
+    return _per_text(spark, windows, one, kind, returns)
 
 
-def remove_leaks(docs: DataFrame, text: str, automaton: SuffixAutomaton, most_covered: float = 0.5) -> DataFrame:
+def remove_leaks(docs: DataFrame, text: str, windows: BenchmarkWindows, most_covered: float = 0.5) -> DataFrame:
     """The documents without benchmark passages.
 
     Where windows cover more than the share ``most_covered`` of a text's words,
@@ -195,19 +253,19 @@ def remove_leaks(docs: DataFrame, text: str, automaton: SuffixAutomaton, most_co
     Other columns and clean documents, null texts included, stay as they are.
     """
 
-    def one(automaton: SuffixAutomaton, text: bytes) -> dict:
-        n_words, n_hit, _, spans = automaton.locate(text)
+    def one(finder: WindowFinder, text: bytes) -> dict:
+        n_words, n_hit, _, spans = finder.locate(text)
         if not spans:
             return {"keep": True, "text": None}
         keep = n_hit <= most_covered * n_words
         while keep and spans:
             edges = [0, *(place for span in spans for place in span), len(text)]
             text = b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2]))
-            spans = automaton.locate(text)[3]
+            spans = finder.locate(text)[3]
         return {"keep": keep, "text": text.decode()}
 
     kind = pa.struct([("keep", pa.bool_()), ("text", pa.string())])
-    cut = _per_text(docs.sparkSession, automaton, one, kind, "keep boolean, text string")
+    cut = _per_text(docs.sparkSession, windows, one, kind, "keep boolean, text string")
     new = "_" + max(docs.columns, key=len)  # a name that no column has
     changed = docs.withColumn(new, cut(text)).where(F.col(f"`{new}`.keep"))
     return changed.withColumn(text, F.coalesce(F.col(f"`{new}`.text"), F.col(text))).drop(new)

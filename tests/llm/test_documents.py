@@ -51,6 +51,22 @@ def test_benchmark_windows(spark):
         assert inside == row.n_hit
 
 
+def test_benchmark_in_many_parts(spark):
+    """Made-up items that share windows lie in different parts; texts meet them all."""
+    pick = random.Random(7)
+    some = lambda n: " ".join(pick.choices("abcdefgh", k=n))
+    items = [(str(i), f"{some(pick.randrange(40))} a b c d e f") for i in range(40)]
+    texts = [f"{some(20)} {pick.choice(items)[1][-pick.randrange(9, 30):]} {some(20)}" for _ in range(40)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "id int, text string")
+    windows = decontamination.compile_items(spark.createDataFrame(items, "k string, t string"), "k", "t", window=5, part_windows=100)
+    assert len(windows.parts) > 5
+    found = rows.select("text", decontamination.leak_finder(spark, windows)("text").alias("f")).select("text", "f.*").collect()
+    assert all((row.n_hit, row["items"]) == windows_hit(row.text, items, 5) for row in found)
+    whole = decontamination.compile_items(spark.createDataFrame(items, "k string, t string"), "k", "t", window=5)
+    cut = [decontamination.remove_leaks(rows, "text", some_windows, 0.9).orderBy("id").collect() for some_windows in (windows, whole)]
+    assert cut[0] == cut[1] != [] and all(windows_hit(row.text, items, 5)[0] == 0 for row in cut[0])
+
+
 def test_removing_benchmark_passages(spark):
     item = " ".join(f"w{i}" for i in range(12))
     clean = "nothing to see " * 5
