@@ -57,7 +57,8 @@ def toxicity_model(documents: DataFrame, labels: DataFrame) -> dict[str, float]:
     """The toxicity model of documents whose labels may be learned from."""
     known = labels.where(~held_out("doc_id") & F.col("toxic").isNotNull()).select("doc_id", "toxic")
     prior = known.agg(F.avg("toxic")).first()[0] or 0.0
-    unlabelled = documents.where(~held_out("doc_id")).select("doc_id").join(known, "doc_id", "left_anti")
+    # Labelled documents are among them: the prior is the share of toxic ones in all, also where every document has a label.
+    unlabelled = documents.where(~held_out("doc_id"))
     return toxicity.fit(documents, "doc_id", "text", known.where("toxic = 1"), unlabelled, prior)
 
 

@@ -10,7 +10,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from crease.llm import chat_format, decontamination, near_duplicates, quality, secret_scan, sharding, toxicity, vector_search
+from crease.llm import chat_format, decontamination, near_duplicates, quality, queries, secret_scan, sharding, toxicity, vector_search
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
@@ -180,6 +180,11 @@ def test_classifiers_learn_and_take_odd_rows(spark):
     none = toxicity.fit(rows, "id", "text", rows.limit(0), rows, 0.25)
     assert rows.select(toxicity.scorer(spark, none)("text").alias("s")).where("abs(s - 0.25) < 1e-9").count() == 202
 
+    labelled = rows.selectExpr("id AS doc_id", "CAST(id % 4 = 0 AND id < 900 AS INT) AS toxic")
+    model = queries.toxicity_model(rows.withColumnRenamed("id", "doc_id"), labelled)
+    scores = dict(rows.select("id", toxicity.scorer(spark, model)("text")).collect())
+    assert all((scores[i] >= 0.5) == (i % 4 == 0) for i in range(200))
+
     shouted = spark.createDataFrame([(i, t.upper().replace(" ", "!! ") if i % 3 == 0 else t) for i, t in enumerate(texts)], "id int, text string")
     labels = shouted.where("id < 100").selectExpr("id", "CAST(id % 3 <> 0 AS INT) AS label")
     score = quality.scorer(spark, quality.fit(shouted, "id", "text", labels))
