@@ -9,7 +9,7 @@ which inflected forms share, is fitted with numpy; texts are scored where they l
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 import numpy as np
 import pyarrow as pa
@@ -34,15 +34,28 @@ def _feature_lists(column: pa.Array) -> pa.Array:
     return pa.array([sorted(features(text.as_py())) for text in column], pa.list_(pa.string()))
 
 
+def _occurrences(documents: DataFrame, text: str, wanted: Iterable[str]) -> tuple[int, dict[str, int]]:
+    """The number of documents, and in how many of them each wanted feature is."""
+    shared = documents.sparkSession.sparkContext.broadcast(frozenset(wanted))
+
+    def make() -> Callable[[pa.Array], pa.Array]:
+        # Every document also has the feature '', which counts them.
+        return lambda column: pa.array([["", *(shared.value & features(text.as_py()))] for text in column], pa.list_(pa.string()))
+
+    found = documents.select(F.explode(batch_function(make, "array<string>")(text)).alias("feature"))
+    counts = dict(found.groupBy("feature").count().collect())
+    return counts.pop("", 0), counts
+
+
 def fit(
     documents: DataFrame, key: str, text: str, positive: DataFrame, unlabelled: DataFrame, prior: float,
     most_texts: int = MOST_TEXTS, telling: float = 6,
 ) -> dict[str, float]:
     """Weights of features (and under '' the bias) of a toxicity model.
 
-    ``positive`` and ``unlabelled`` hold keys of documents, of which at most
-    ``most_texts`` each are used. ``prior`` is the share of toxic texts among the
-    unlabelled. Features count that are ``telling`` times as frequent in positive
+    ``positive`` holds keys of documents, ``unlabelled`` documents. At most
+    ``most_texts`` of each are fitted, but features are counted in all unlabelled
+    ones. ``prior`` is the share of toxic texts among those. Features count that are ``telling`` times as frequent in positive
     texts as in clean ones, of which the prior gives an estimate. Without positive or unlabelled texts every score is the prior.
     """
     prior = min(max(prior, 1e-3), 1 - 1e-3)
@@ -59,12 +72,18 @@ def fit(
         return {"": float(np.log(prior / (1 - prior)))}
     n_positive, n_others = sizes[True], sizes[False]
     held = texts.select("positive", "key", F.explode("found").alias("feature"))
-    counts = held.groupBy("feature").agg(F.count_if("positive").alias("n"), F.count_if(~F.col("positive")).alias("other"))
     # Features of a few texts say more about those texts than about toxicity.
-    share = F.col("n") / n_positive
-    in_clean = F.greatest((F.col("other") / n_others - prior * share) / (1 - prior), F.lit(0.0)) + 1 / n_others
-    told = counts.where((F.col("n") >= max(4, 0.002 * n_positive)) & (share >= telling * in_clean))
-    pairs = held.join(told.select("feature"), "feature").select("positive", "key", "feature").collect()
+    often = held.where("positive").groupBy("feature").agg(F.count("*").alias("n")).where(F.col("n") >= max(4, 0.002 * n_positive))
+    often = {row.feature: row.n for row in often.collect()}  # bounded by the features of the sample
+    n_unlabelled, in_unlabelled = _occurrences(unlabelled, text, often)
+
+    def is_telling(feature: str) -> bool:
+        share = often[feature] / n_positive
+        in_clean = max((in_unlabelled.get(feature, 0) / n_unlabelled - prior * share) / (1 - prior), 0) + 1 / n_unlabelled
+        return share >= telling * in_clean
+
+    told = documents.sparkSession.createDataFrame([(feature,) for feature in often if is_telling(feature)], "feature string")
+    pairs = held.join(told, "feature").select("positive", "key", "feature").collect()
     # Positive texts are numbered first. Texts without telling features only add to the numbers of texts.
     owners = [sorted({row.key for row in pairs if row.positive == side}) for side in (True, False)]
     place = {(True, key): i for i, key in enumerate(owners[0])} | {(False, key): n_positive + i for i, key in enumerate(owners[1])}

@@ -9,6 +9,7 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from crease.llm import chat_format, decontamination, near_duplicates, quality, queries, secret_scan, sharding, toxicity, vector_search
 
@@ -180,6 +181,13 @@ def test_classifiers_learn_and_take_odd_rows(spark):
     none = toxicity.fit(rows, "id", "text", rows.limit(0), rows, 0.25)
     assert rows.select(toxicity.scorer(spark, none)("text").alias("s")).where("abs(s - 0.25) < 1e-9").count() == 202
 
+    # "harbour" is in every toxic text and most others, but in none of the ten others that are fitted.
+    fitted = {row.id for row in rows.where("id BETWEEN 100 AND 199").orderBy(F.xxhash64("id")).limit(10).collect()}
+    common = spark.createDataFrame([(i, t if i in fitted else f"{t} harbour") for i, t in enumerate(texts)], "id int, text string")
+    toxic, others = common.where("id % 4 = 0 AND id < 100"), common.where("id BETWEEN 100 AND 199")
+    model = toxicity.fit(common, "id", "text", toxic, others, 0.25, most_texts=10)
+    assert "dreadfulness" in model and "harbour" not in model
+
     labelled = rows.selectExpr("id AS doc_id", "CAST(id % 4 = 0 AND id < 900 AS INT) AS toxic")
     model = queries.toxicity_model(rows.withColumnRenamed("id", "doc_id"), labelled)
     scores = dict(rows.select("id", toxicity.scorer(spark, model)("text")).collect())
