@@ -166,9 +166,14 @@ def group_near_duplicates(
     without words have fingerprint 0 and are linked like others. Rows without a
     key are left out; rows that repeat a key each get that row's own component.
     """
-    spark = docs.sparkSession
     rows = docs.where(F.col(key).isNotNull()).select(F.col(key).alias("key"), fingerprints(text, shingle).alias("print"))
     rows = kept_on_disk(rows)
+    return rows.join(_named_groups(rows, bits, shard_rows), "print").select(F.col("key").alias(key), "print", "component")
+
+
+def _named_groups(rows: DataFrame, bits: int, shard_rows: int = SHARD_ROWS) -> DataFrame:
+    """``component`` of every ``print`` in the rows, named by the smallest ``key`` that chains of links reach."""
+    spark = rows.sparkSession
     # Copies share a fingerprint; one row stands for all of them from here on.
     distinct = kept_on_disk(rows.groupBy("print").agg(F.min("key").alias("key")))
     sample = np.array([row[0] for row in distinct.select("print").orderBy(F.xxhash64("print")).limit(SAMPLE).collect()], np.int64)
@@ -186,14 +191,27 @@ def group_near_duplicates(
     blocks = _blocks(dealt, 8 * shard_rows).select("shard", "block", "print", "key")
     links = blocks.groupBy("shard", "block").applyInArrow(link, f"a {kind}, b {kind}")
     found = components(links)
-    named = distinct.join(found, distinct["key"] == found["node"], "left").select(
+    return distinct.join(found, distinct["key"] == found["node"], "left").select(
         "print", F.coalesce("component", "key").alias("component")
     )
-    return rows.join(named, "print").select(F.col("key").alias(key), "print", "component")
 
 
 def drop_near_duplicates(docs: DataFrame, key: str, text: str, shingle: int, bits: int) -> DataFrame:
-    """The documents, of each group of near duplicates only the one with the smallest key; rows without a key stay."""
-    grouped = group_near_duplicates(docs, key, text, shingle, bits)
-    dropped = grouped.where(F.col(key) != F.col("component")).select(F.col(key)).distinct()
-    return docs.join(dropped, key, "left_anti").select(docs.columns)
+    """The documents, of each group of near duplicates only one row, with the smallest key; rows without a key stay.
+
+    Keys may repeat, with the same text or others: rows are told apart by key and text.
+    """
+    new = "_" + max(docs.columns, key=len)  # a name that no column has
+    marked = docs.withColumn(new, F.xxhash64(F.coalesce(F.col(text), F.lit(""))))
+    row = [key, new]
+    rows = marked.where(F.col(key).isNotNull()).select(*row, fingerprints(text, shingle).alias("print"))
+    rows = kept_on_disk(rows.toDF("key", "hash", "print"))
+    # Fingerprints name the groups here, as a repeated key would tie its texts' groups together.
+    groups = _named_groups(rows.select("print", F.col("print").alias("key")), bits)
+    first = rows.join(groups, "print").groupBy("component").agg(F.min(F.struct("key", "hash")).alias("first")).select("first.*")
+    counted = rows.groupBy("key", "hash").count().join(first.withColumn("stays", F.lit(True)), ["key", "hash"], "left")
+    # Few rows are dropped or repeated, so only those are looked up.
+    special = kept_on_disk(counted.where(F.col("stays").isNull() | (F.col("count") > 1)).select("key", "hash", "stays").toDF(*row, "stays"))
+    single = marked.join(special.select(row), row, "left_anti")
+    repeated = marked.join(special.where("stays").select(row), row, "left_semi").dropDuplicates(row)
+    return single.select(docs.columns).union(repeated.select(docs.columns))

@@ -108,6 +108,13 @@ def test_near_duplicates_meet_in_some_shard(spark):
     assert near_duplicates.group_near_duplicates(rows.limit(0), "id", "text", 3, 4).count() == 0
 
 
+def test_repeated_keys_lose_only_copies(spark):
+    one, two, three = (" ".join(f"{letter}{i}" for i in range(60)) for letter in "abc")
+    rows = [(1, one), (1, one), (2, one), (2, two), (3, three), (3, two), (4, three), (None, one), (None, one)]
+    kept = near_duplicates.drop_near_duplicates(spark.createDataFrame(rows, "id int, text string"), "id", "text", 3, 2)
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([(1, one), (2, two), (3, three), (None, one), (None, one)], key=str)
+
+
 def test_dense_groups_are_split_into_blocks_that_meet():
     points = np.arange(64, dtype=np.int64)  # chains of neighbours over six bits
     assert (near_duplicates.link_close(points, 1) == 0).all()
