@@ -33,7 +33,10 @@ ALPHABETS = [
 ]
 FALSE_DISCOVERIES = 0.01
 MOST_DEVIATION = 4.0
+# Ordinary names change between digits, lower and upper case so often; in an encoding of one
+# case, only one of these three kinds of change is left.
 ORDINARY_CHANGES = 0.15
+ORDINARY_CHANGES_ONE_CASE = ORDINARY_CHANGES / 3
 
 
 def _sum(values: Column) -> Column:
@@ -83,8 +86,9 @@ def _evidence(string: Column) -> Column:
     # Characters without a replacement, here + and /, are dropped: paths have many.
     kinds = F.translate(plain, ALPHABETS[-1][2:] + "+/", "0" * 10 + "A" * 26 + "a" * 26)
     runs = F.length(F.regexp_replace(kinds, r"(.)\1*", "$1")).cast("double") - 1
-    expected = ORDINARY_CHANGES * (n - 1)
-    z = (runs - expected) / F.sqrt(expected * (1 - ORDINARY_CHANGES))
+    rate = F.when(plain.rlike("[a-z]") & plain.rlike("[A-Z]"), ORDINARY_CHANGES).otherwise(ORDINARY_CHANGES_ONE_CASE)
+    expected = rate * (n - 1)
+    z = (runs - expected) / F.sqrt(expected * (1 - rate))
     # The upper tail of the normal distribution, by its logistic approximation.
     tail = 1 / (1 + F.exp(F.least(1.5976 * z + 0.07056 * z * z * z, F.lit(700.0))))
     mixed = plain.rlike("[0-9]") & plain.rlike("[A-Za-z]")

@@ -136,6 +136,17 @@ def test_secrets(spark):
     assert masked[1] == 'é [secret]" x' and masked[3] == "[secret] [secret]" and masked[4] is None and masked[7] == texts[7]
 
 
+def test_random_keys_of_every_encoding(spark):
+    """Keys made up for the test, alone in a text and among ordinary names."""
+    pick = random.Random(8)
+    names = " ".join(f"/usr/lib/python3/dist-packages/module{i}/core" for i in range(9))
+    keys = [(k, "".join(pick.choices(letters, k=32)), rest) for k, letters in enumerate(secret_scan.ALPHABETS) for rest in ("", names) for _ in range(40)]
+    rows = spark.createDataFrame([(k, rest, f"{key} {rest}") for k, key, rest in keys], "k int, rest string, text string")
+    found = rows.select("k", "rest", F.size(secret_scan.secret_spans("text")).alias("n"))
+    shares = found.groupBy("k", "rest").agg(F.avg((F.col("n") == 1).cast("int")).alias("share")).collect()
+    assert len(shares) == 12 and all(row.share >= 0.9 for row in shares), shares
+
+
 def test_longest_conversations_are_rendered(spark):
     """Chat turns made up for the test."""
     turns = [
