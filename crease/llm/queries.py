@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crease.llm import (
-    byte_bpe, chat_format, decontamination, near_duplicates, quality, secret_scan, sharding, token_counts, toxicity, vector_search,
+    byte_bpe, chat_format, decontamination, mixing, near_duplicates, quality, secret_scan, sharding, token_counts, toxicity, vector_search,
 )
 
 
@@ -152,3 +152,9 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     vectors = _table(spark, folder, "embeddings")
     found = vector_search.top_k(vectors, vectors.where("vec_id % 100 = 0"), "vec_id", "embedding", 10)
     return found.select(F.col("query").alias("query_id"), "rank", F.col("id").alias("vec_id"), "score")
+
+
+def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document a mix of the sources by weights 1, 2 and 3 takes."""
+    mix = mixing.mix(_table(spark, folder, "documents"), "doc_id", "source", "text")
+    return mix.taken().select(F.col("key").alias("doc_id"), "size", "source_size", "target", "taken")
