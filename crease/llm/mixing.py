@@ -142,8 +142,10 @@ def _slots(sources: DataFrame, shard_blocks: int, seed: int) -> DataFrame:
         "number", "blocks", "gives", _before("gives", W.orderBy("number")).alias("first"),
         F.sum("gives").over(W.orderBy("number").rowsBetween(*ALL)).alias("all"),
     )
+    # Few short rows become many here and below, so they are dealt to a fixed number of tasks first.
+    n_tasks = int(sources.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # Each lot falls into a shard at random. Lots are made in chunks, as one source may have a third of them.
-    chunks = lots.withColumn("chunk", F.explode(_upto(F.ceil(F.col("gives") / CHUNK)))).repartition("number", "chunk")
+    chunks = lots.withColumn("chunk", F.explode(_upto(F.ceil(F.col("gives") / CHUNK)))).repartition(n_tasks, "number", "chunk")
     in_chunk = F.least(F.lit(CHUNK), F.col("gives") - F.col("chunk") * CHUNK)
     thrown = chunks.withColumn("lot", F.explode(_upto(in_chunk)))
     lot = F.col("first") + F.col("chunk") * CHUNK + F.col("lot")
@@ -155,6 +157,7 @@ def _slots(sources: DataFrame, shard_blocks: int, seed: int) -> DataFrame:
         "shard", "number", "blocks", "drawn", _before("drawn", in_shard).alias("place"), _before("drawn", in_source).alias("turn"),
         F.sum("drawn").over(in_shard.rowsBetween(*ALL)).alias("size"),
     )
+    placed = placed.repartition(n_tasks, "shard", "number")
     each = placed.select("shard", "number", "blocks", "place", "turn", "size", F.explode(_upto(F.col("drawn"))).alias("i"))
     turn = F.col("turn") + F.col("i")
     round_seed = F.xxhash64(F.lit(seed), "number", _div(turn, F.col("blocks")))
