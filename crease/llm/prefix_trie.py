@@ -31,7 +31,7 @@ NODE = pa.schema([
     ("path", pa.binary()), ("parent", pa.binary()), ("conversation", pa.int64()), ("depth", pa.int64()), ("parent_conversation", pa.int64()),
     ("n_conversations", pa.int64()), ("n_children", pa.int64()), ("n_leaves", pa.int64()), ("saved_bytes", pa.int64()),
     ("text_bytes", pa.int64()), ("ends", pa.string()),
-])
+])
 NODE_COLUMNS = (
     "path binary, parent binary, conversation long, depth long, parent_conversation long, n_conversations long, "
     "n_children long, n_leaves long, saved_bytes long, text_bytes long, ends string"

@@ -18,8 +18,11 @@ from crease.schemas import CHASE_STATE, CHASE_STATE_COLUMNS, MODEL_INPUT, MODEL_
 from crease.session import scratch_path
 from crease.sinks import jdbc, kv, topics
 from crease.sources.topics import stored_message_stream, topic_columns
+from crease.operators.transition import OUTPUT as TRANSITION
 from crease.streaming import jobs
-from crease.streaming import state as st
+from crease.streaming.chase import OUTPUT, TARGET_LAST_WINDOW, run_chase
+from crease.streaming.state_table import LATEST, StateTable
+from crease.streaming.windows import current_targets, run_window_targets
 
 LIVE_WINDOW_SECONDS = 10
 
@@ -45,21 +48,25 @@ def delivery_source(spark: SparkSession, folder: str) -> DataFrame:
     return _read(spark, f"{work}/out", STORED_DELIVERY)
 
 
-def _chase(spark: SparkSession, folder: str, name: str, **kw) -> DataFrame:
-    work = scratch_path(spark, name)
-    stream = jobs.chase_stream(jobs.delivery_stream(spark, landing(folder, "deliveries")), **kw)
-    _drain(stream, work, sink=f"{work}/out")
-    return _read(spark, f"{work}/out", st.CHASE_OUTPUT_SCHEMA)
+def _deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    return jobs.delivery_stream(spark, landing(folder, "deliveries"))
+
+
+def _chase(rows: DataFrame, name: str, **kw) -> DataFrame:
+    """The chase state of a stream of deliveries, run until drained."""
+    work = scratch_path(rows.sparkSession, name)
+    run_chase(rows, f"{work}/checkpoint", jobs.into_folder(f"{work}/out"), **kw).awaitTermination()
+    return jobs.read_folder(rows.sparkSession, f"{work}/out", OUTPUT).select(*CHASE_STATE_COLUMNS)
 
 
 def chase_state_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Chase state kept per match across micro-batches; targets count first-innings rows seen so far."""
-    return _chase(spark, folder, "chase-stream").select(*CHASE_STATE_COLUMNS)
+    return _chase(_deliveries(spark, folder), "chase-stream")
 
 
 def state_reset_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Streaming chase state where a start marker reinitialises its innings' totals."""
-    return _chase(spark, folder, "reset-stream", reset_on_marker=True).select(*CHASE_STATE_COLUMNS)
+    return _chase(_deliveries(spark, folder), "reset-stream", reset_on_marker=True)
 
 
 def latest_per_match(chase_rows: DataFrame) -> DataFrame:
@@ -75,39 +82,29 @@ def latest_per_match(chase_rows: DataFrame) -> DataFrame:
 def latest_state_stream(spark: SparkSession, folder: str) -> DataFrame:
     """A live scoreboard table: each micro-batch upserts the latest row of its matches."""
     work = scratch_path(spark, "latest-state-stream")
-    stream = jobs.chase_stream(jobs.delivery_stream(spark, landing(folder, "deliveries")))
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        jobs.changelog_batch(f"{work}/changes")(latest_per_match(batch), batch_id)
-
-    _drain(stream, work, for_each_batch=upsert)
-    return jobs.compact(spark.read.parquet(f"{work}/changes"), ["match_id"]).select(*CHASE_STATE_COLUMNS)
+    board = StateTable(spark, f"{work}/board", CHASE_STATE)
+    upsert = lambda batch, number: board.write(latest_per_match(batch), number)
+    run_chase(_deliveries(spark, folder), f"{work}/checkpoint", upsert).awaitTermination()
+    return board.before(LATEST).select(*CHASE_STATE_COLUMNS)
 
 
 def inning_transition_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Target notices and passed rows, with phase and running sum kept per match."""
     work = scratch_path(spark, "transition-stream")
-    stream = jobs.transition_stream(jobs.delivery_stream(spark, landing(folder, "deliveries")))
-    _drain(stream, work, sink=f"{work}/out")
-    return _read(spark, f"{work}/out", st.TRANSITION_OUTPUT_SCHEMA)
-
-
-def _window_changes(spark: SparkSession, folder: str, work: str) -> DataFrame:
-    stream = jobs.window_target_stream(jobs.delivery_stream(spark, landing(folder, "deliveries")), LIVE_WINDOW_SECONDS)
-    _drain(stream, work, for_each_batch=jobs.changelog_batch(f"{work}/changes"), output_mode="update")
-    return jobs.compact(spark.read.parquet(f"{work}/changes"), ["match_id", "window_start"])
+    jobs.run_transition(_deliveries(spark, folder), f"{work}/checkpoint", jobs.into_folder(f"{work}/out")).awaitTermination()
+    return jobs.read_folder(spark, f"{work}/out", TRANSITION)
 
 
 def target_tumbling_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """Live per-window targets; the table holds each window's latest update."""
-    work = scratch_path(spark, "window-target-stream")
-    return _window_changes(spark, folder, work).select("match_id", "window_start", "window_end", "target_runs")
+    """Live per-window targets; the table holds what each window has so far."""
+    checkpoint = scratch_path(spark, "window-target-stream")
+    run_window_targets(_deliveries(spark, folder), checkpoint, LIVE_WINDOW_SECONDS).awaitTermination()
+    return current_targets(spark, checkpoint)
 
 
 def latest_target_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Live table of each match's most recent 10-second first-innings target."""
-    work = scratch_path(spark, "latest-target-stream")
-    return targets.latest_target(_window_changes(spark, folder, work))
+    return targets.latest_target(target_tumbling_stream(spark, folder))
 
 
 def message_deliveries(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -123,7 +120,7 @@ def publish_features(path: str):
         messages = model_input_message(batch).select(
             F.lit(None).cast("string").alias("key"), "value", "seq", topics.seq_header(F.col("seq")).alias("headers")
         )
-        topics.write_file_topic(messages, path, FEATURE_TOPIC)
+        topics.write_file_topic(messages, path, FEATURE_TOPIC, write_no=batch_id)
 
     return publish
 
@@ -153,11 +150,10 @@ def live_chase(
     per-match state are checkpointed at ``<work>/checkpoint``, so starting
     again with the same ``work`` resumes where the job stopped.
     """
-    stream = jobs.chase_stream(message_deliveries(spark, source, max_files_per_trigger))
-    return jobs.run(
-        stream,
+    return run_chase(
+        message_deliveries(spark, source, max_files_per_trigger),
         f"{work}/checkpoint",
-        for_each_batch=publish_features(f"{work}/topic"),
+        publish_features(f"{work}/topic"),
         available_now=available_now,
         processing_time=processing_time,
     )
@@ -172,29 +168,25 @@ def live_chase_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def chase_state_last_window_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Live chase state whose target is the latest closed 10-second first-innings window."""
-    work = scratch_path(spark, "last-window-stream")
-    stream = jobs.chase_stream(
-        message_deliveries(spark, landing(folder, "delivery_messages")), target_mode=st.TARGET_LAST_WINDOW, window_seconds=LIVE_WINDOW_SECONDS
-    )
-    _drain(stream, work, sink=f"{work}/out")
-    return _read(spark, f"{work}/out", st.CHASE_OUTPUT_SCHEMA).select(*CHASE_STATE_COLUMNS)
+    rows = message_deliveries(spark, landing(folder, "delivery_messages"))
+    return _chase(rows, "last-window-stream", target_mode=TARGET_LAST_WINDOW, window_seconds=LIVE_WINDOW_SECONDS)
 
 
-def keep_scoreboard(chase: DataFrame, store: kv.Clients, checkpoint: str, **kw) -> StreamingQuery:
-    """Keep the JSON of each match's latest row of a stream of chase state in a key-value store."""
+def keep_scoreboard(deliveries: DataFrame, store: kv.Clients, checkpoint: str, **kw) -> StreamingQuery:
+    """Keep the JSON of each match's latest chase state in a key-value store."""
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         latest = latest_per_match(batch).withColumn("value", F.to_json(F.struct(*CHASE_STATE_COLUMNS)))
         kv.upsert(latest.select(F.col("match_id").alias("key"), "value"), store)
 
-    return jobs.run(chase, checkpoint, for_each_batch=upsert, **kw)
+    return run_chase(deliveries, checkpoint, upsert, **kw)
 
 
 def scoreboard_kv_job(spark: SparkSession, folder: str) -> DataFrame:
     """Live chase state into a key-value store: one entry per match, its latest row's JSON."""
     work = scratch_path(spark, "scoreboard")
-    chase = jobs.chase_stream(message_deliveries(spark, landing(folder, "delivery_messages")))
-    keep_scoreboard(chase, kv.folder_store(f"{work}/store"), f"{work}/checkpoint").awaitTermination()
+    rows = message_deliveries(spark, landing(folder, "delivery_messages"))
+    keep_scoreboard(rows, kv.folder_store(f"{work}/store"), f"{work}/checkpoint").awaitTermination()
     back = kv.read_folder_store(spark, f"{work}/store").select(F.from_json("value", CHASE_STATE).alias("row"))
     return back.select("row.*")
 
@@ -290,16 +282,15 @@ def jdbc_batched_insert(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def deliver_everywhere(
-    chase: DataFrame, topic: str, database: jdbc.Database, table: str, store: kv.Clients, checkpoint: str, **kw
+    deliveries: DataFrame, topic: str, database: jdbc.Database, table: str, store: kv.Clients, checkpoint: str, **kw
 ) -> StreamingQuery:
-    """Send every row of a stream of chase state to a topic, a table and a key-value store.
+    """Send the chase state of a stream of deliveries to a topic, a table and a key-value store.
 
-    The stream is read once. The topic gets a JSON message for each row, again
-    if a micro-batch is repeated; the table keeps each row once; the store has
+    The stream is read once. The topic gets a JSON message for each row, the table keeps each row once; the store has
     the JSON of each match's latest row. A failure in any of them fails the
     micro-batch, which a restart from the checkpoint repeats.
     """
-    jdbc.create_table(chase.sparkSession, database, table, MODEL_INPUT)
+    jdbc.create_table(deliveries.sparkSession, database, table, MODEL_INPUT)
 
     def deliver(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -309,16 +300,16 @@ def deliver_everywhere(
         kv.upsert(latest.select(F.col("match_id").alias("key"), "value"), store)
         batch.unpersist()
 
-    return jobs.run(chase, checkpoint, for_each_batch=deliver, **kw)
+    return run_chase(deliveries, checkpoint, deliver, **kw)
 
 
 def live_sinks_job(spark: SparkSession, folder: str) -> DataFrame:
     """Chase state of the delivery topic in the feature topic, the match_state table and the dashboard's store, read back."""
     work = scratch_path(spark, "live-sinks")
     database = jdbc.embedded_derby(spark, f"{work}/db")
-    chase = jobs.chase_stream(message_deliveries(spark, landing(folder, "delivery_messages")))
+    rows = message_deliveries(spark, landing(folder, "delivery_messages"))
     deliver_everywhere(
-        chase, f"{work}/topic", database, MATCH_STATE_TABLE, kv.folder_store(f"{work}/store"), f"{work}/checkpoint"
+        rows, f"{work}/topic", database, MATCH_STATE_TABLE, kv.folder_store(f"{work}/store"), f"{work}/checkpoint"
     ).awaitTermination()
     stored = kv.read_folder_store(spark, f"{work}/store").select(F.from_json("value", MODEL_INPUT).alias("row")).select("row.*")
     held = {"topic": read_published(spark, f"{work}/topic"), "table": jdbc.read_table(spark, database, MATCH_STATE_TABLE), "store": stored}

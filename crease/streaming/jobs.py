@@ -1,8 +1,8 @@
-"""Streaming queries: readers, stateful chase and transition, windowed targets, runners.
+"""Streaming queries: readers, the innings transition, and how queries are started.
 
-Every builder returns a streaming DataFrame; ``run`` starts it with a
-checkpoint below the shared checkpoint folder so that a restart resumes where
-the query stopped, with its per-match state.
+Queries work on whole micro-batches with the batch operators and keep what they
+know of each match in a ``StateTable`` below their checkpoint, so that a restart
+resumes where the query stopped.
 """
 
 from __future__ import annotations
@@ -10,13 +10,13 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from crease.functions.deliveries import is_complete
+from crease.operators.transition import PHASES, inning_transition, phases_after
 from crease.schemas import STORED_DELIVERY
-from crease.streaming import state as st
+from crease.streaming.state_table import StateTable
 
 
 def delivery_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -27,66 +27,24 @@ def delivery_stream(spark: SparkSession, path: str, max_files_per_trigger: int |
     return reader.parquet(path)
 
 
-def chase_stream(
-    deliveries: DataFrame,
-    *,
-    target_mode: str = st.TARGET_SO_FAR,
-    reset_on_marker: bool = False,
-    window_seconds: int = 10,
-    idle_timeout_ms: int | None = None,
-) -> DataFrame:
-    """Chase state per valid inning-2 row, computed incrementally with state per match.
-
-    Only the seven columns the operator reads are shuffled to it.
-    """
-    fn = st.chase_state_function(
-        target_mode=target_mode,
-        reset_on_marker=reset_on_marker,
-        window_seconds=window_seconds,
-        idle_timeout_ms=idle_timeout_ms,
-    )
-    timeout = GroupStateTimeout.ProcessingTimeTimeout if idle_timeout_ms else GroupStateTimeout.NoTimeout
-    return (
-        deliveries.where(is_complete())
-        .select(*st.CHASE_INPUT_COLUMNS)
-        .groupBy("match_id")
-        .applyInPandasWithState(fn, st.CHASE_OUTPUT_SCHEMA, st.CHASE_STATE_SCHEMA, "append", timeout)
-    )
-
-
-def transition_stream(deliveries: DataFrame, include_trigger_run: bool = True) -> DataFrame:
-    """Target notices and passed rows, one output stream, state (phase, runs) per match."""
-    return (
-        deliveries.where(is_complete())
-        .select("match_id", "seq", "inning", "total_run")
-        .groupBy("match_id")
-        .applyInPandasWithState(
-            st.transition_function(include_trigger_run),
-            st.TRANSITION_OUTPUT_SCHEMA,
-            st.TRANSITION_STATE_SCHEMA,
-            "append",
-            GroupStateTimeout.NoTimeout,
-        )
-    )
-
-
-def window_target_stream(deliveries: DataFrame, window_seconds: int, late_delay: str | None = None) -> DataFrame:
-    """Updated first-innings targets per match and tumbling window of arrival_ts.
-
-    Every row counts however late it comes, so the state keeps a row per match
-    and window. With a ``late_delay`` such as "1 day", windows that far behind
-    the latest arrival are dropped from the state, and later rows of theirs are
-    lost. Partial sums combine on every task before the shuffle.
+def run_transition(
+    deliveries: DataFrame, checkpoint: str, deliver: Callable[[DataFrame, int], None], include_trigger_run: bool = True, **options
+) -> StreamingQuery:
+    """Start a query that hands target notices and passed rows of every micro-batch to ``deliver``.
+
+    Whether a match's rows pass, and the runs absorbed so far, are kept below ``checkpoint``.
     """
-    width = f"{int(window_seconds)} seconds"
-    rows = deliveries.where(is_complete() & (F.col("inning") == 1))
-    if late_delay:
-        rows = rows.withWatermark("arrival_ts", late_delay)
-    return (
-        rows.groupBy("match_id", F.window("arrival_ts", width).alias("w"))
-        .agg((F.sum("total_run") + 1).cast("int").alias("target_runs"))
-        .select("match_id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "target_runs")
-    )
+    phases = StateTable(deliveries.sparkSession, f"{checkpoint}/phases", PHASES)
+
+    def advance(batch: DataFrame, number: int) -> None:
+        rows = batch.persist()
+        earlier = phases.before(number)
+        deliver(inning_transition(rows, include_trigger_run, earlier), number)
+        phases.write(phases_after(rows, earlier), number)
+        rows.unpersist()
+
+    rows = deliveries.where(is_complete()).select("match_id", "seq", "inning", "total_run")
+    return run(rows, checkpoint, for_each_batch=advance, **options)
 
 
 def run(
@@ -119,20 +77,16 @@ def run(
     return writer.start()
 
 
-def changelog_batch(path: str) -> Callable[[DataFrame, int], None]:
-    """A foreachBatch writer appending each micro-batch's updates with its batch id."""
+def into_folder(path: str) -> Callable[[DataFrame, int], None]:
+    """A foreachBatch writer that keeps each micro-batch in a folder of its own, so that a repeated one replaces it."""
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("_batch", F.lit(batch_id).cast("long")).write.mode("append").parquet(path)
+    def write(batch: DataFrame, number: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{path}/batch={number}")
 
     return write
 
 
-def compact(changes: DataFrame, keys: list[str]) -> DataFrame:
-    """The latest update of every key from a changelog written by ``changelog_batch``."""
-    values = [c for c in changes.columns if c not in keys and c != "_batch"]
-    return (
-        changes.groupBy(*keys)
-        .agg(F.max_by(F.struct(*values), F.col("_batch")).alias("_v"))
-        .select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
-    )
+def read_folder(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """What ``into_folder`` has written; no rows where no micro-batch ran yet."""
+    spark.createDataFrame([], schema).write.mode("overwrite").parquet(f"{path}/batch=-1")
+    return spark.read.schema(schema).parquet(path).select(*schema.names)

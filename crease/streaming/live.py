@@ -6,16 +6,15 @@ over topic files in ``crease.plans.streams.live_chase``, which the tests use.
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from crease.functions.messages import model_input_message
 from crease.operators import validation
-from crease.sinks.topics import seq_header
+from crease.sinks.topics import seq_header, write_kafka
 from crease.sources.topics import kafka_messages, topic_columns
-from crease.streaming import jobs
-from crease.streaming.state import TARGET_SO_FAR
+from crease.streaming.chase import TARGET_SO_FAR, run_chase
 
 DELIVERY_TOPIC = "ball-events"
 FEATURE_TOPIC = "chase-features"
@@ -31,7 +30,6 @@ def live_chase_kafka(
     starting_offsets: str = "latest",
     trigger: str = "10 seconds",
     max_offsets_per_trigger: int | None = None,
-    idle_timeout_ms: int | None = None,
     target_mode: str = TARGET_SO_FAR,
 ) -> StreamingQuery:
     """Start the live job: validate deliveries, keep chase state per match, publish JSON.
@@ -48,16 +46,10 @@ def live_chase_kafka(
         spark, servers, delivery_topic, starting_offsets=starting_offsets, stream=True, options=limits
     )
     deliveries = validation.valid_deliveries(validation.checked_deliveries(topic_columns(raw))).drop("partition")
-    chase = jobs.chase_stream(deliveries, idle_timeout_ms=idle_timeout_ms, target_mode=target_mode)
-    messages = model_input_message(chase).select(
-        F.lit(None).cast("string").alias("key"), "value", seq_header(F.col("seq")).alias("headers")
-    )
-    return (
-        messages.writeStream.format("kafka")
-        .option("kafka.bootstrap.servers", servers)
-        .option("topic", feature_topic)
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-        .trigger(processingTime=trigger)
-        .start()
-    )
+
+    def publish(chase: DataFrame, number: int) -> None:
+        messages = model_input_message(chase)
+        keyless = messages.select(F.lit(None).cast("string").alias("key"), "value", seq_header(F.col("seq")).alias("headers"))
+        write_kafka(keyless, servers, feature_topic)
+
+    return run_chase(deliveries, checkpoint, publish, target_mode=target_mode, available_now=False, processing_time=trigger)
