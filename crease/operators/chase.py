@@ -92,11 +92,12 @@ def model_input_columns(
     target: F.Column,
     total_balls: int = TOTAL_BALLS,
     with_position: bool = False,
+    carry: tuple[str, ...] = (),
 ) -> DataFrame:
     """Shape a chase scan into the chase-state columns (model input plus seq).
 
     With ``with_position`` the row's 1-based position in its match's chase,
-    row_no, is kept as a last column.
+    row_no, is kept as a last column. Columns in ``carry`` follow unchanged.
     """
     return scan.select(
         "match_id",
@@ -110,6 +111,7 @@ def model_input_columns(
         F.col("last_runs").cast("int").alias("runs_last_12_balls"),
         F.col("last_wkt").cast("int").alias("wickets_last_12_balls"),
         *([F.col("row_no")] if with_position else []),
+        *carry,
     )
 
 
