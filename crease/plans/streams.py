@@ -229,7 +229,7 @@ def feature_table_sink_job(spark: SparkSession, folder: str) -> DataFrame:
     work = scratch_path(spark, "feature-table")
     database = jdbc.embedded_derby(spark, f"{work}/db")
     append_features(feature_stream(spark, folder), database, MATCH_STATE_TABLE, f"{work}/checkpoint").awaitTermination()
-    return jdbc.read_table(spark, database, MATCH_STATE_TABLE)
+    return jdbc.read_table(spark, database, MATCH_STATE_TABLE, split_by="current_score")
 
 
 INSERT_SELECT = """
@@ -246,7 +246,7 @@ def stream_insert_select(spark: SparkSession, folder: str) -> DataFrame:
     copy = spark.sql(INSERT_SELECT)
     jdbc.create_table(spark, database, "chase_summary", copy.schema)
     _drain(copy, work, for_each_batch=lambda batch, n: jdbc.exactly_once_batch(batch, n, database, "chase_summary"))
-    return jdbc.read_table(spark, database, "chase_summary")
+    return jdbc.read_table(spark, database, "chase_summary", split_by="current_score")
 
 
 # A micro-batch starts every second; JDBC inserts go in batches of 200 rows.
@@ -277,7 +277,7 @@ def jdbc_batched_insert(spark: SparkSession, folder: str) -> DataFrame:
     work = scratch_path(spark, "batched-insert")
     database = jdbc.embedded_derby(spark, f"{work}/db")
     start_batched_insert(feature_stream(spark, folder), database, f"{work}/checkpoint", available_now=True).awaitTermination()
-    rows = jdbc.read_table(spark, database, "feature_rows")
+    rows = jdbc.read_table(spark, database, "feature_rows", split_by="offset_no")
     return rows.withColumnsRenamed({"partition_no": "partition", "offset_no": "offset"})
 
 
@@ -312,6 +312,6 @@ def live_sinks_job(spark: SparkSession, folder: str) -> DataFrame:
         rows, f"{work}/topic", database, MATCH_STATE_TABLE, kv.folder_store(f"{work}/store"), f"{work}/checkpoint"
     ).awaitTermination()
     stored = kv.read_folder_store(spark, f"{work}/store").select(F.from_json("value", MODEL_INPUT).alias("row")).select("row.*")
-    held = {"topic": read_published(spark, f"{work}/topic"), "table": jdbc.read_table(spark, database, MATCH_STATE_TABLE), "store": stored}
+    held = {"topic": read_published(spark, f"{work}/topic"), "table": jdbc.read_table(spark, database, MATCH_STATE_TABLE, split_by="current_score"), "store": stored}
     topic, table, store = (rows.select(F.lit(sink).alias("sink"), *MODEL_INPUT_COLUMNS) for sink, rows in held.items())
     return topic.unionByName(table).unionByName(store)
