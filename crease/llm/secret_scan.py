@@ -21,7 +21,11 @@ PATTERNS = {
     "access": (r"AKIA[A-Z0-9]{16,}", 0, 20),
     "hex": (r"[0-9a-f]{24,}", 0, 24),
 }
-CANDIDATE = r"[A-Za-z0-9+/_-]{20,}"
+# Stands for each character of a secret in masked texts; Unicode keeps it out of real ones.
+MARK = "\uffff"
+CANDIDATE = rf"[A-Za-z0-9+/_{MARK}-]{{20,}}"
+# A masked assignment may have cut off the end of another match; then its rest is masked from this length on.
+CUT_OFF = {"access": rf"|AKIA[A-Z0-9]{{8,}}(?={MARK})", "hex": rf"|[0-9a-f]{{23}}(?={MARK})"}
 # Encodings by the alphabet they draw from, narrowest first.
 ALPHABETS = [
     "0123456789abcdef",
@@ -48,28 +52,75 @@ def _once(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def _found(text: Column, pattern: str) -> Column:
-    """Matches of a pattern as an array of (start, stop, match), by code points."""
-    matches = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    steps = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), matches.alias("match"))
+def _parts(text: Column, pattern: str) -> Column:
+    """The text cut at the pattern's matches: an array of (gap, match), the last one without a match."""
+    return F.arrays_zip(F.split(text, pattern, -1).alias("gap"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("match"))
 
-    def step(so_far: Column, part: Column) -> Column:
-        start = so_far["at"] + F.length(part["gap"])
-        stop = start + F.length(part["match"])
-        span = F.struct(start.alias("start"), stop.alias("stop"), part["match"].alias("match"))
-        return F.struct(stop.alias("at"), F.concat(so_far["spans"], F.array(span)).alias("spans"))
 
-    none = F.array().cast("array<struct<start:int,stop:int,match:string>>")
-    begin = F.struct(F.lit(0).alias("at"), none.alias("spans"))
-    # The text after the last match is a gap without a match.
-    spans = F.aggregate(F.filter(steps, lambda part: part["match"].isNotNull()), begin, step, lambda end: end["spans"])
-    return F.when(text.rlike(pattern), spans).otherwise(none)
+def _sums_before(values: Column) -> Column:
+    """For each value the sum of those before it.
+
+    Arrays can only grow by copying, so sums are first made in blocks of about the square root of the array's size.
+    """
+
+    def scan(values: Column) -> Column:
+        return F.aggregate(values, F.array(F.lit(0)), lambda sums, value: F.concat(sums, F.array(F.element_at(sums, -1) + value)))
+
+    def in_blocks(values: Column) -> Column:
+        width = F.ceil(F.sqrt(F.size(values))).cast("int")
+        starts = F.sequence(F.lit(1), F.size(values), width)
+        return _once(F.transform(starts, lambda at: scan(F.slice(values, at, width))), joined)
+
+    def joined(blocks: Column) -> Column:
+        totals = F.slice(scan(F.transform(blocks, lambda block: F.element_at(block, -1))), 1, F.size(blocks))
+        moved = F.zip_with(blocks, totals, lambda block, total: F.transform(F.slice(block, 1, F.size(block) - 1), lambda s: s + total))
+        return F.flatten(moved)
+
+    return _once(values, in_blocks)
+
+
+def _placed(parts: Column) -> Column:
+    """The parts with ``start`` and ``stop`` of their matches, by code points."""
+    size = lambda part: F.length(part["gap"]) + F.coalesce(F.length(part["match"]), F.lit(0))
+
+    def place(part: Column, before: Column) -> Column:
+        start = before + F.length(part["gap"])
+        return F.struct(part.alias("part"), start.alias("start"), (start + F.length(part["match"])).alias("stop"))
+
+    return _once(parts, lambda parts: F.zip_with(parts, _sums_before(F.transform(parts, size)), place))
+
+
+def _long_enough(match: Column, kind: str) -> Column:
+    pattern, group, least = PATTERNS[kind]
+    return F.length(F.regexp_extract(match, pattern, group)) >= least
+
+
+def _joined(parts: Column, hit: Callable[[Column], Column]) -> Column:
+    """The text of the parts with every character of the matches that are hit masked."""
+    one = lambda part: F.when(hit(part), F.repeat(F.lit(MARK), F.length(part["match"]))).otherwise(F.coalesce(part["match"], F.lit("")))
+    return F.array_join(F.transform(parts, lambda part: F.concat(part["gap"], one(part))), "")
+
+
+def _masked(text: Column) -> Column:
+    """The text with all matches of the patterns masked."""
+
+    def mask(text: Column, kind: str) -> Column:
+        pattern = PATTERNS[kind][0] + CUT_OFF.get(kind, "")
+        hit = lambda part: part["match"].isNotNull() if kind in CUT_OFF else _long_enough(part["match"], kind)
+        return _once(text, lambda text: F.when(text.rlike(pattern), _joined(_parts(text, pattern), hit)).otherwise(text))
+
+    for kind in PATTERNS:
+        text = mask(text, kind)
+    return text
 
 
 def _evidence(string: Column) -> Column:
     """How unlikely an ordinary string has so many changes of character class; 1 if it isn't random in its encoding."""
-    plain = F.translate(string, "-_", "+/")
-    n = F.length(string).cast("double")
+    return _once(F.translate(string, "-_", "+/"), _plain_evidence)
+
+
+def _plain_evidence(plain: Column) -> Column:
+    n = F.length(plain).cast("double")
     alphabet = F.coalesce(*[F.when(plain.rlike(f"^[{letters}]+$"), F.lit(letters)) for letters in ALPHABETS])
 
     def tests(alphabet: Column) -> Column:
@@ -77,9 +128,9 @@ def _evidence(string: Column) -> Column:
         counts = F.transform(F.split(alphabet, ""), lambda c: F.when(c == "", 0.0).otherwise(n - F.length(F.replace(plain, c, F.lit("")))))
         chi_squared = _sum(F.transform(counts, lambda count: count * count)) * size / n - n
         uniformity = (chi_squared - (size - 1)) / F.sqrt(2 * (size - 1) * (n - 1) / n)
-        at = lambda i: F.instr(alphabet, F.substring(plain, i, F.lit(1))) - (size + 1) / 2
-        pairs = F.sequence(F.lit(1), F.length(plain) - 1)
-        products = F.transform(pairs, lambda i: at(i) * at(i + 1))
+        # Each symbol's place in the alphabet, and that of the one after it.
+        places = F.transform(F.slice(F.split(plain, ""), 1, F.length(plain)), lambda c: F.instr(alphabet, c) - (size + 1) / 2)
+        products = _once(places, lambda p: F.zip_with(F.slice(p, 1, F.size(p) - 1), F.slice(p, 2, F.size(p) - 1), lambda a, b: a * b))
         correlation = _sum(products) / F.sqrt(n - 1) / ((size * size - 1) / 12)
         return (uniformity < MOST_DEVIATION) & (F.abs(correlation) < MOST_DEVIATION)
 
@@ -95,25 +146,42 @@ def _evidence(string: Column) -> Column:
     return F.when(mixed & _once(alphabet, tests), tail).otherwise(1.0)
 
 
-def _random_strings(text: Column) -> Column:
-    """Candidates that pass the tests and the control of false discoveries (Benjamini-Hochberg, weighted by length)."""
-    tested = F.transform(
-        _found(text, CANDIDATE),
-        lambda c: F.struct(_evidence(c["match"]).alias("p"), c["start"].alias("start"), c["stop"].alias("stop")),
-    )
+def _judged(masked: Column) -> Column:
+    """The candidates in a masked text as an array of (gap, match, random).
 
-    def control(tested: Column) -> Column:
-        n = F.size(tested)
-        mean = _sum(F.transform(tested, lambda c: (c["stop"] - c["start"]).cast("double"))) / n
-        weighted = F.transform(tested, lambda c: F.struct((c["p"] * mean / (c["stop"] - c["start"])).alias("p"), c["start"], c["stop"]))
+    Those count as random that pass the tests and the control of false
+    discoveries (Benjamini-Hochberg, weighted by length). Strings that touch a masked secret aren't tested.
+    """
+
+    def test(part: Column) -> Column:
+        p = F.when(part["match"].isNotNull() & ~part["match"].contains(MARK), _evidence(part["match"]))
+        return F.struct(part["gap"].alias("gap"), part["match"].alias("match"), p.alias("p"))
 
-        def cut(ranked: Column) -> Column:
-            passing = F.transform(ranked, lambda c, i: F.when(c["p"] <= (i + 1) * FALSE_DISCOVERIES / n, c["p"]))
-            return F.filter(ranked, lambda c: c["p"] <= F.array_max(passing))
+    def weighted(part: Column, mean: Column) -> Column:
+        return part["p"] * mean / F.length(part["match"])
 
-        return _once(F.array_sort(weighted), cut)
+    def limits(known: Column) -> Column:
+        """The candidates' mean length, and the greatest weighted value that counts as a discovery."""
+        sizes = F.struct(
+            (_sum(F.transform(known, lambda c: F.length(c["match"]).cast("double"))) / F.size(known)).alias("mean"),
+            (FALSE_DISCOVERIES / F.size(known)).alias("share"),
+        )
 
-    return F.when(text.rlike(CANDIDATE), _once(tested, control))
+        def most(sizes: Column) -> Column:
+            ranked = F.array_sort(F.transform(known, lambda c: weighted(c, sizes["mean"])))
+            passing = F.transform(ranked, lambda p, i: F.when(p <= (i + 1) * sizes["share"], p))
+            return F.struct(sizes["mean"].alias("mean"), F.array_max(passing).alias("most"))
+
+        return F.when(F.size(known) > 0, _once(sizes, most))
+
+    def control(tested: Column) -> Column:
+        def judge(limits: Column) -> Column:
+            random = lambda c: F.coalesce(weighted(c, limits["mean"]) <= limits["most"], F.lit(False))
+            return F.transform(tested, lambda c: F.struct(c["gap"].alias("gap"), c["match"].alias("match"), random(c).alias("random")))
+
+        return _once(_once(F.filter(tested, lambda c: c["p"].isNotNull()), limits), judge)
+
+    return F.when(masked.rlike(CANDIDATE), _once(F.transform(_parts(masked, CANDIDATE), test), control))
 
 
 def secret_spans(text: Column | str) -> Column:
@@ -125,35 +193,26 @@ def secret_spans(text: Column | str) -> Column:
     out. Null and empty texts have none.
     """
     text = F.coalesce(F.col(text) if isinstance(text, str) else text, F.lit(""))
+    none = F.array().cast("array<struct<start:int,rank:int,stop:int,kind:string>>")
 
-    def span(match: Column, rank: int, kind: str) -> Column:
-        return F.struct(match["start"].alias("start"), F.lit(rank).alias("rank"), match["stop"].alias("stop"), F.lit(kind).alias("kind"))
+    def spans(parts: Column, rank: int, kind: str, hit: Callable[[Column], Column]) -> Column:
+        found = F.filter(_placed(parts), lambda m: F.coalesce(hit(m["part"]), F.lit(False)))
+        return F.transform(found, lambda m: F.struct(m["start"].alias("start"), F.lit(rank).alias("rank"), m["stop"].alias("stop"), F.lit(kind).alias("kind")))
 
-    named = []
-    for rank, (kind, (pattern, group, least)) in enumerate(PATTERNS.items()):
-        long_enough = F.filter(_found(text, pattern), lambda m: F.length(F.regexp_extract(m["match"], pattern, group)) >= least)
-        named.append(F.transform(long_enough, lambda m: span(m, rank, kind)))
+    found = []
+    for rank, (kind, (pattern, _, _)) in enumerate(PATTERNS.items()):
+        named = spans(_parts(text, pattern), rank, kind, lambda part, kind=kind: _long_enough(part["match"], kind))
+        found.append(F.when(text.rlike(pattern), named).otherwise(none))
+    judged = _once(_masked(text), _judged)
+    others = _once(judged, lambda parts: F.when(parts.isNotNull(), spans(parts, len(PATTERNS), "random", lambda part: part["random"])))
+    return F.array_sort(F.concat(*found, F.coalesce(others, none)))
 
-    def with_random(named: Column) -> Column:
-        apart = lambda m: ~F.exists(named, lambda s: (s["start"] < m["stop"]) & (m["start"] < s["stop"]))
-        others = F.transform(F.filter(_random_strings(text), apart), lambda m: span(m, len(PATTERNS), "random"))
-        return F.array_sort(F.concat(named, F.coalesce(others, F.filter(named, lambda _: F.lit(False)))))
 
-    return _once(F.concat(*named), with_random)
+def redact(docs: DataFrame, text: str, mask: str = "[secret]") -> DataFrame:
+    """The documents with every secret, touching ones as one, replaced by ``mask``; other texts stay as they are."""
 
+    def hidden(masked: Column) -> Column:
+        whole = _once(_judged(masked), lambda parts: F.coalesce(_joined(parts, lambda part: part["random"]), masked))
+        return F.regexp_replace(whole, F.lit(f"{MARK}+"), F.lit(mask.replace("\\", "\\\\").replace("$", "\\$")))
 
-def redact(docs: DataFrame, text: str, mask: str = "[secret]") -> DataFrame:
-    """The documents with every secret, overlapping ones as one, replaced by ``mask``; other texts stay as they are."""
-    new = "_" + max(docs.columns, key=len)  # a name that no column has
-    body = F.col(f"`{text}`")
-
-    def step(so_far: Column, span: Column) -> Column:
-        gap = F.substring(body, so_far["at"] + 1, span["start"] - so_far["at"])
-        more = F.when(span["start"] >= so_far["at"], F.concat(so_far["out"], gap, F.lit(mask))).otherwise(so_far["out"])
-        return F.struct(F.greatest(so_far["at"], span["stop"]).alias("at"), more.alias("out"))
-
-    begin = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-    clean = F.aggregate(
-        F.col(f"`{new}`"), begin, step, lambda end: F.concat(end["out"], F.substring(body, end["at"] + 1, F.length(body)))
-    )
-    return docs.withColumn(new, secret_spans(body)).withColumn(text, F.when(F.size(f"`{new}`") > 0, clean).otherwise(body)).drop(new)
+    return docs.withColumn(text, _once(_masked(F.col(f"`{text}`")), hidden))
