@@ -89,16 +89,12 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Words of every document that lie in passages of benchmark items, and a digest of those items."""
-    items = decontamination.compile_items(_table(spark, folder, "benchmark"), "item_id", "text")
-    find = decontamination.leak_finder(spark, items)
-    found = _table(spark, folder, "documents").select("doc_id", find("text").alias("found"))
+    benchmark = decontamination.Benchmark(_table(spark, folder, "benchmark"), "item_id", "text")
+    found = decontamination.find_leaks(_table(spark, folder, "documents"), "doc_id", "text", benchmark)
     return found.select(
-        "doc_id",
-        "found.n_words",
-        "found.n_hit",
-        F.size("found.items").cast("long").alias("n_items"),
-        F.sha2(F.array_join("found.items", ",").cast("binary"), 256).alias("items_sha256"),
-        (F.col("found.n_hit") > 0).alias("contaminated"),
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
     )
 
 

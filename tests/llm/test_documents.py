@@ -43,10 +43,12 @@ def test_benchmark_windows(spark):
     some = lambda n: " ".join(pick.choices(["A", "b", "é1"], k=n))
     items = [(str(i), some(pick.randrange(9))) for i in range(5)] + [("5", None)]
     texts = [None, "", *(some(pick.randrange(40)) + "!" for _ in range(100))]
-    automaton = decontamination.compile_items(spark.createDataFrame(items, "k string, t string"), "k", "t", window=6)
+    benchmark = decontamination.Benchmark(spark.createDataFrame(items, "k string, t string"), "k", "t", window=6)
     rows = spark.createDataFrame(list(enumerate(texts)), "id int, text string")
-    found = rows.select("id", decontamination.leak_finder(spark, automaton)("text").alias("f")).select("id", "f.*")
-    for row in found.collect():
+    found = decontamination.find_leaks(rows, "id", "text", benchmark).collect()
+    assert sorted(row.id for row in found) == list(range(len(texts)))
+    for row in found:
+        assert row.n_words == len(words(texts[row.id]))
         assert (row.n_hit, row["items"]) == windows_hit(texts[row.id], items, 6)
         inside = sum(len(words(texts[row.id][span.start : span.stop])) for span in row.spans)
         assert inside == row.n_hit
@@ -59,12 +61,13 @@ def test_benchmark_in_many_parts(spark):
     items = [(str(i), f"{some(pick.randrange(40))} a b c d e f") for i in range(40)]
     texts = [f"{some(20)} {pick.choice(items)[1][-pick.randrange(9, 30):]} {some(20)}" for _ in range(40)]
     rows = spark.createDataFrame(list(enumerate(texts)), "id int, text string")
-    windows = decontamination.compile_items(spark.createDataFrame(items, "k string, t string"), "k", "t", window=5, part_windows=100)
-    assert len(windows.parts) > 5
-    found = rows.select("text", decontamination.leak_finder(spark, windows)("text").alias("f")).select("text", "f.*").collect()
-    assert all((row.n_hit, row["items"]) == windows_hit(row.text, items, 5) for row in found)
-    whole = decontamination.compile_items(spark.createDataFrame(items, "k string, t string"), "k", "t", window=5)
-    cut = [decontamination.remove_leaks(rows, "text", some_windows, 0.9).orderBy("id").collect() for some_windows in (windows, whole)]
+    table = spark.createDataFrame(items, "k string, t string")
+    parts = decontamination.Benchmark(table, "k", "t", window=5, part_bytes=200)
+    assert parts.pieces.select("part").distinct().count() > 5
+    found = decontamination.find_leaks(rows, "id", "text", parts).collect()
+    assert len(found) == 40 and all((row.n_hit, row["items"]) == windows_hit(texts[row.id], items, 5) for row in found)
+    whole = decontamination.Benchmark(table, "k", "t", window=5)
+    cut = [decontamination.remove_leaks(rows, "text", benchmark, 0.9).orderBy("id").collect() for benchmark in (parts, whole)]
     assert cut[0] == cut[1] != [] and all(windows_hit(row.text, items, 5)[0] == 0 for row in cut[0])
 
 
@@ -73,9 +76,22 @@ def test_removing_benchmark_passages(spark):
     clean = "nothing to see " * 5
     rows = [(1, clean), (2, f"{clean}{item}. {clean}"), (3, item), (4, None), (5, "")]
     docs = spark.createDataFrame(rows, "keep int, text string")
-    automaton = decontamination.compile_items(spark.createDataFrame([(1, item)], "k int, t string"), "k", "t")
-    got = dict(decontamination.remove_leaks(docs, "text", automaton).collect())
+    benchmark = decontamination.Benchmark(spark.createDataFrame([(1, item)], "k int, t string"), "k", "t")
+    got = dict(decontamination.remove_leaks(docs, "text", benchmark).collect())
     assert got == {1: clean, 2: f"{clean}. {clean}", 4: None, 5: ""}
+    assert decontamination.find_leaks(docs.limit(0), "keep", "text", benchmark).count() == 0
+    nothing = decontamination.Benchmark(spark.createDataFrame([], "k int, t string"), "k", "t")
+    assert decontamination.find_leaks(docs, "keep", "text", nothing).where("n_hit = 0").count() == 5
+
+
+def test_long_items_come_in_pieces(spark, monkeypatch):
+    """Each window of a long item lies in one of its pieces; a repeated item has two names."""
+    monkeypatch.setattr(decontamination, "PIECE_WORDS", 7)
+    item = " ".join(f"w{i % 23}" for i in range(100))
+    rows = spark.createDataFrame([(i, f"x {' '.join(item.split()[i : i + 12])} y") for i in range(88)], "id int, text string")
+    benchmark = decontamination.Benchmark(spark.createDataFrame([("a", item), ("b", item)], "k string, t string"), "k", "t")
+    found = decontamination.find_leaks(rows, "id", "text", benchmark).collect()
+    assert len(found) == 88 and all((row.n_words, row.n_hit, row["items"]) == (14, 12, ["a", "b"]) for row in found)
 
 
 def brute_groups(prints, bits):
