@@ -31,8 +31,8 @@ def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def remove_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out passages of benchmark items; drop documents that mostly consist of them."""
-    items = decontamination.compile_items(spark.read.parquet(f"{sf_dir}/benchmark.parquet"), "item_id", "text")
-    return _measured(decontamination.remove_leaks(docs, "text", items))
+    benchmark = decontamination.Benchmark(spark.read.parquet(f"{sf_dir}/benchmark.parquet"), "item_id", "text")
+    return _measured(decontamination.remove_leaks(docs, "text", benchmark))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
