@@ -22,7 +22,9 @@ from crease.llm.batches import batch_function
 from crease.llm.components import components, kept_on_disk
 
 SHARD_ROWS = 2048
-SAMPLE = 1 << 16
+SAMPLE = 1 << 18
+# A task takes up to so many shards' rows, and parts them by a tree of its own.
+BLOCK_SHARDS = 32
 
 
 def fingerprint(text: bytes, shingle: int) -> int:
@@ -156,6 +158,21 @@ def _blocks(dealt: DataFrame, most: int) -> DataFrame:
     return dealt.join(F.broadcast(sizes), "shard").withColumn("block", F.explode(met))
 
 
+def link_shard(points: np.ndarray, bits: int, shard_rows: int = SHARD_ROWS) -> tuple[np.ndarray, np.ndarray]:
+    """Positions of linked points, as two arrays; chains of links tie all points that chains of close points tie."""
+    random = np.random.default_rng(0)
+    sample = random.choice(points, min(len(points), SAMPLE // 16), replace=False)
+    positions, shards = shards_of(points, build_tree(sample, -(-len(points) // shard_rows)), bits)
+    ends = np.flatnonzero(np.diff(shards)) + 1  # each leaf's points follow each other
+    linked, first = [], []
+    for rows in np.split(positions, ends):
+        group = link_close(points[rows], bits)
+        others = np.flatnonzero(group != np.arange(len(group)))
+        linked.append(rows[others])
+        first.append(rows[group[others]])
+    return np.concatenate(linked), np.concatenate(first)
+
+
 def group_near_duplicates(
     docs: DataFrame, key: str, text: str, shingle: int, bits: int, shard_rows: int = SHARD_ROWS
 ) -> DataFrame:
@@ -164,7 +181,8 @@ def group_near_duplicates(
     Two texts are linked if their fingerprints differ in at most ``bits`` bits;
     a component is named by the smallest key that chains of links reach. Texts
     without words have fingerprint 0 and are linked like others. Rows without a
-    key are left out; rows that repeat a key each get that row's own component.
+    key are left out. Rows that repeat a key each get that row's own component;
+    the key doesn't tie their texts together.
     """
     rows = docs.where(F.col(key).isNotNull()).select(F.col(key).alias("key"), fingerprints(text, shingle).alias("print"))
     rows = kept_on_disk(rows)
@@ -176,24 +194,24 @@ def _named_groups(rows: DataFrame, bits: int, shard_rows: int = SHARD_ROWS) -> D
     spark = rows.sparkSession
     # Copies share a fingerprint; one row stands for all of them from here on.
     distinct = kept_on_disk(rows.groupBy("print").agg(F.min("key").alias("key")))
-    sample = np.array([row[0] for row in distinct.select("print").orderBy(F.xxhash64("print")).limit(SAMPLE).collect()], np.int64)
-    n_shards = min(-(-distinct.count() // shard_rows), SAMPLE // 16)
-    route = _router(spark, build_tree(sample, n_shards), bits)
+    n = distinct.count()
+    share = int(2**32 * min(1, SAMPLE / max(n, 1)))
+    drawn = distinct.where(F.pmod(F.xxhash64("print"), F.lit(2**32)) < share).select("print").toArrow()
+    sample = np.sort(drawn.column("print").to_numpy())  # the order of arrival would change the tree
+    route = _router(spark, build_tree(sample, min(-(-n // shard_rows), SAMPLE // 16)), bits)
     dealt = distinct.withColumn("shard", F.explode(route("print")))
 
     def link(block: pa.Table) -> pa.Table:
-        block = block.sort_by("key")
-        group = link_close(block.column("print").to_numpy(), bits)
-        linked = np.flatnonzero(group != np.arange(len(group)))
-        return pa.table({"a": block.column("key").take(linked), "b": block.column("key").take(group[linked])})
-
-    kind = distinct.schema["key"].dataType.simpleString()
-    blocks = _blocks(dealt, 8 * shard_rows).select("shard", "block", "print", "key")
-    links = blocks.groupBy("shard", "block").applyInArrow(link, f"a {kind}, b {kind}")
-    found = components(links)
-    return distinct.join(found, distinct["key"] == found["node"], "left").select(
-        "print", F.coalesce("component", "key").alias("component")
-    )
+        # A key may have several texts, so a node is a fingerprint; its key goes first to name the group.
+        nodes = pa.StructArray.from_arrays([block.column(c).combine_chunks() for c in ("key", "print")], ["key", "print"])
+        linked, first = link_shard(block.column("print").to_numpy(), bits, shard_rows)
+        return pa.table({"a": nodes.take(pa.array(linked)), "b": nodes.take(pa.array(first))})
+
+    node = f"struct<key:{distinct.schema['key'].dataType.simpleString()},print:long>"
+    blocks = _blocks(dealt, BLOCK_SHARDS * shard_rows).select("shard", "block", "print", "key")
+    found = components(blocks.groupBy("shard", "block").applyInArrow(link, f"a {node}, b {node}"))
+    found = found.select("node.print", F.col("component.key").alias("component"))
+    return distinct.join(found, "print", "left").select("print", F.coalesce("component", "key").alias("component"))
 
 
 def drop_near_duplicates(docs: DataFrame, key: str, text: str, shingle: int, bits: int) -> DataFrame:

@@ -6,9 +6,11 @@ import math
 import random
 import re
 from collections import defaultdict
+from fractions import Fraction
 
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from crease.llm import chat_format, decontamination, near_duplicates, quality, queries, secret_scan, sharding, toxicity, vector_search
@@ -131,9 +133,33 @@ def test_repeated_keys_lose_only_copies(spark):
     assert sorted(map(tuple, kept.collect()), key=str) == sorted([(1, one), (2, two), (3, three), (None, one), (None, one)], key=str)
 
 
-def test_dense_groups_are_split_into_blocks_that_meet():
+def test_repeated_keys_tie_no_groups_together(spark):
+    one, two = (" ".join(f"{letter}{i}" for i in range(60)) for letter in "ab")
+    rows = spark.createDataFrame([(3, one), (5, one), (5, two), (7, two), (7, two)], "id int, text string")
+    found = near_duplicates.group_near_duplicates(rows, "id", "text", 3, 2).select("id", "component").collect()
+    assert sorted(map(tuple, found)) == [(3, 3), (5, 3), (5, 5), (7, 5), (7, 5)]
+
+
+def test_dense_groups_are_split_into_blocks_that_meet(spark, monkeypatch):
     points = np.arange(64, dtype=np.int64)  # chains of neighbours over six bits
     assert (near_duplicates.link_close(points, 1) == 0).all()
+    monkeypatch.setattr(near_duplicates, "BLOCK_SHARDS", 2)
+    apart = [number | tag << 40 for tag in (0, 0b1111, 0b11110000) for number in range(64)]
+    rows = spark.createDataFrame([(number, number) for number in apart], "key long, print long")
+    found = near_duplicates._named_groups(rows, 1, shard_rows=4).collect()
+    assert {row.print: row.component for row in found} == {number: number >> 40 << 40 for number in apart}
+
+
+def test_fingerprints_against_single_bits():
+    """Each bit is set where more than half of the shingles' hashes have it."""
+    pick = random.Random(9)
+    for n in (1, 2, 3, 4, 30):
+        said = pick.choices(["One", "two", "Ärger", "x"], k=n)
+        lower = [re.sub("[A-Z]", lambda m: m[0].lower(), word) for word in said]
+        grams = [" ".join(lower[i : i + 3]) for i in range(max(1, n - 2))]
+        hashes = [xxhash.xxh64_intdigest(gram.encode(), 42) for gram in grams]
+        wanted = sum(1 << bit for bit in range(64) if 2 * sum(h >> bit & 1 for h in hashes) > len(hashes))
+        assert near_duplicates.fingerprint("\t".join(said).encode(), 3) % 2**64 == wanted
 
 
 def test_secrets(spark):
@@ -188,19 +214,29 @@ def test_shards_are_even_and_gapless(spark, n):
     assert sorted(placed, key=str) == sorted(sharding.assign_shards(rows.repartition(3), 4).collect(), key=str)
 
 
-def test_best_inner_products(spark, monkeypatch):
+def test_best_inner_products(spark):
     pick = random.Random(5)
-    choices = [[1.0, 2.0], [1e9, 3e8], [-1e12, 7.0], None, [math.nan, 1.0], [math.inf, 1.0], [1.0], [None, 2.0], []]
+    choices = [[1.0, 2.0], [1e9, 3e8], [-1e12, 7.0], [1.7e308, -1e306], [0.0, 0.0], None, [math.nan, 1.0], [math.inf, 1.0], [1.0], [None, 2.0], []]
     vectors = [(i, pick.choice([*choices, [pick.random(), pick.random()]])) for i in range(60)]
-    usable = {i: [math.floor(1024 * x) for x in v] for i, v in vectors if v is not None and all(x is not None and math.isfinite(x) for x in v)}
+    usable = {i: [math.floor(1024 * Fraction(x)) for x in v] for i, v in vectors if v is not None and all(x is not None and math.isfinite(x) for x in v)}
     wanted = set()
     for q in (i for i in usable if i % 5 == 0):
-        scores = [(-sum(a * b for a, b in zip(usable[q], v)), i) for i, v in usable.items() if i != q and len(v) == len(usable[q])]
-        wanted |= {(q, rank, i, max(-(2**63) + 1, min(2**63 - 1, -cost))) for rank, (cost, i) in enumerate(sorted(scores)[:3], 1)}
-    monkeypatch.setattr(vector_search, "TILE_ROWS", 3)
-    monkeypatch.setattr(vector_search, "TILE_QUERIES", 4)
+        held = lambda score: max(-(2**63) + 1, min(2**63 - 1, score))
+        scores = [(-held(sum(a * b for a, b in zip(usable[q], v))), i) for i, v in usable.items() if i != q and len(v) == len(usable[q])]
+        wanted |= {(q, rank, i, -cost) for rank, (cost, i) in enumerate(sorted(scores)[:3], 1)}
+    rows = spark.createDataFrame(vectors, "id long, v array<double>")
+    for tile_values in (8, 1000):
+        found = vector_search.top_k(rows, rows.where("id % 5 = 0"), "id", "v", 3, tile_values)
+        assert {tuple(r) for r in found.collect()} == wanted
+
+
+def test_repeated_ids_get_the_same_lists_in_any_tiles(spark):
+    vectors = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (1, [0.0, 1.0]), (2, [3.0, 1.0]), (3, [1.0, 2.0]), (3, [1.0, 2.0]), (4, [0.0, 0.0])]
     rows = spark.createDataFrame(vectors, "id long, v array<double>")
-    assert {tuple(r) for r in vector_search.top_k(rows, rows.where("id % 5 = 0"), "id", "v", 3).collect()} == wanted
+    wanted = [(1, 1, 2, 3), (1, 1, 3, 2), (1, 2, 3, 1), (1, 2, 3, 2), (1, 3, 2, 1), (1, 3, 3, 1)]
+    for tile_values in (2, 4, 1000):
+        found = vector_search.top_k(rows, rows.where("id = 1"), "id", "v", 3, tile_values).collect()
+        assert sorted((r.query, r["rank"], r.id, r.score // 1024**2) for r in found) == wanted
 
 
 def test_classifiers_learn_and_take_odd_rows(spark):
