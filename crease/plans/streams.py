@@ -177,7 +177,7 @@ def keep_scoreboard(deliveries: DataFrame, store: kv.Clients, checkpoint: str, *
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         latest = latest_per_match(batch).withColumn("value", F.to_json(F.struct(*CHASE_STATE_COLUMNS)))
-        kv.upsert(latest.select(F.col("match_id").alias("key"), "value"), store)
+        kv.upsert(latest.select(F.col("match_id").alias("key"), "value", F.col("seq").alias("version")), store)
 
     return run_chase(deliveries, checkpoint, upsert, **kw)
 
@@ -200,12 +200,13 @@ def keep_latest_features(checked: DataFrame, store: kv.Clients, checkpoint: str,
     """Keep each match's latest valid message of a stream of checked features in a key-value store.
 
     The latest is the one sent last, then that of the greatest partition and
-    offset. It is part of the query's state, so a message that comes late never
+    offset. These are the entry's version, so a message that comes late never
     replaces a newer one.
     """
+    version = F.array(F.unix_micros("arrival_ts"), F.col("partition").cast("long"), "offset")
     latest = checked.where("_reason IS NULL").groupBy(F.col("match_id").alias("key")).agg(
-        F.max_by("value", F.struct("arrival_ts", "partition", "offset")).alias("value")
-    )
+        F.max(F.struct(version.alias("version"), "value")).alias("latest")
+    ).select("key", "latest.*")
     return jobs.run(latest, checkpoint, for_each_batch=lambda batch, _: kv.upsert(batch, store), output_mode="update", **kw)
 
 
@@ -297,7 +298,7 @@ def deliver_everywhere(
         publish_features(topic)(batch, batch_id)
         jdbc.exactly_once_batch(batch.select(*MODEL_INPUT_COLUMNS), batch_id, database, table)
         latest = model_input_message(latest_per_match(batch))
-        kv.upsert(latest.select(F.col("match_id").alias("key"), "value"), store)
+        kv.upsert(latest.select(F.col("match_id").alias("key"), "value", F.col("seq").alias("version")), store)
         batch.unpersist()
 
     return run_chase(deliveries, checkpoint, deliver, **kw)

@@ -154,17 +154,45 @@ class FlakyStore(kv.FolderStore):
 
     calls = 0
 
-    def set(self, key, value):
+    def set(self, key, value, version):
         FlakyStore.calls += 1
         if FlakyStore.calls % 2:
             raise OSError("made-up write failure for the test")
-        super().set(key, value)
+        super().set(key, value, version)
+
+
+def test_entries_of_any_order_leave_the_newest(spark, tmp_path):
+    """Made-up entries from many tasks at once; values hold line breaks."""
+    rows = spark.range(400).selectExpr("concat('m', id % 5) AS key", "pmod(xxhash64(id), 1000000) AS version")
+    rows = rows.withColumn("value", F.concat_ws("\n", "key", "version", F.lit("")))
+    for part in (rows.where("version % 2 = 1"), rows.where("version % 2 = 0"), rows.limit(50)):
+        kv.upsert(part.repartition(8), kv.folder_store(str(tmp_path)))
+    newest = rows.groupBy("key").agg(F.max_by("value", "version").alias("value"))
+    assert sorted(map(tuple, kv.read_folder_store(spark, str(tmp_path)).collect())) == sorted(map(tuple, newest.collect()))
+
+
+def test_versions_are_compared_number_by_number(tmp_path):
+    store = kv.FolderStore(str(tmp_path))
+    for version, held in (([9, 5], "0"), ([10, -1], "1"), ([10, -2], "1"), ([10, -1], "3"), ([9, 100], "3")):
+        store.set("k", str([[9, 5], [10, -1], [10, -2]].index(version) if held != "3" else 3), version)
+        assert store.get("k") == held
+    assert store.get("other") is None
+
+
+def test_redis_versions_sort_as_text():
+    """The server compares texts; this stands in for it and keeps what it is given."""
+    given = []
+    stand_in = type("Server", (), {"eval": lambda self, *arguments: given.append(arguments)})()
+    for version in ([-(2**63), 1], [-5, 0], [0, 7], [9, 2], [9, 10], [10, 0], [2**63 - 1, 0]):
+        kv.RedisStore(stand_in).set("k", "v", version)
+    texts = [arguments[-1] for arguments in given]
+    assert texts == sorted(texts) and given[0][1:5] == (2, "k", "k:version", "v")
 
 
 def test_kv_upsert_retries_failed_writes(spark, folder):
     root = tempfile.mkdtemp(prefix="kv-", dir=tempfile.gettempdir())
     latest = chase.latest_state(read_deliveries(spark, folder))
-    entries = latest.select(F.col("match_id").alias("key"), F.to_json(F.struct(*MODEL_INPUT_COLUMNS)).alias("value")).coalesce(1)
+    entries = latest.select(F.col("match_id").alias("key"), F.to_json(F.struct(*MODEL_INPUT_COLUMNS)).alias("value"), F.col("seq").alias("version")).coalesce(1)
     kv.upsert(entries, lambda: FlakyStore(root))
     assert kv.read_folder_store(spark, root).count() == entries.count()
 
