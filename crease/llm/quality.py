@@ -1,8 +1,8 @@
 """Text quality by the votes of the most similar labelled texts.
 
 A text is described by how often each triple of neighbouring character kinds
-occurs in it (letters by case, digits, white space, kinds of punctuation), and
-by how often a word follows itself.
+occurs in it (letters by case, digits, white space, kinds of punctuation), by
+how often each word does, and by how often words are repeated in a row.
 Latent semantic analysis of labelled texts turns these counts into short
 vectors. Every text is compared with all labelled vectors, in blocks, and its
 nearest neighbours vote with their cosine similarity.
@@ -12,7 +12,6 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from operator import eq
 
 import numpy as np
 import pyarrow as pa
@@ -26,25 +25,49 @@ MOST_LABELLED = 4000
 DIMENSIONS = 32
 NEIGHBOURS = 15
 BLOCK = 512
+# Similarities of equal vectors may differ by roundings.
+TIE = 1e-6
 KINDS = [
     b"abcdefghijklmnopqrstuvwxyz", b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"0123456789", b" \t", b"\n\r", b".", b",;:", b"!?",
     b"'\"`", b"()[]{}", b"-_", b"|/\\", b"#$%&*+<=>@^~", bytes(range(0x80, 0x100)),
 ]
 KIND_OF_BYTE = bytes(next((k for k, members in enumerate(KINDS) if b in members), len(KINDS)) for b in range(256))
-N_TERMS = 16**3
-# Triples of this kind, which no byte has, stand for repeated words; so many that they weigh as much as a style.
-REPEATED = range(N_TERMS - 16, N_TERMS)
+N_TRIPLES = 16**3
+# Words share these counts by their hashes.
+N_WORDS = 2048
+# A word's second, third ... place in a run of equal words; all further places count as the last.
+N_PLACES = 16
+N_TERMS = N_TRIPLES + N_WORDS + N_PLACES
+LOWER = bytes(range(256)).lower()
+ODD = 0x9E3779B97F4A7C15
+POWERS = np.array([pow(ODD, i, 2**64) for i in range(64)], np.uint64)
+
+
+def word_hashes(text: bytes) -> np.ndarray:
+    """A 64-bit hash of each word between white space; A-Z count as a-z."""
+    letters = np.frombuffer(text.translate(LOWER), np.uint8)
+    inside = letters > ord(" ")
+    starts = np.flatnonzero(inside & ~np.append(False, inside[:-1]))
+    if not len(starts):
+        return np.empty(0, np.uint64)
+    letters, inside, starts = letters[starts[0] :], inside[starts[0] :], starts - starts[0]
+    place = np.arange(len(letters)) - np.repeat(starts, np.diff(starts, append=len(letters)))
+    return np.add.reduceat(letters * inside * POWERS[place % len(POWERS)], starts) * np.uint64(ODD)
 
 
 def terms(texts: list[bytes]) -> np.ndarray:
-    """Damped counts of kind triples and repeated words, one row per text."""
+    """Damped counts of kind triples, words and places in runs of equal words, one row per text."""
     counts = np.zeros((len(texts), N_TERMS), np.float32)
     for row, text in zip(counts, texts):
         kinds = np.frombuffer((b"\n" + text + b"\n").translate(KIND_OF_BYTE), np.uint8).astype(np.uint16)
         if len(kinds) > 2:
-            row[:] = np.bincount(kinds[:-2] * 256 + kinds[1:-1] * 16 + kinds[2:], minlength=N_TERMS)
-        words = text.split()
-        row[REPEATED] = sum(map(eq, words, words[1:]))
+            row[:N_TRIPLES] = np.bincount(kinds[:-2] * 256 + kinds[1:-1] * 16 + kinds[2:], minlength=N_TRIPLES)
+        words = word_hashes(text)
+        if len(words):
+            row[N_TRIPLES:-N_PLACES] = np.bincount((words >> np.uint64(40)).astype(np.int64) % N_WORDS, minlength=N_WORDS)
+            runs = np.flatnonzero(np.append(True, words[1:] != words[:-1]))
+            place = np.arange(len(words)) - np.repeat(runs, np.diff(runs, append=len(words)))
+            row[-N_PLACES:] = np.bincount(np.minimum(place, N_PLACES), minlength=N_PLACES + 1)[1:]
     return np.log1p(counts, out=counts)
 
 
@@ -93,7 +116,8 @@ def scorer(spark: SparkSession, model: Model, neighbours: int = NEIGHBOURS) -> C
     """A column function from texts to a score from 0 (bad) to 1 (good); null counts as empty.
 
     The score is the mean label of the nearest labelled texts, weighted by
-    similarity. Of equally similar ones at the border, any may vote.
+    similarity. All equally similar ones at the border vote, so a text that is like
+    none, such as an empty one, gets the mean of all labels.
     """
     shared = spark.sparkContext.broadcast((model.projection, model.vectors, model.labels))  # of bounded size
 
@@ -103,9 +127,9 @@ def scorer(spark: SparkSession, model: Model, neighbours: int = NEIGHBOURS) -> C
 
         def block(texts: list[bytes]) -> np.ndarray:
             similarity = _unit(terms(texts) @ projection) @ vectors.T
-            nearest = np.argpartition(similarity, -k, axis=1)[:, -k:]
-            votes = np.maximum(np.take_along_axis(similarity, nearest, axis=1), 1e-6)
-            return (votes * labels[nearest]).sum(axis=1) / votes.sum(axis=1)
+            border = np.partition(similarity, -k, axis=1)[:, -k, None] - TIE
+            votes = np.where(similarity >= border, np.maximum(similarity, TIE), 0)
+            return votes @ labels / votes.sum(axis=1)
 
         def work(column: pa.Array) -> pa.Array:
             blocks = [column[i : i + BLOCK] for i in range(0, len(column), BLOCK)]
