@@ -29,6 +29,7 @@ PIECE_WORDS = 1 << 14
 BITMAP = 1 << 15  # bits of one of Spark's bitmaps
 MOST_FILTER_BITS = 29  # 64 MB; with more windows the filter lets more through, which the automata then sort out
 SALTS = 16
+PROBES = 8  # bits for each window; a long text has many windows, and hardly any may pass by chance
 STEP, MIX = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x9E3779B97F4A7C15)
 # Words are runs of lower-case letters, digits and non-ASCII characters; A-Z count as a-z.
 WORD_BYTES = bytes(
@@ -50,6 +51,11 @@ def window_hashes(words: list[bytes], sizes: Iterable[int]) -> Iterator[np.ndarr
             yield hashes * MIX
 
 
+def filter_place(hashes: np.ndarray, probe: int, bits: int) -> np.ndarray:
+    """Where a filter of 2^``bits`` bits has one of the bits of each hash."""
+    return hashes * np.uint64(pow(int(MIX), probe, 2**64)) >> np.uint64(64 - bits)
+
+
 class SuffixAutomaton:
     """All runs of words of some items, as the states of one automaton.
 
@@ -159,7 +165,7 @@ class Benchmark:
 
     ``pieces`` has ``part``, ``name`` and ``words`` (long items come in pieces that
     overlap), ``windows`` the ``hash`` of each window and its ``part``; ``sizes`` are the
-    windows' lengths and ``filter`` has a bit for each hash.
+    windows' lengths and ``filter`` has some bits for each hash.
     """
 
     def __init__(self, items: DataFrame, key: str, text: str, window: int = WINDOW, part_bytes: int = PART_BYTES):
@@ -170,12 +176,11 @@ class Benchmark:
         pieces = kept_on_disk(rows.mapInArrow(_pieces(window), "name string, size int, words binary"))
         n_bytes, sizes = pieces.agg(F.sum(F.octet_length("words")), F.collect_set("size")).first()
         self.sizes, n_parts = set(sizes), 1 + (n_bytes or 0) // part_bytes
-        self.bits = min(max(15, (4 * (n_bytes or 0)).bit_length()), MOST_FILTER_BITS)
+        self.bits = min(max(15, (8 * (n_bytes or 0)).bit_length()), MOST_FILTER_BITS)
         self.pieces = pieces.withColumn("part", F.pmod(F.xxhash64("name", "words"), F.lit(n_parts)).cast("int"))
         self.windows = kept_on_disk(self.pieces.mapInArrow(_piece_hashes, "hash long, part int").distinct())
-        # Bits are numbered from 1 in Spark's bitmaps.
-        place = F.shiftrightunsigned("hash", 64 - self.bits) + 1
-        maps = self.windows.groupBy(F.bitmap_bucket_number(place).alias("n")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
+        place = F.col("place") + 1  # bits are numbered from 1 in Spark's bitmaps
+        maps = self.windows.select("hash").mapInArrow(_filter_places(self.bits), "place long").groupBy(F.bitmap_bucket_number(place).alias("n")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
         self.filter = np.zeros(1 << self.bits - 3, np.uint8)
         for number, bits in maps.collect():  # of bounded size
             self.filter[(number - 1) * BITMAP // 8 : number * BITMAP // 8] = np.frombuffer(bits, np.uint8)
@@ -189,9 +194,11 @@ class Benchmark:
             words = [word for word in words_of(text) if word]
             likely = []
             for hashes in window_hashes(words, sizes):
-                places = hashes >> np.uint64(64 - bits)
-                passing = shared.value[places >> np.uint64(3)] >> (places & np.uint64(7)).astype(np.uint8) & 1
-                likely.append(hashes[passing.astype(bool)])
+                for probe in range(PROBES):
+                    places = filter_place(hashes, probe, bits)
+                    passing = shared.value[places >> np.uint64(3)] >> (places & np.uint64(7)).astype(np.uint8) & 1
+                    hashes = hashes[passing.astype(bool)]
+                likely.append(hashes)
             found = np.unique(np.concatenate(likely)).view(np.int64) if likely else []
             return {"n_words": len(words), "likely": found}
 
@@ -259,6 +266,16 @@ def _piece_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                 yield pa.RecordBatch.from_arrays(columns, names=["hash", "part"])
 
 
+def _filter_places(bits: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            hashes = batch.column(0).to_numpy().view(np.uint64)
+            for probe in range(PROBES):
+                yield pa.RecordBatch.from_arrays([pa.array(filter_place(hashes, probe, bits).astype(np.int64))], names=["place"])
+
+    return places
+
+
 def merged(stretches: Iterable[dict[str, int]]) -> list[tuple[int, int]]:
     """Overlapping and touching stretches as one, in order."""
     whole: list[tuple[int, int]] = []

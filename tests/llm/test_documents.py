@@ -73,6 +73,15 @@ def test_benchmark_in_many_parts(spark):
     assert cut[0] == cut[1] != [] and all(windows_hit(row.text, items, 5)[0] == 0 for row in cut[0])
 
 
+def test_few_texts_are_suspected_by_chance(spark):
+    """Made-up items and texts of the same words in random order; suspects are stored and shuffled, so they have to be few."""
+    pick = random.Random(10)
+    some = lambda n: " ".join(pick.choices([f"w{i}" for i in range(500)], k=n))
+    benchmark = decontamination.Benchmark(spark.createDataFrame([(i, some(60)) for i in range(100)], "k int, t string"), "k", "t")
+    rows = spark.createDataFrame([(some(500),) for _ in range(400)], "text string")
+    assert rows.where(F.size(benchmark.suspicion()("text")["likely"]) > 0).count() <= 12
+
+
 def test_removing_benchmark_passages(spark):
     item = " ".join(f"w{i}" for i in range(12))
     clean = "nothing to see " * 5
