@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 
 import pandas as pd
 import pytest
@@ -81,3 +82,11 @@ def test_weighted_rows_equal_their_copies(spark):
         copies, before = by_row[(k, o, a, b)]
         assert copies == counts[(k, o, a, b)]
         assert before + a <= run_a <= before + copies * a
+
+
+def test_collapsed_rows_are_shuffled_by_chunk_only(spark):
+    rows = spark.createDataFrame([("a", 1, 2, "x", 3), ("a", 2, 5, "y", 1)], "k string, seq long, v int, note string, n long")
+    totals = running.running_totals(rows, ["k"], "seq", ["v"], carry=["note"], weight="n", expand=False)
+    plan = totals._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(k#" in plan and not re.search(r"hashpartitioning\([^)]*note#", plan)
+    assert sorted((r.seq, r.copies, r.before_v) for r in totals.collect()) == [(1, 3, 0), (2, 1, 6)]
