@@ -41,6 +41,22 @@ def test_innings_split_write_replaces_only_present_partitions(spark, folder):
     assert read_innings_partitions(spark, out).count() == before
 
 
+def test_topic_shuffles_texts_once(spark, tmp_path, monkeypatch):
+    plans, numbered = [], topics.running_totals
+
+    def watched(*args, **options):
+        rows = numbered(*args, **options)
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return rows
+
+    monkeypatch.setattr(topics, "running_totals", watched)
+    messages = spark.createDataFrame([("k", "same", 1)] * 3 + [("k", "next", 2)], "key string, value string, seq long")
+    topics.write_file_topic(messages, str(tmp_path / "t"), "made-up")
+    assert not [line for line in plans[0].splitlines() if "hashpartitioning" in line and "seq#" in line.split("ENSURE")[0]]
+    back = topics.read_file_topic(spark, str(tmp_path / "t")).orderBy("offset").collect()
+    assert [(r.offset, r.value) for r in back] == [(0, "same"), (1, "same"), (2, "same"), (3, "next")]
+
+
 def test_delivery_backfill_messages(spark, folder):
     got = sinks.delivery_backfill(spark, folder).toPandas()
     src = read_deliveries(spark, folder).toPandas()
