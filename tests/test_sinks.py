@@ -41,6 +41,18 @@ def test_innings_split_write_replaces_only_present_partitions(spark, folder):
     assert read_innings_partitions(spark, out).count() == before
 
 
+def test_new_partitioned_folder_is_written_in_place(spark, tmp_path):
+    """Only partitions that may exist are replaced one by one; that way leaves no _SUCCESS file in the folder."""
+    from crease.sinks.files import replacing_partitions
+
+    rows = spark.createDataFrame([("a", 1), ("b", 2)], "k string, n int")
+    out = tmp_path / "new"
+    replacing_partitions(rows, str(out)).partitionBy("k").parquet(str(out))
+    assert (out / "_SUCCESS").exists()
+    replacing_partitions(rows.where("k = 'a'").withColumn("n", F.lit(5)), str(out)).partitionBy("k").parquet(str(out))
+    assert sorted((r.k, r.n) for r in spark.read.parquet(str(out)).collect()) == [("a", 5), ("b", 2)]
+
+
 def test_topic_shuffles_texts_once(spark, tmp_path, monkeypatch):
     plans, numbered = [], topics.running_totals
 
