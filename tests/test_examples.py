@@ -117,9 +117,9 @@ def test_transition_stream_matches_the_examples(spark, tmp_path):
             rows += transition_rows(spec, match=f"t{i}")
     landing = tmp_path / "landing"
     frame(spark, rows).coalesce(1).write.parquet(str(landing))
-    stream = jobs.transition_stream(jobs.delivery_stream(spark, str(landing)))
-    jobs.run(stream, str(tmp_path / "ck"), sink=str(tmp_path / "out")).awaitTermination()
-    got = spark.read.parquet(str(tmp_path / "out"))
+    stream = jobs.delivery_stream(spark, str(landing))
+    jobs.run_transition(stream, str(tmp_path / "ck"), jobs.into_folder(str(tmp_path / "out"))).awaitTermination()
+    got = jobs.read_folder(spark, str(tmp_path / "out"), transition.OUTPUT)
     batch = transition.inning_transition(frame(spark, rows))
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, batch.select(*got.columns).collect()))
     assert got.where(F.col("record_type") == "target").count() == 3
