@@ -53,6 +53,34 @@ def test_new_partitioned_folder_is_written_in_place(spark, tmp_path):
     assert sorted((r.k, r.n) for r in spark.read.parquet(str(out)).collect()) == [("a", 5), ("b", 2)]
 
 
+def test_tasks_write_a_new_partitioned_folder_as_spark_does(spark, tmp_path):
+    """Same folders and rows as Spark's writer leaves, without its checksum files, which cost processes to create."""
+    from crease.sinks.files import write_partitions
+
+    ids = ["", None, "058115", "é 1", *(f"a{chr(code)}b" for code in range(1, 128))]
+    rows = spark.createDataFrame([(key, i % 2 + 1, i) for i, key in enumerate(ids * 2)], "k string, inning int, n int")
+    rows = rows.withColumn("at", F.timestamp_seconds("n")).withColumn("text", F.when(F.col("n") % 3 > 0, F.col("k")))
+    rows.write.partitionBy("k", "inning").parquet(str(tmp_path / "spark"))
+    write_partitions(rows, str(tmp_path / "tasks"), ["k", "inning"], "n")
+    write_partitions(rows.where("false"), str(tmp_path / "none"), ["k", "inning"], "n")
+    folders = {name: {str(f.parent.relative_to(tmp_path / name)) for f in (tmp_path / name).rglob("part-*.parquet")} for name in ("spark", "tasks")}
+    assert folders["tasks"] == folders["spark"] and len(folders["spark"]) > len(ids)
+    assert not [f for f in tmp_path.joinpath("tasks").rglob(".*")] and not [f for f in tmp_path.iterdir() if f.name.startswith(".")]
+    schema = "n int, at timestamp, text string, k string, inning int"
+    spark_rows, task_rows, none = (sorted(map(str, spark.read.schema(schema).parquet(str(tmp_path / name)).collect())) for name in ("spark", "tasks", "none"))
+    assert task_rows == spark_rows and none == []
+
+
+def test_busy_partition_is_written_in_order(spark, tmp_path):
+    from crease.sinks.files import write_partitions
+
+    rows = spark.range(50_000).select(F.lit("busy").alias("k"), ((F.col("id") * 7919) % 50_000).alias("n"))
+    write_partitions(rows, str(tmp_path / "t"), ["k"], "n")
+    files = sorted((tmp_path / "t" / "k=busy").iterdir())
+    read = [pd.read_parquet(file, partitioning=None)["n"].tolist() for file in files]
+    assert sum(read, []) == list(range(50_000))
+
+
 def test_topic_shuffles_texts_once(spark, tmp_path, monkeypatch):
     plans, numbered = [], topics.running_totals
 
