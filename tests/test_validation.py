@@ -178,3 +178,12 @@ def test_edge_cases(spark):
         assert check(value, DELIVERY)[0] == reason, value
         if reason is None:
             assert got[i]["total_run"] == runs
+
+
+def test_fields_are_found_in_one_pass(spark):
+    """A document is searched once for all of its fields, also one that isn't an object."""
+    texts = ["[1]", "7", "null", "{}", json.dumps(dict.fromkeys(DELIVERY.names, "1"))]
+    rows = validation.validate_messages(spark.createDataFrame([(t,) for t in texts], "value string"), DELIVERY, ["value"])
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    assert "$.inning" not in plan and "$.match_id" not in plan
+    assert {r["value"]: r["_reason"] for r in rows.collect()} == dict.fromkeys(texts[:-1], "schema") | {texts[-1]: None}
