@@ -143,6 +143,12 @@ def test_jdbc_append_twice_doubles_rows(spark, folder):
     assert jdbc.read_table(spark, database, "match_state").count() == 2 * rows.count()
 
 
+def test_embedded_database_in_a_folder_named_by_uri(spark, tmp_path):
+    database = jdbc.embedded_derby(spark, f"file://{tmp_path}/db")
+    jdbc.append(spark.createDataFrame([("a",)], "note string"), database, "notes")
+    assert [r["note"] for r in jdbc.read_table(spark, database, "notes").collect()] == ["a"]
+
+
 def test_long_text_and_existing_tables(spark, tmp_path):
     database = jdbc.embedded_derby(spark, str(tmp_path / "db"))
     jdbc.create_table(spark, database, "notes", "note string")
